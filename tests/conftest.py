@@ -23,9 +23,9 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def test_data() -> Path:
-    """The folder that holds the tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir() -> str:
+    """The marketplace's tables at a scale that has all kinds of dirt and enough to learn from."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture

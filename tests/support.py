@@ -1,15 +1,60 @@
 """Builders of small inputs, and an order-blind comparison of results."""
 
+import json
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tillroll.schemas import ORDER, PRODUCT
 from tillroll.sources.warehouse import TABLES
 
 
+def order(**fields) -> dict:
+    """A complete sale, with any fields replaced."""
+    return {
+        "customer_id": "c1",
+        "location": "Harbour",
+        "order_date": "2024-03-01T12:00:00.000+03:00",
+        "order_id": "o1",
+        "price": 10.0,
+        "product_id": "p1",
+        "seller_id": "s1",
+        "status": "Created",
+    } | fields
+
+
+def as_arrow(records: Iterable[dict], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+
+
+def orders_frame(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
+    return spark.createDataFrame(as_arrow(records, ORDER))
+
+
+def products_frame(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
+    return spark.createDataFrame(as_arrow(records, PRODUCT))
+
+
+def write_json_lines(path: Path, lines: Iterable[dict | str]) -> str:
+    """Write records as JSON and texts as they are, one per line."""
+    texts = (line if isinstance(line, str) else json.dumps(line) for line in lines)
+    path.write_text("".join(f"{text}\n" for text in texts), "utf-8")
+    return str(path)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A result's rows, with instants as naive UTC times."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]
