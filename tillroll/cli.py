@@ -5,11 +5,14 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from tillroll.functions.times import duration
 from tillroll.jobs import batch, incremental
+from tillroll.operators.activity import Windows
 from tillroll.plans.registry import PLANS
 from tillroll.schemas import ORDER, PRODUCT
 from tillroll.session import build_session
@@ -52,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"tillroll {args.command}", args.local_mode)
     try:
         args.run(spark, args)
-    except (SettingsError, AnalysisException) as error:
+    except (SettingsError, AnalysisException, FileExistsError) as error:
         print(f"tillroll {args.command}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -100,6 +103,11 @@ def build_parser() -> argparse.ArgumentParser:
     option("--products-source-file", **files)
     option("--store", **folder)
 
+    option = command("export", _export)
+    option("table", choices=["history", "summary", "price_log", "statuses", "catalog"])
+    option("--store", **folder)
+    option("--output", **folder)
+
     option = command("publish", _publish)
     option("--orders-table", **files)
     option("--topic", type=open_topic, default=ORDERS_TOPIC, **topic)
@@ -110,8 +118,16 @@ def build_parser() -> argparse.ArgumentParser:
     option("--output", help="a folder; for location-activity a topic")
     option("--checkpoint", **folder)
     option("--catalog", metavar="PATH", help="Parquet table of products, for category-sales")
+    option(
+        "--windows",
+        nargs=3,
+        type=_duration_text,
+        metavar=("LENGTH", "SLIDE", "WAIT"),
+        help="instead of '5 minutes' '1 minute' '20 seconds'",
+    )
+    option("--skip-unreadable", action="store_true", help="leave them out of location activity")
     option("--wall-clock", action="store_true", help="time messages by when they are processed")
-    option("--every", default="0 seconds", help="time between micro-batches, e.g. '1 minute'")
+    option("--every", type=_duration_text, default="0 seconds", help="time between micro-batches")
     option("--catch-up", action="store_true", help="stop after the messages that are there now")
 
     option = command("report", _report)
@@ -156,6 +172,12 @@ def _load_products(spark: SparkSession, args: argparse.Namespace) -> None:
     merged.groupBy("outcome").count().show()
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the current rows of a stored table as plain Parquet, for other tools to read."""
+    table = getattr(incremental.OrderStore(spark, args.store), args.table)
+    FileTarget(args.output).replace(table.read())
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a Parquet table of orders to a topic, to backfill its consumers."""
     args.topic.publish(encode_orders(FileSource(args.orders_table, ORDER, "parquet").read(spark)))
@@ -164,18 +186,16 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a stream job until it is stopped; it resumes from its checkpoint."""
     source = args.source or open_topic(_DEFAULT_SOURCES.get(args.job, ORDERS_TOPIC))
-    output = args.output or _DEFAULT_OUTPUTS.get(args.job)
-    if output is None:
-        raise SettingsError(f"the {args.job} job needs --output")
-    make_job, inputs = STREAM_JOBS[args.job], {}
-    if _takes(make_job, "products"):
-        if args.catalog is None:
-            raise SettingsError(f"the {args.job} job needs --catalog")
-        inputs["products"] = FileSource([args.catalog], PRODUCT, "parquet").read(spark)
+    options = {"output": args.output or _DEFAULT_OUTPUTS.get(args.job)}
+    if args.catalog:
+        options["catalog"] = FileSource([args.catalog], PRODUCT, "parquet").read(spark)
+    if args.windows:
+        options["windows"] = Windows(*args.windows)
+    if args.skip_unreadable:
+        options["skip_unreadable"] = True
+    make_job = _with_options(STREAM_JOBS[args.job], options, positional=1)
     messages = source.stream(spark)
-    if args.wall_clock:
-        messages = activity.by_wall_clock(messages)
-    job = make_job(messages, output, **inputs)
+    job = make_job(activity.by_wall_clock(messages) if args.wall_clock else messages)
     if args.catch_up:
         job.catch_up(args.checkpoint)
     else:
@@ -184,12 +204,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan over the tables of a data folder."""
-    plan, options = PLANS[args.plan], {}
-    if args.as_of:
-        if not _takes(plan, "as_of"):
-            raise SettingsError(f"the plan {args.plan} takes no --as-of")
-        options["as_of"] = args.as_of
-    result = plan(spark, args.data_dir, **options)
+    plan = _with_options(PLANS[args.plan], {"as_of": args.as_of}, positional=2)
+    result = plan(spark, args.data_dir)
     if args.output:
         FileTarget(args.output).replace(result)
     else:
@@ -201,5 +217,21 @@ def _settings(args: argparse.Namespace) -> Settings:
     return Settings.layered(common, file_layer(args.config) if args.config else {})
 
 
-def _takes(function: Callable, parameter: str) -> bool:
-    return parameter in inspect.signature(function).parameters
+def _duration_text(text: str) -> str:
+    try:
+        duration(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return text
+
+
+def _with_options(function: Callable, options: dict, positional: int) -> Callable:
+    """Bind the options that were given, which must suit the parameters after the positional."""
+    given = {name: value for name, value in options.items() if value is not None}
+    parameters = list(inspect.signature(function).parameters.values())[positional:]
+    if unknown := given.keys() - {parameter.name for parameter in parameters}:
+        raise SettingsError(f"{function.__name__} takes no --{min(unknown).replace('_', '-')}")
+    for parameter in parameters:
+        if parameter.default is parameter.empty and parameter.name not in given:
+            raise SettingsError(f"{function.__name__} needs --{parameter.name}")
+    return partial(function, **given)

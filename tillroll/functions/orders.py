@@ -25,7 +25,8 @@ REQUIRED_FIELDS = (
 
 def has_status(status: str) -> Column:
     """Whether the row has this status in any case. Padded spellings do not match."""
-    return F.lower("status") == status
+    # ``lower`` would do, but its first call makes every executor build Unicode tables for seconds.
+    return F.col("status").rlike(rf"(?i)^{status}\z")
 
 
 def is_sale() -> Column:

@@ -1,5 +1,8 @@
 """Dates and instants. No expression here depends on the session's time zone."""
 
+import re
+from datetime import timedelta
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,6 +29,11 @@ def order_month() -> Column:
     return F.trunc("order_day", "month")
 
 
+def month_name(day: Column) -> Column:
+    """A date's month as ``yyyy-MM``."""
+    return F.substring(day.cast("string"), 1, len("yyyy-MM"))
+
+
 def by_day(*keys: str) -> WindowSpec:
     """A group's daily rows in ``order_day`` order, so that range frames count calendar days.
 
@@ -41,18 +49,21 @@ def in_month_before(column: str, *keys: str) -> Column:
     return F.when(follows, F.lag(column).over(months))
 
 
-def interval(duration: str) -> Column:
-    """A duration such as ``20 seconds`` as an interval that can be added to an instant."""
-    return F.expr(f"INTERVAL {duration}")
+def duration(text: str) -> timedelta:
+    """A length of time written as Spark's windows take it, such as ``20 seconds``."""
+    parts = re.fullmatch(r"(\d+) (millisecond|second|minute|hour|day|week)s?", text)
+    if parts is None:
+        raise ValueError(f"expected a duration such as '20 seconds', not '{text}'")
+    return timedelta(**{f"{parts[2]}s": int(parts[1])})
 
 
 def timing(wait: str) -> Column:
-    """How ``arrived_at`` relates to ``order_time``: undated, early, late or, within wait, timely."""
+    """How ``arrived_at`` relates to ``order_time``: undated, early, timely or, past wait, late."""
     ordered, arrived = F.col("order_time"), F.col("arrived_at")
     return (
         F.when(ordered.isNull(), "undated")
         .when(arrived < ordered, "early")
-        .when(arrived > ordered + interval(wait), "late")
+        .when(arrived > ordered + duration(wait), "late")
         .otherwise("timely")
     )
 

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tillroll.functions.times import order_day
+from tillroll.functions.times import month_name, order_day
 from tillroll.operators import catalog, price_log, status, summary
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import having_keys, lookup
 from tillroll.operators.selection import known, without_repeats
 from tillroll.schemas import ORDER, PRODUCT
-from tillroll.scratch import cached
-from tillroll.sources.tables import AppendTable, UpsertTable, newest_per_key
+from tillroll.scratch import cached, materialize
+from tillroll.sources.tables import AppendTable, UpsertTable, newest_per_key, no_rows
 
 
 class OrderHistory:
@@ -38,10 +38,14 @@ class OrderHistory:
             self.table.append(records, number)
             return number
         with cached(records):
-            stored = self.table.read().where(_on_days_of(records)).drop("order_day")
+            stored = self.read().where(_on_days_of(records)).drop("order_day")
             self.table.append(lookup(records, stored, *ORDER.names, how="left_anti"), number)
         return number
 
+    def read(self) -> DataFrame:
+        """Every stored record, with its ``order_day``."""
+        return self.table.read()
+
     def daily_growth(self, after_load: int) -> DataFrame:
         """Per day: the rows stored up to and including a load, those added since, and all."""
         return (
@@ -59,7 +63,7 @@ class StoredSummary:
     """The sales summary, with the mergeable totals that let it absorb new orders."""
 
     def __init__(self, spark: SparkSession, path: str):
-        no_orders = spark.createDataFrame([], ORDER)
+        no_orders = no_rows(spark, ORDER)
         by_location = summary.location_totals(no_orders)
         by_date = summary.latest_date_totals(no_orders)
         finished = summary.summarize(by_location, by_date)
@@ -83,12 +87,9 @@ class StoredSummary:
         new_orders = known(new_orders, "product_id")
         self._by_location.upsert(summary.location_totals(new_orders), batch)
         self._by_date.upsert(summary.latest_date_totals(new_orders), batch)
-        affected = new_orders.select("product_id").distinct()
-        totals = (
-            table.read().join(affected, "product_id", "left_semi")
-            for table in (self._by_location, self._by_date)
-        )
-        self._summary.upsert(summary.summarize(*totals), batch)
+        affected = new_orders.select("product_id")
+        updated = summary.summarize(self._by_location.read(affected), self._by_date.read(affected))
+        self._summary.upsert(updated, batch)
 
     def read(self) -> DataFrame:
         """The current summary, equal to ``sales_summary`` of all absorbed orders."""
@@ -96,43 +97,59 @@ class StoredSummary:
 
 
 class StoredPriceLog:
-    """The price log, kept as signed corrections so that late rows can withdraw entries."""
+    """The price log, kept as signed corrections so that late rows can withdraw entries.
+
+    A new row only affects the entries next to it. A load therefore reads the stored months that
+    it has rows for and, of all other months, just each product's first and last row.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = StructType.fromDDL(
             "product_id string, order_date string, change string, price double, delta bigint"
         )
-        self._table = UpsertTable(spark, path, schema, price_log.net_corrections)
+        self._entries = UpsertTable(spark, f"{path}/entries", schema, price_log.net_corrections)
+        self._month_ends = UpsertTable(spark, f"{path}/month_ends", ORDER, price_log.month_ends)
 
     def follow(self, history: OrderHistory) -> None:
         """Correct the log for the loads of ``history`` that it has not seen yet."""
-        loads = history.table.batches()
-        unseen = history.table.batches(after=self._table.last_batch())
+        unseen = history.table.batches(after=self._entries.last_batch())
         if not unseen:
             return
-        orders = history.table.read_batches(loads)
-        if unseen == loads:
-            corrections = price_log.price_log(orders).withColumn("delta", F.lit(1).cast("bigint"))
+        seen = [load for load in history.table.batches() if load < unseen[0]]
+        added = history.table.read_batches(unseen).select(ORDER.names)
+        if seen:
+            corrections = price_log.log_corrections(self._neighbours(history, seen, added), added)
         else:
-            added = history.table.read_batches(unseen)
-            corrections = price_log.log_corrections(self._table.read(), orders, added)
-        self._table.upsert(corrections, unseen[-1])
+            corrections = price_log.price_log(added).withColumn("delta", F.lit(1).cast("bigint"))
+        self._entries.upsert(corrections, unseen[-1])
 
-    def corrections(self, after_load: int) -> DataFrame:
-        """The net number of entries added, or if negative withdrawn, since a load."""
-        return price_log.net_corrections(self._table.changes(after_load))
+    def last_corrections(self) -> DataFrame:
+        """The net number of entries that the latest change added or, if negative, withdrew."""
+        return price_log.net_corrections(self._entries.last_change())
 
     def read(self) -> DataFrame:
         """The current log, equal to ``price_log`` of the followed history."""
         copies = F.explode(F.sequence(F.lit(1), "delta"))
-        return self._table.read().withColumn("copy", copies).select(*price_log.ENTRY)
+        return self._entries.read().withColumn("copy", copies).select(*price_log.ENTRY)
+
+    def _neighbours(self, history: OrderHistory, seen: list[int], added: DataFrame) -> DataFrame:
+        """The rows of the ``seen`` loads that an ``added`` row can come to stand next to."""
+        noted = self._month_ends.last_batch()
+        if noted < seen[-1]:
+            unnoted = history.table.read_batches([load for load in seen if load > noted])
+            self._month_ends.upsert(price_log.month_ends(unnoted), seen[-1])
+        touched = added.select("product_id", price_log.log_month())
+        stored = history.table.read_batches(seen).where(_in_months_of(touched))
+        same_month = having_keys(stored.select(*ORDER.names, price_log.log_month()), touched)
+        other_months = self._month_ends.read(added.select("product_id"))
+        return materialize(same_month.drop("log_month").unionByName(other_months), "neighbours")
 
 
 class StoredStatuses:
     """The current status of every ordered product."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = status.order_statuses(spark.createDataFrame([], ORDER)).schema
+        schema = status.order_statuses(no_rows(spark, ORDER)).schema
         self._table = UpsertTable(spark, path, schema, status.merge_statuses)
 
     def load(self, orders: DataFrame) -> None:
@@ -185,3 +202,11 @@ def _on_days_of(records: DataFrame) -> Column:
     days = [row.order_day for row in records.select("order_day").distinct().collect()]
     dated = F.col("order_day").isin([day for day in days if day is not None])
     return dated | F.col("order_day").isNull() if None in days else dated
+
+
+def _in_months_of(rows: DataFrame) -> Column:
+    """A partition filter for every day that can hold the ``log_month`` of one of ``rows``."""
+    real = rows.select("log_month").where(F.col("log_month").rlike(r"^\d{4}-(0[1-9]|1[0-2])"))
+    months = [row.log_month for row in real.distinct().collect()]
+    day = F.col("order_day")
+    return day.isNull() | month_name(day).isin(months)

@@ -68,4 +68,5 @@ def _with_ranks(tastes: DataFrame, n: int) -> DataFrame:
     depth = F.col("count") + n
     first = F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW)))
     last = F.least(F.col("first") + (_RANKS_PER_ROW - 1), depth)
-    return tastes.withColumn("first", first).withColumn("rank", F.explode(F.sequence("first", last)))
+    runs = tastes.withColumn("first", first)
+    return runs.withColumn("rank", F.explode(F.sequence("first", last)))

@@ -14,7 +14,9 @@ from tillroll.scratch import materialize
 _MEASURES = ("recency_days", "units", "spend")
 
 
-def customer_segments(orders: DataFrame, as_of: date, segments: int = 5, seed: int = 1) -> DataFrame:
+def customer_segments(
+    orders: DataFrame, as_of: date, segments: int = 5, seed: int = 1
+) -> DataFrame:
     """Give every customer who bought before ``as_of`` a ``segment``, numbered from 0.
 
     The measures are heavy-tailed, so customers are clustered by their standardised logarithms.

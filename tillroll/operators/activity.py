@@ -6,10 +6,10 @@ distinct values directly, and a set of sellers per window would tie a busy locat
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import interval, order_time, utc_text
+from tillroll.functions.times import duration, order_time, utc_text
 
 
 @dataclass(frozen=True)
@@ -65,9 +65,31 @@ def exact_activity(orders: DataFrame, window: Column) -> DataFrame:
 
 
 def backfilled_activity(orders: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """``exact_activity`` of stored orders in sliding windows of their order time."""
-    timed = orders.withColumn("order_time", order_time())
-    return exact_activity(timed, windows.sliding("order_time")).drop("window_end")
+    """Exact seller and product counts of stored orders, in sliding windows of their order time.
+
+    Copying each order into all its windows would multiply every shuffle. Instead, orders are
+    totalled per step of the slide, and a seller counts in a window at their first step within it.
+    A seller's steps in one location are bounded by the calendar, not by their number of orders.
+    """
+    if duration(windows.length) % duration(windows.slide):
+        raise ValueError(f"{windows.length} is not a whole number of steps of {windows.slide}")
+    step, seen_before = F.col("step"), F.col("seen_before")
+    step_before = F.lag(step).over(Window.partitionBy("location", "seller_id").orderBy(step))
+    steps = (
+        orders.withColumn("order_time", order_time())
+        .withColumn("step", F.window("order_time", windows.slide)["start"])
+        .groupBy("location", "seller_id", step)
+        .agg(F.count("product_id").alias("products"))
+        .withColumn("seen_before", F.greatest(step_before, step - duration(windows.length)))
+        .groupBy("location", step, seen_before)
+        .agg(F.count("seller_id").alias("sellers"), F.sum("products").alias("products"))
+    )
+    new_sellers = F.when(seen_before < F.col("window_start"), F.col("sellers")).otherwise(0)
+    return (
+        steps.withColumn("window_start", windows.sliding("step")["start"])
+        .groupBy("location", "window_start")
+        .agg(F.sum(new_sellers).alias("seller_count"), F.sum("products").alias("product_count"))
+    )
 
 
 def restated_sellers(orders: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -75,7 +97,7 @@ def restated_sellers(orders: DataFrame, windows: Windows = Windows()) -> DataFra
 
     A message is late if it ``arrived_at`` a time when a stream had already closed its window.
     """
-    closed_at = F.col("window.end") + interval(windows.wait)
+    closed_at = F.col("window.end") + duration(windows.wait)
     by_seller = (
         orders.withColumn("order_time", order_time())
         .select("*", windows.tumbling("order_time"))

@@ -18,3 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     theirs = {key: f"_lookup_{key}" for key in keys}
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(name)) for key, name in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in all of its columns, nulls included."""
+    return lookup(rows, keys.distinct(), *keys.columns, how="left_semi")

@@ -18,9 +18,11 @@ from tillroll.operators.joins import lookup
 ROWS_PER_SLICE = "spark.tillroll.rowsPerSlice"
 _DEFAULT_ROWS_PER_SLICE = 10_000
 
-# However large the input, at most this many cuts are broadcast; beyond that, slices grow.
+# The cuts are broadcast, so both their number and their size are bounded: 128 MB of values at the
+# very most, and about 10 MB for ordinary orders. With more input, the slices grow instead.
 _SEARCH_STEPS = 16
 _MAX_CUTS = 2**_SEARCH_STEPS - 1
+_MAX_CUT_BYTES = 2048
 
 
 def top_n(
@@ -114,11 +116,12 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
     position = F.struct(*order)
     lot = F.xxhash64(*keys, *order)
+    is_short = F.octet_length(F.struct(*keys, *order).cast("string")) <= _MAX_CUT_BYTES
     # Without keys, all rows share a computed one: a literal would leave no key to join on.
     rows = rows.withColumn("_group", F.lit(0) if keys else F.hash(*order) * 0)
     keys = list(keys) or ["_group"]
     cuts = (
-        rows.where(lot % rows_per_slice == 0)
+        rows.where((lot % rows_per_slice == 0) & is_short)
         .groupBy(F.pmod(F.xxhash64(lot), F.lit(_MAX_CUTS)))
         .agg(F.min(F.struct(lot.alias("lot"), *keys, position.alias("position"))).alias("cut"))
         .select("cut.*")

@@ -1,11 +1,11 @@
 """The log of every price rise and fall."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup
+from tillroll.functions.times import order_time
 from tillroll.operators.ordering import with_previous
-from tillroll.scratch import materialize
+from tillroll.operators.selection import known
 
 # The labels that readers of the log match on. A rise has always been spelled this way.
 RISE = "rice"
@@ -24,12 +24,18 @@ def price_log(orders: DataFrame, rise_label: str = RISE) -> DataFrame:
     """One entry per row whose price differs from that of the product's row just before.
 
     ``order_date`` is compared as text. Tie-breaking columns that ``orders`` lacks are left out.
+    A repeated row follows its twin, so it never makes an entry.
     """
-    sequence = [name for name in SEQUENCE if name in orders.columns]
-    steps = with_previous(
-        orders.select("product_id", *sequence), ["product_id"], sequence, "price", OPENING_PRICE
-    )
-    return label_changes(steps, rise_label).select(*ENTRY)
+    return _log(orders, SEQUENCE, rise_label)
+
+
+def price_log_by_instant(orders: DataFrame, rise_label: str = RISE) -> DataFrame:
+    """The ``price_log`` in true time order, whatever offsets the order times are written with.
+
+    Rows without a readable order time have no place in that order and are left out.
+    """
+    timed = known(orders.withColumn("order_time", order_time()), "order_time")
+    return _log(timed, ("order_time", *SEQUENCE), rise_label)
 
 
 def label_changes(steps: DataFrame, rise_label: str = RISE) -> DataFrame:
@@ -39,36 +45,41 @@ def label_changes(steps: DataFrame, rise_label: str = RISE) -> DataFrame:
     return steps.where(price != previous).withColumn("change", change)
 
 
-def log_corrections(log: DataFrame, orders: DataFrame, added: DataFrame) -> DataFrame:
-    """The entries to add to ``log`` (``delta`` above 0) and to withdraw from it (below 0).
+def log_corrections(neighbours: DataFrame, added: DataFrame) -> DataFrame:
+    """The entries that ``added`` rows bring to a log (``delta`` above 0) or withdraw (below 0).
 
-    ``log`` has a ``delta`` for each of its entries and was computed before ``added`` became part
-    of ``orders``. Nothing can change before a product's earliest added row, so only the rows from
-    there on, and the one before them, are logged again.
+    ``neighbours`` may be any of the rows logged so far, provided that those just before and just
+    after each added row are among them. The gaps between them cause the same false entries with
+    and without the added rows, and these cancel out.
     """
-    # In a struct, a null date compares as the earliest instead of as unknown.
-    position = F.struct("order_date")
-    since = added.groupBy("product_id").agg(F.min(position).alias("since"))
-
-    def affected(rows: DataFrame) -> DataFrame:
-        marked = lookup(rows, since, "product_id", how="inner")
-        return marked.withColumn("redone", position >= F.col("since")).drop("since")
-
-    rows = affected(orders.select("product_id", *SEQUENCE))
-    row_before = (
-        rows.where(~F.col("redone"))
-        .groupBy("product_id")
-        .agg(F.max(F.struct(*SEQUENCE, "redone")).alias("row"))
-        .select("product_id", "row.*")
-    )
-    tails = materialize(rows.where("redone").unionByName(row_before), "tails")
-    steps = with_previous(tails, ["product_id"], SEQUENCE, "price", OPENING_PRICE)
-    fresh = label_changes(steps).where("redone").select(*ENTRY, F.lit(1).alias("delta"))
-    stale = affected(log).where("redone").select(*ENTRY, (-F.col("delta")).alias("delta"))
-    return net_corrections(fresh.unionByName(stale))
+    before = price_log(neighbours).withColumn("delta", F.lit(-1))
+    after = price_log(neighbours.unionByName(added)).withColumn("delta", F.lit(1))
+    return net_corrections(before.unionByName(after))
 
 
 def net_corrections(corrections: DataFrame) -> DataFrame:
     """Add up the ``delta`` of equal entries, dropping those that cancel out."""
     totals = corrections.groupBy(*ENTRY).agg(F.sum("delta").alias("delta"))
     return totals.where(F.col("delta") != 0)
+
+
+def log_month() -> Column:
+    """The start of ``order_date`` as ``log_month``. Rows that share it are consecutive in a log."""
+    return F.substring("order_date", 1, len("yyyy-MM")).alias("log_month")
+
+
+def month_ends(orders: DataFrame) -> DataFrame:
+    """Each product's first and last row of a ``log_month``: all that other months can border on."""
+    row = F.struct(*SEQUENCE)
+    return (
+        orders.groupBy("product_id", log_month())
+        .agg(F.array_distinct(F.array(F.min(row), F.max(row))).alias("ends"))
+        .select("product_id", F.inline("ends"))
+    )
+
+
+def _log(orders: DataFrame, sequence: tuple[str, ...], rise_label: str) -> DataFrame:
+    present = [name for name in sequence if name in orders.columns]
+    rows = orders.select("product_id", *present)
+    steps = with_previous(rows, ["product_id"], present, "price", OPENING_PRICE)
+    return label_changes(steps, rise_label).select(*ENTRY)

@@ -9,7 +9,7 @@ from tillroll.functions import json_records
 from tillroll.functions.orders import commonest
 from tillroll.functions.times import order_time, utc_hour
 from tillroll.operators.joins import lookup
-from tillroll.operators.selection import known, non_empty
+from tillroll.operators.selection import known, non_empty, without_repeats
 from tillroll.schemas import ORDER
 
 _TEXT_FIELDS = [field.name for field in ORDER if field.dataType == StringType()]
@@ -53,11 +53,10 @@ def column_profile(rows: DataFrame) -> DataFrame:
     All columns are profiled in one scan, by counting (column, value) cells.
     """
     text_columns = [field.name for field in rows.schema if field.dataType == StringType()]
+    numbers = [name for name in rows.columns if name not in text_columns]
     # Adding 0 turns a negative zero into the zero that it equals.
-    as_text = rows.select(
-        *(name if name in text_columns else (F.col(name) + 0).cast("string").alias(name)
-          for name in rows.columns),
-        F.lit(1).alias("_rows"),
+    as_text = rows.withColumns(
+        {name: (F.col(name) + 0).cast("string") for name in numbers} | {"_rows": F.lit(1)}
     )
     # One row of no weight, so that an empty table is profiled too.
     weightless = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_rows"))
@@ -83,24 +82,26 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def conflicting_records(orders: DataFrame) -> DataFrame:
-    """Order events that exist in several versions among distinct rows, and what differs."""
-    event = ("order_id", "product_id", "seller_id", "status")
+    """Order events that exist in several different versions, and how many values each field has."""
+    event = ("order_id", "product_id", "seller_id", "event_status")
     counted = {
         "date_count": "order_date",
         "price_count": "price",
         "location_count": "location",
         "customer_count": "customer_id",
     }
-    versions = known(orders, *event).withColumn("status", F.lower("status"))
-    # Four distinct counts multiply their input, so only the few conflicts get that far.
-    conflicts = versions.groupBy(*event).count().where(F.col("count") > 1).drop("count")
+    rows = known(orders.withColumn("event_status", F.lower("status")), *event)
+    # Four distinct counts multiply their input, so only events with several rows get that far.
+    suspects = rows.groupBy(*event).count().where(F.col("count") > 1).drop("count")
     return (
-        lookup(versions, conflicts, *event, how="left_semi")
+        without_repeats(lookup(rows, suspects, *event, how="inner"))
         .groupBy(*event)
         .agg(
             F.count("*").alias("version_count"),
             *(F.count_distinct(F.struct(column)).alias(name) for name, column in counted.items()),
         )
+        .where(F.col("version_count") > 1)
+        .withColumnRenamed("event_status", "status")
     )
 
 

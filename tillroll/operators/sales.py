@@ -57,6 +57,34 @@ def daily_product_sales(orders: DataFrame) -> DataFrame:
     )
 
 
+def settled_sales(orders: DataFrame) -> DataFrame:
+    """Per product, the units and revenue that stayed sold after cancellations and returns.
+
+    The summary's net figures count every sale, also those undone later. Here each cancellation or
+    return takes back one unit of the same order and product, at the mean revenue of these units.
+    Those that find no unit left to take back are counted as ``unmatched_reversals``.
+    """
+    sold, undone = F.col("sold"), F.col("undone")
+    kept = F.greatest(sold - undone, F.lit(0))
+    return (
+        known(orders, "order_id", "product_id")
+        .groupBy("product_id", "order_id")
+        .agg(
+            F.count_if(is_sale()).alias("sold"),
+            F.count_if(has_status(CANCELLED) | has_status(RETURNED)).alias("undone"),
+            total_price(is_sale()).alias("revenue"),
+        )
+        .groupBy("product_id")
+        .agg(
+            F.sum(sold).alias("sold_units"),
+            F.sum(kept).alias("kept_units"),
+            F.sum("revenue").alias("sold_revenue"),
+            F.sum(F.col("revenue") * kept / F.greatest(sold, F.lit(1))).alias("kept_revenue"),
+            F.sum(undone - (sold - kept)).alias("unmatched_reversals"),
+        )
+    )
+
+
 def category_brand_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sales at three grains: per ``brand`` within a category, per ``category``, and in ``total``.
 

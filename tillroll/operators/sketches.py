@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.orders import is_sale
-from tillroll.functions.times import by_day, order_month
+from tillroll.functions.times import by_day, month_name, order_month
 from tillroll.operators.catalog import with_traits
 from tillroll.operators.selection import dated, dated_sales
 
@@ -27,8 +27,8 @@ def daily_reach_sketches(orders: DataFrame) -> DataFrame:
 
 
 def location_reach(daily_sketches: DataFrame) -> DataFrame:
-    """Distinct sellers and customers per location, by month and for ``all``, from daily sketches."""
-    month = F.substring(F.col("order_day").cast("string"), 1, len("yyyy-MM"))
+    """From the daily sketches: sellers and customers per location, by month and for ``all``."""
+    month = month_name(F.col("order_day"))
     return (
         daily_sketches.withColumn("period_name", F.explode(F.array(month, F.lit("all"))))
         .groupBy("location", "period_name")

@@ -61,11 +61,11 @@ def repair_price_log(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "price-log")
     history = OrderHistory(spark, f"{folder}/history")
     log = StoredPriceLog(spark, f"{folder}/log")
-    first_load = history.load(read_table(spark, data_dir, "order_records"))
+    history.load(read_table(spark, data_dir, "order_records"))
     log.follow(history)
     history.load(decode_lines(read_table(spark, data_dir, "order_file_lines")))
     log.follow(history)
-    return log.corrections(after_load=first_load)
+    return log.last_corrections()
 
 
 REPAIR_PRICE_LOG_SQL = sql.statement(f"""

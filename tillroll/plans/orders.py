@@ -129,6 +129,16 @@ def price_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
 PRICE_BEHAVIOR_SQL = sql.statement(sql.price_log_of("order_records"))
 
 
+def price_behavior_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price rise and fall in true time order, instead of in the order of the date texts."""
+    return price_log.price_log_by_instant(distinct_orders(spark, data_dir))
+
+
+PRICE_BEHAVIOR_BY_INSTANT_SQL = sql.statement(
+    sql.price_log_of("history WHERE order_time IS NOT NULL", first_by=sql.ORDER_TIME)
+)
+
+
 def sliding_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's sliding seller and product counts, computed for the history by order time."""
     return activity.backfilled_activity(read_table(spark, data_dir, "order_records"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.batch import run_validation_job
-from tillroll.operators import quality
+from tillroll.operators import delivery, quality
 from tillroll.operators.selection import without_repeats
 from tillroll.plans import sql
 from tillroll.plans.inputs import catalog, distinct_orders
@@ -75,7 +75,7 @@ ORDER_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 def conflicting_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order events that survive deduplication in several versions."""
-    return quality.conflicting_records(distinct_orders(spark, data_dir))
+    return quality.conflicting_records(read_table(spark, data_dir, "order_records"))
 
 
 CONFLICTING_ORDER_RECORDS_SQL = sql.statement("""
@@ -143,6 +143,59 @@ FILE_TOPIC_RECONCILIATION_SQL = sql.statement(f"""
         SELECT *, 'both' AS found FROM (FROM files INTERSECT FROM topic)
         UNION ALL SELECT *, 'files' FROM (FROM files EXCEPT FROM topic)
         UNION ALL SELECT *, 'topic' FROM (FROM topic EXCEPT FROM files))
-    WHERE {" OR ".join(f"{name} IS NOT NULL" for name in ORDER.names)}
+    WHERE {sql.HAS_A_FIELD}
+    GROUP BY 1
+""")
+
+
+def order_file_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each order file are unusable, new to the history, or resent."""
+    return delivery.file_contributions(
+        decode_lines(read_table(spark, data_dir, "order_file_lines")),
+        read_table(spark, data_dir, "order_records"),
+    )
+
+
+ORDER_FILE_CONTRIBUTIONS_SQL = sql.statement(f"""
+    SELECT file_name, count(*) AS line_count, count(*) FILTER (NOT usable) AS unusable_lines,
+        count(*) FILTER (usable AND sighting = 1) AS new_records,
+        count(*) FILTER (usable AND sighting > 1) AS resent_lines
+    FROM (
+        SELECT file_name, {sql.HAS_A_FIELD} AS usable, row_number() OVER (
+            PARTITION BY {sql.ORDER_FIELDS} ORDER BY file_name NULLS FIRST) AS sighting
+        FROM (FROM file_orders UNION ALL BY NAME FROM order_records))
+    WHERE file_name IS NOT NULL GROUP BY file_name
+""")
+
+
+def late_messages_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages a stream by order time would miss with shorter and longer waits."""
+    return delivery.missed_by_wait(decode_messages(read_table(spark, data_dir, "order_messages")))
+
+
+LATE_MESSAGES_BY_WAIT_SQL = sql.statement(f"""
+    SELECT wait_seconds, count(*) AS message_count, count(*) FILTER (late) AS late_count,
+        count(DISTINCT (location, start)) AS window_count,
+        count(DISTINCT (location, start)) FILTER (late) AS incomplete_windows
+    FROM (
+        SELECT *, {sql.tumbling_start(sql.ORDER_TIME)} AS start,
+            arrived_at > start + to_seconds(300 + wait_seconds) AS late
+        FROM topic_orders, unnest({list(delivery.WAIT_SECONDS)}) AS waits(wait_seconds))
+    WHERE start IS NOT NULL GROUP BY wait_seconds
+""")
+
+
+def message_retry_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a record's first arrival the producer's retries keep coming."""
+    return delivery.retry_delays(decode_messages(read_table(spark, data_dir, "order_messages")))
+
+
+MESSAGE_RETRY_DELAYS_SQL = sql.statement(f"""
+    SELECT list_min([wait FOR wait IN {list(delivery.WAIT_SECONDS)} IF wait >= span])
+            AS wait_seconds,
+        count(*) AS record_count, sum(copies - 1)::BIGINT AS retry_count
+    FROM (
+        SELECT count(*) AS copies, epoch(max(arrived_at) - min(arrived_at)) AS span
+        FROM topic_orders WHERE {sql.HAS_A_FIELD} GROUP BY {sql.ORDER_FIELDS} HAVING copies > 1)
     GROUP BY 1
 """)

@@ -43,6 +43,26 @@ DAILY_PRODUCT_SALES_SQL = sql.statement(f"""
 """)
 
 
+def settled_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's units and revenue that no cancellation or return took back."""
+    return sales.settled_sales(distinct_orders(spark, data_dir))
+
+
+SETTLED_PRODUCT_SALES_SQL = sql.statement(f"""
+    SELECT product_id, sum(sold)::BIGINT AS sold_units, sum(sold - taken)::BIGINT AS kept_units,
+        sum(revenue) AS sold_revenue,
+        sum(if(sold = 0, 0, revenue - taken * revenue / sold)) AS kept_revenue,
+        sum(undone - taken)::BIGINT AS unmatched_reversals
+    FROM (
+        SELECT product_id, count(*) FILTER ({sql.IS_SALE}) AS sold,
+            count(*) FILTER (lower(status) IN ('cancelled', 'returned')) AS undone,
+            least(sold, undone) AS taken, coalesce(sum(price) FILTER ({sql.IS_SALE}), 0) AS revenue
+        FROM history WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+        GROUP BY product_id, order_id)
+    GROUP BY product_id
+""")
+
+
 def category_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by category and brand, with subtotals and a grand total."""
     return sales.category_brand_sales(distinct_orders(spark, data_dir), catalog(spark, data_dir))
@@ -69,7 +89,8 @@ TOP_PRODUCTS_PER_LOCATION_SQL = sql.statement("""
     SELECT location,
         (row_number() OVER (PARTITION BY location ORDER BY units DESC, product_id))::INTEGER
             AS sales_rank,
-        product_id, productname, units, units / sum(units) OVER (PARTITION BY location) AS unit_share
+        product_id, productname, units,
+        units / sum(units) OVER (PARTITION BY location) AS unit_share
     FROM (
         SELECT location, product_id, count(*) AS units FROM sales
         WHERE location IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL)

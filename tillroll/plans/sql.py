@@ -7,6 +7,8 @@ from tillroll.schemas import ORDER, PRODUCT
 
 ORDER_FIELDS = ", ".join(ORDER.names)
 
+HAS_A_FIELD = " OR ".join(f"{name} IS NOT NULL" for name in ORDER.names)
+
 IS_SALE = "lower(status) = 'created'"
 
 ORDER_DAY = r"""CASE WHEN regexp_matches(order_date, '^\d{4}-\d\d-\d\d') AND order_date >= '0001'
@@ -21,7 +23,8 @@ ORDER_TIME = r"""CASE WHEN order_date >= '0001' AND regexp_full_match(order_date
 def _json_fields(names: list[str]) -> str:
     price = """CASE WHEN json_type(doc, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
         THEN try_cast(doc ->> '$.price' AS DOUBLE) END AS price"""
-    return ", ".join(price if name == "price" else f"doc ->> '$.{name}' AS {name}" for name in names)
+    fields = (price if name == "price" else f"doc ->> '$.{name}' AS {name}" for name in names)
+    return ", ".join(fields)
 
 
 def _with_doc(texts: str) -> str:
@@ -37,7 +40,8 @@ def _lines(table: str, fields: list[str]) -> str:
 def _messages(table: str, fields: list[str]) -> str:
     texts = f"""SELECT partition_id, msg_offset, msg_value, try(decode(msg_value)) AS body,
         make_timestamp(epoch_us(arrived_at)) AS arrived_at FROM {table}"""
-    return f"SELECT *, doc IS NOT NULL AS readable, {_json_fields(fields)} FROM ({_with_doc(texts)})"
+    return f"""SELECT *, doc IS NOT NULL AS readable, {_json_fields(fields)}
+        FROM ({_with_doc(texts)})"""
 
 
 # Each view may use those above it.
@@ -90,13 +94,14 @@ def summary_of(rows: str, keep_null_product: bool = False) -> str:
         FROM ranked GROUP BY product_id"""
 
 
-def price_log_of(rows: str) -> str:
+def price_log_of(rows: str, first_by: str = "order_date") -> str:
     """The price log of the distinct order records in ``rows``."""
     return f"""
         SELECT product_id, order_date,
             CASE WHEN price > previous THEN 'rice' ELSE 'fall' END AS change, price
         FROM (
-            SELECT *, lag(price, 1, 0) OVER (PARTITION BY product_id ORDER BY
+            SELECT *, lag(price, 1, 0) OVER (
+                PARTITION BY product_id ORDER BY {first_by} NULLS FIRST,
                 order_date NULLS FIRST, order_id NULLS FIRST, customer_id NULLS FIRST,
                 seller_id NULLS FIRST, location NULLS FIRST, status NULLS FIRST,
                 price NULLS FIRST) AS previous

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import sql
 from tillroll.plans.inputs import catalog
-from tillroll.schemas import ORDER
 from tillroll.sources.warehouse import read_table
 from tillroll.streaming import activity, alerts, feeds, sales
 from tillroll.streaming.job import StreamJob
@@ -104,7 +103,7 @@ def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_DEDUP_ORDERS_SQL = sql.statement(f"""
     SELECT DISTINCT {sql.ORDER_FIELDS} FROM topic_orders
-    WHERE {" OR ".join(f"{name} IS NOT NULL" for name in ORDER.names)}
+    WHERE {sql.HAS_A_FIELD}
 """)
 
 
@@ -148,7 +147,7 @@ STREAM_PRODUCT_CATALOG_SQL = sql.statement("""
 
 def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per catalog category in each closed five-minute window."""
-    job = partial(sales.category_sales, products=catalog(spark, data_dir))
+    job = partial(sales.category_sales, catalog=catalog(spark, data_dir))
     return _replay_orders(spark, data_dir, job)
 
 

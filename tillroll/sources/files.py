@@ -11,6 +11,9 @@ from tillroll.functions import json_records
 from tillroll.operators.joins import lookup
 from tillroll.sources.filesystem import Folder
 
+# The names of data files, commit markers, checksums and unfinished work that Spark writes.
+_SPARK_OUTPUT = "{part-*,_*,.*.crc,.spark-staging-*}"
+
 
 @dataclass(frozen=True)
 class FileSource:
@@ -43,7 +46,14 @@ class FileTarget:
     file_count: int | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` in place of any earlier table and return the table as written."""
+        """Write ``rows`` in place of any earlier table and return the table as written.
+
+        A folder that holds anything but Spark's output is refused, so that a mistyped path cannot
+        wipe out other data.
+        """
+        folder = Folder(rows.sparkSession, self.path)
+        if folder.count("*") > folder.count(_SPARK_OUTPUT):
+            raise FileExistsError(f"'{self.path}' holds other files than an earlier output")
         sized = rows if self.file_count is None else rows.repartition(self.file_count)
         sized.write.mode("overwrite").format(self.file_format).save(self.path)
         return rows.sparkSession.read.schema(rows.schema).format(self.file_format).load(self.path)
@@ -81,5 +91,4 @@ def write_lines(lines: DataFrame, folder: str) -> str:
 def restore_exports(lines: DataFrame, folder: str) -> list[str]:
     """Like ``write_lines``, but keep the export files apart; return their paths in name order."""
     lines.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
-    names = Folder(lines.sparkSession, folder).names()
-    return [f"{folder}/{name}" for name in names if name.startswith("file_name=")]
+    return [f"{folder}/{name}" for name in Folder(lines.sparkSession, folder).find("file_name=*")]

@@ -1,7 +1,12 @@
 """The few folder operations that the DataFrame API lacks, on any Hadoop file system."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 class Folder:
     """A folder on the file system that its path names, whether or not it exists yet."""
@@ -9,23 +14,23 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._as_location = spark._jvm.org.apache.hadoop.fs.Path
+        self._location = self._as_location(path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Folder":
         """The subfolder with this name."""
         return Folder(self._spark, f"{self.path.rstrip('/')}/{name}")
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if the folder does not exist."""
-        if not self._system.exists(self._location):
-            return []
-        entries = self._system.listStatus(self._location)
-        return sorted(entry.getPath().getName() for entry in entries)
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to the folder, that match a glob such as ``day=*/part-*``."""
+        depth = pattern.count("/") + 1
+        found = (entry.getPath().toString().split("/") for entry in self._matches(pattern))
+        return sorted("/".join(names[-depth:]) for names in found)
 
-    def holds(self, relative_path: str) -> bool:
-        """Whether a file or folder exists at this path below the folder."""
-        return self._system.exists(self._location.suffix(f"/{relative_path}"))
+    def count(self, pattern: str) -> int:
+        """The number of files and folders that match a glob."""
+        return len(self._matches(pattern))
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
@@ -42,3 +47,11 @@ class Folder:
         """Rename the folder, so that all its files appear at ``target`` together."""
         if not self._system.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Remove the folder and its files. Only for folders that the caller has itself written."""
+        self._system.delete(self._location, True)
+
+    def _matches(self, pattern: str) -> Sequence:
+        literal = _GLOB_CHARACTER.sub(r"\\\g<0>", self.path)
+        return self._system.globStatus(self._as_location(f"{literal}/{pattern}")) or ()

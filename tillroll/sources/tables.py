@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillroll.operators.joins import having_keys
 from tillroll.sources.filesystem import Folder
 
 BATCH = "batch"
@@ -28,25 +29,30 @@ class AppendTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._divided_by = list(divided_by)
+        self._written_here: set[int] = set()
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as this batch, unless the batch is complete already."""
-        if self._is_complete(batch):
+        if self._folder.count(f"{BATCH}={batch}/_SUCCESS"):
             return
+        rows = rows.select(self.schema.names)
+        if self._divided_by:
+            # Every task would otherwise open a file in every division. Spark splits large ones.
+            rows = rows.hint("rebalance", *self._divided_by)
         (
-            rows.select(self.schema.names)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(self._divided_by)
             .parquet(self._path_of(batch))
         )
+        self._written_here.add(batch)
 
     def batches(self, after: int = -1) -> list[int]:
         """The numbers of the complete batches above ``after``, ascending."""
-        found = (name.partition("=") for name in self._folder.names())
-        numbers = sorted(int(number) for column, _, number in found if column == BATCH)
-        return [number for number in numbers if number > after and self._is_complete(number)]
+        markers = self._folder.find(f"{BATCH}=*/_SUCCESS")
+        numbers = (int(marker.split("/")[0].removeprefix(f"{BATCH}=")) for marker in markers)
+        return sorted(number for number in numbers if number > after)
 
     def last_batch(self) -> int:
         """The number of the latest complete batch, -1 for a new table."""
@@ -59,23 +65,27 @@ class AppendTable:
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some complete batches, each with its ``batch`` number."""
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        paths = [self._path_of(batch) for batch in batches]
-        base = {"basePath": self._folder.path} if paths else {}
-        return self._spark.read.schema(schema).options(**base).parquet(*paths).select(schema.names)
+        if not batches:
+            return no_rows(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*map(self._path_of, batches)).select(schema.names)
+
+    def discard_own(self, before: int) -> None:
+        """Remove the batches below ``before`` that this object wrote; those of other runs stay."""
+        for batch in [batch for batch in self._written_here if batch < before]:
+            Folder(self._spark, self._path_of(batch)).remove()
+            self._written_here.remove(batch)
 
     def _path_of(self, batch: int) -> str:
         return f"{self._folder.path}/{BATCH}={batch}"
 
-    def _is_complete(self, batch: int) -> bool:
-        return self._folder.holds(f"{BATCH}={batch}/_SUCCESS")
-
 
 class UpsertTable:
-    """A table with one row per key, whose changes are appended and merged when it is read.
+    """A table whose changes are appended, and merged when it is read.
 
     ``merge`` reduces stored and newer rows to the current ones, and must give the same result
     in one step as in several. Every ``compact_every`` batches the merged table is written out
-    whole, so a read never merges more batches than that.
+    as a snapshot, so a read never merges more batches than that.
     """
 
     def __init__(
@@ -93,23 +103,31 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Merge ``rows`` into the table as this batch, unless the batch is in it already."""
+        if batch <= self.last_batch():
+            return
         self._changes.append(rows, batch)
-        pending = self._changes.batches(after=self._snapshots.last_batch())
-        if len(pending) >= self._compact_every:
-            self._snapshots.append(self.read(), pending[-1])
+        base = self._snapshots.last_batch()
+        if len(self._changes.batches(after=base)) >= self._compact_every:
+            self._snapshots.append(self.read(), batch)
+            # What the new snapshot was made from stays, for readers that are still at work.
+            self._snapshots.discard_own(before=base)
+            self._changes.discard_own(before=base + 1)
 
     def last_batch(self) -> int:
         """The number of the latest merged batch, -1 for a new table."""
         return self._changes.last_batch()
 
-    def changes(self, after: int = -1) -> DataFrame:
-        """The rows upserted after a batch, as they were given, each with its ``batch`` number."""
-        return self._changes.read_batches(self._changes.batches(after))
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        latest = self._snapshots.batches()[-1:]
-        rows = self._snapshots.read_batches(latest).unionByName(self.changes(*latest))
+    def last_change(self) -> DataFrame:
+        """The rows of the latest batch, as they were given."""
+        return self._changes.read_batches(self._changes.batches()[-1:]).drop(BATCH)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``keys``, only those that match one, and only those are merged."""
+        base = self._snapshots.batches()[-1:]
+        changes = self._changes.read_batches(self._changes.batches(*base))
+        rows = self._snapshots.read_batches(base).unionByName(changes)
+        if keys is not None:
+            rows = having_keys(rows, keys)
         return self._merge(rows).select(self._changes.schema.names)
 
 
@@ -121,3 +139,8 @@ def newest_per_key(*key: str) -> Merge:
         return rows.groupBy(*key).agg(F.max_by(values, BATCH).alias("row")).select(*key, "row.*")
 
     return merge
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty, and so leaves out of any plan."""
+    return spark.createDataFrame([], schema).limit(0)

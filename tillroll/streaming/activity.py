@@ -22,21 +22,24 @@ from tillroll.streaming.job import (
 )
 
 
-def location_activity(messages: DataFrame, output: str, windows: Windows = Windows()) -> StreamJob:
+def location_activity(
+    messages: DataFrame, output: str, windows: Windows = Windows(), skip_unreadable: bool = False
+) -> StreamJob:
     """Publish each location's seller and product counts per sliding window, once it closes.
 
-    ``output`` is the address of a topic. Unreadable messages count under a null location.
+    ``output`` is the address of a topic. Unreadable messages count under a null location, unless
+    they are skipped.
     """
     topic = open_topic(output)
-    results = activity_messages(_sliding_activity(messages, windows))
+    results = activity_messages(_sliding_activity(messages, windows, skip_unreadable))
     return single_query(results, topic.writer(results), lambda: topic.read(messages.sparkSession))
 
 
 def live_location_activity(
-    messages: DataFrame, output: str, windows: Windows = Windows()
+    messages: DataFrame, output: str, windows: Windows = Windows(), skip_unreadable: bool = False
 ) -> StreamJob:
     """Keep the counts of ``location_activity`` in a table that includes the windows still open."""
-    counts = _sliding_activity(messages, windows).select(
+    counts = _sliding_activity(messages, windows, skip_unreadable).select(
         "location",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -81,6 +84,6 @@ def order_time_activity(
     )
 
 
-def _sliding_activity(messages: DataFrame, windows: Windows) -> DataFrame:
-    orders = arriving_orders(messages, windows.wait)
+def _sliding_activity(messages: DataFrame, windows: Windows, skip_unreadable: bool) -> DataFrame:
+    orders = arriving_orders(messages, windows.wait, F.col("readable") if skip_unreadable else None)
     return estimated_activity(orders, windows.sliding("arrived_at"))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.orders import CANCELLED, has_status, is_sale
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import with_previous
-from tillroll.operators.price_log import OPENING_PRICE, label_changes
+from tillroll.operators.price_log import ENTRY, OPENING_PRICE, label_changes
 from tillroll.operators.selection import known
 from tillroll.sources.decoding import decode_messages
-from tillroll.sources.tables import AppendTable, Merge, UpsertTable
+from tillroll.sources.tables import AppendTable, Merge, UpsertTable, no_rows
 from tillroll.streaming.job import ARRIVAL, StreamJob, for_each_batch
 
 _ITEM = ("order_id", "product_id")
@@ -28,7 +28,9 @@ def price_changes(messages: DataFrame, output: str) -> StreamJob:
     prices = known(decode_messages(messages), "product_id").select(
         "product_id", *ARRIVAL, "order_date", "price"
     )
-    return _remembering(prices, output, announce=_new_price_changes, remember=_last_prices)
+    return _remembering(
+        prices, output, announce=_new_price_changes, remember=_last_prices, key="product_id"
+    )
 
 
 def quick_cancellations(
@@ -56,19 +58,22 @@ def quick_cancellations(
     )
 
 
-def _remembering(events: DataFrame, output: str, announce: Merge, remember: Merge) -> StreamJob:
+def _remembering(
+    events: DataFrame, output: str, announce: Merge, remember: Merge, key: str | None = None
+) -> StreamJob:
     """A job that appends ``announce`` of the remembered and the new events, told by ``is_new``.
 
-    ``remember`` reduces events to those that later ones can depend on.
+    ``remember`` reduces events to those that later ones can depend on. If it treats each ``key``
+    on its own, only the keys of the new events are recalled.
     """
     spark = events.sparkSession
     memory = UpsertTable(spark, f"{output}/memory", events.schema, remember)
 
     def announced(new: DataFrame) -> DataFrame:
-        earlier = memory.read().withColumn("is_new", F.lit(False))
+        earlier = memory.read(new.select(key) if key else None).withColumn("is_new", F.lit(False))
         return announce(earlier.unionByName(new.withColumn("is_new", F.lit(True))))
 
-    schema = announced(spark.createDataFrame([], events.schema)).schema
+    schema = announced(no_rows(spark, events.schema)).schema
     alerts = AppendTable(spark, f"{output}/alerts", schema)
 
     def process(new: DataFrame, batch: int) -> None:
@@ -85,9 +90,8 @@ def _last_prices(prices: DataFrame) -> DataFrame:
 
 def _new_price_changes(prices: DataFrame) -> DataFrame:
     steps = with_previous(prices, ["product_id"], ["is_new", *ARRIVAL], "price", OPENING_PRICE)
-    return label_changes(steps.where("is_new")).select(
-        "partition_id", "msg_offset", "product_id", "order_date", "change", "price", "previous_price"
-    )
+    changes = label_changes(steps.where("is_new"))
+    return changes.select("partition_id", "msg_offset", *ENTRY, "previous_price")
 
 
 def _new_matches(events: DataFrame, within: timedelta) -> DataFrame:

@@ -10,7 +10,7 @@ from tillroll.operators.catalog import TRAITS
 from tillroll.operators.selection import known, non_empty
 from tillroll.schemas import ORDER, PRODUCT
 from tillroll.sources.decoding import decode_messages
-from tillroll.sources.tables import AppendTable
+from tillroll.sources.tables import AppendTable, no_rows
 from tillroll.streaming.job import (
     ARRIVAL,
     StreamJob,
@@ -34,7 +34,7 @@ def parsed_orders(messages: DataFrame, output: str) -> StreamJob:
     if output != CONSOLE:
         return append_to_files(orders, output)
     printer = orders.writeStream.format("console").option("truncate", "false")
-    nothing_stored = messages.sparkSession.createDataFrame([], orders.schema)
+    nothing_stored = no_rows(messages.sparkSession, orders.schema)
     return single_query(orders, printer, lambda: nothing_stored)
 
 

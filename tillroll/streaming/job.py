@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillroll.scratch import cached
 from tillroll.session import session_defaults
 from tillroll.sources.decoding import decode_messages
-from tillroll.sources.tables import AppendTable, UpsertTable, newest_per_key
+from tillroll.sources.tables import AppendTable, UpsertTable, newest_per_key, no_rows
 
 # Applied to a job's queries unless the session has its own values. State lives on disk and is
 # saved as a log of changes; a busy seller's messages become sessions before they are shuffled.
@@ -64,7 +64,9 @@ class StreamJob:
                 query.stop()
 
 
-def single_query(rows: DataFrame, writer: DataStreamWriter, result: Callable[[], DataFrame]) -> StreamJob:
+def single_query(
+    rows: DataFrame, writer: DataStreamWriter, result: Callable[[], DataFrame]
+) -> StreamJob:
     """A job that consists of one writer of ``rows``."""
     return StreamJob(rows.sparkSession, {"main": writer}, result)
 
@@ -107,7 +109,7 @@ def finish_closed_windows(
     All rows of a window close in the same micro-batch, so ``finish`` may rank or regroup them.
     """
     spark = windows.sparkSession
-    table = AppendTable(spark, path, finish(spark.createDataFrame([], windows.schema)).schema)
+    table = AppendTable(spark, path, finish(no_rows(spark, windows.schema)).schema)
     return for_each_batch(windows, lambda rows, n: table.append(finish(rows), n), table.read)
 
 

@@ -25,7 +25,7 @@ def sales_summary(messages: DataFrame, output: str) -> StreamJob:
 
 
 def category_sales(
-    messages: DataFrame, output: str, products: DataFrame, windows: Windows = Windows()
+    messages: DataFrame, output: str, catalog: DataFrame, windows: Windows = Windows()
 ) -> StreamJob:
     """Write messages, net units and net revenue per category and tumbling window.
 
@@ -45,7 +45,7 @@ def category_sales(
 
     def per_category(closed: DataFrame) -> DataFrame:
         return (
-            with_traits(closed, products, "categoryname")
+            with_traits(closed, catalog, "categoryname")
             .groupBy("categoryname", F.col("window.start").alias("window_start"))
             .agg(*(F.sum(name).alias(name) for name in figures))
         )
