@@ -4,8 +4,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_tables
 from tillroll.operators.ordering import ROWS_PER_SLICE
 
+# Small inputs end before the JVM's optimising compiler would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +20,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -28,6 +34,12 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """Small tables full of ties, boundaries, nulls and repeats."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
 @pytest.fixture
 def configure(spark):
     """Set session options for one test."""

@@ -1,9 +1,10 @@
 """Builders of small inputs, and an order-blind comparison of results."""
 
+import itertools
 import json
 import math
 from collections.abc import Iterable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -12,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillroll.schemas import ORDER, PRODUCT
+from tillroll.schemas import MESSAGE, ORDER, PRODUCT
+from tillroll.sources.tables import AppendTable
 from tillroll.sources.warehouse import TABLES
 
+NOON = datetime(2024, 3, 1, 12)
+
 
 def order(**fields) -> dict:
     """A complete sale, with any fields replaced."""
@@ -30,6 +34,35 @@ def order(**fields) -> dict:
     } | fields
 
 
+def on_day(day: int, **fields) -> dict:
+    """A sale on a day of March 2024."""
+    return order(order_date=f"2024-03-{day:02}T12:00:00.000+03:00") | fields
+
+
+def at(seconds: float) -> datetime:
+    """The naive UTC time so many seconds after ``NOON``."""
+    return NOON + timedelta(seconds=seconds)
+
+
+def written_at(seconds: float) -> str:
+    """That time as an order date."""
+    return f"{at(seconds).isoformat(timespec='milliseconds')}Z"
+
+
+def as_messages(arrivals: Iterable[tuple[float, dict | bytes | None]], offset: int = 0) -> pa.Table:
+    """Messages of one topic partition from (seconds after ``NOON``, record or raw value)."""
+    messages = (
+        {
+            "partition_id": 0,
+            "msg_offset": number,
+            "arrived_at": at(seconds),
+            "msg_value": json.dumps(value).encode() if isinstance(value, dict) else value,
+        }
+        for number, (seconds, value) in enumerate(arrivals, offset)
+    )
+    return as_arrow(messages, MESSAGE)
+
+
 def as_arrow(records: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(records), to_arrow_schema(schema))
 
@@ -55,6 +88,18 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stop_before_write(monkeypatch, number: int) -> None:
+    """Make the so-manieth write to a stored table from now on fail, as if the job were stopped."""
+    append, writes = AppendTable.append, itertools.count(1)
+
+    def interrupted(table: AppendTable, rows: DataFrame, batch: int) -> None:
+        if next(writes) == number:
+            raise InterruptedError("stopped midway")
+        append(table, rows, batch)
+
+    monkeypatch.setattr(AppendTable, "append", interrupted)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A result's rows, with instants as naive UTC times."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]

@@ -32,7 +32,8 @@ def test_published_activity_is_close_to_the_exact_counts(ask):
         streams.stream_location_activity_job,
         f"""
         WITH exact AS (
-            SELECT location AS place, '{{' || start || ', ' || (start + INTERVAL 5 MINUTE) || '}}' AS key,
+            SELECT location AS place,
+                '{{' || start || ', ' || (start + INTERVAL 5 MINUTE) || '}}' AS key,
                 count(DISTINCT seller_id) AS sellers, count(product_id) AS products
             FROM (SELECT *, {sql.sliding_starts("arrived_at")} AS start FROM topic_orders)
             WHERE start <= (SELECT max(arrived_at) - INTERVAL 320 SECOND FROM topic_orders)
@@ -80,7 +81,8 @@ def test_rolling_active_sellers(ask):
                 ON ends.category IS NOT DISTINCT FROM active.category
                 AND active.day BETWEEN ends.day - 27 AND ends.day
             GROUP BY ALL)
-        FROM result FULL JOIN exact ON order_day = day AND categoryname IS NOT DISTINCT FROM category
+        FROM result
+        FULL JOIN exact ON order_day = day AND categoryname IS NOT DISTINCT FROM category
         """,
     )
     assert_close_counts(rows.sellers_7d, rows.in_7_days)
@@ -128,7 +130,8 @@ def test_forecast_beats_repeating_the_last_week(ask):
     rows = ask(
         estimates.demand_forecast,
         """
-        WITH daily AS (SELECT product_id, order_day, count(*) AS units FROM dated_sales GROUP BY ALL),
+        WITH daily AS (
+            SELECT product_id, order_day, count(*) AS units FROM dated_sales GROUP BY ALL),
         wanted AS (
             SELECT product_id, DATE '2024-06-17' + ahead::INTEGER AS forecast_day,
                 DATE '2024-06-10' + ahead::INTEGER % 7 AS model_day
@@ -227,7 +230,8 @@ def test_segments_are_compact_and_settled(ask):
         WITH exact AS (
             SELECT customer_id, DATE '2024-07-01' - max(order_day) AS days, count(*) AS sales,
                 coalesce(sum(price) FILTER (price > 0), 0) AS paid
-            FROM dated_sales WHERE order_day < '2024-07-01' AND customer_id IS NOT NULL GROUP BY ALL)
+            FROM dated_sales WHERE order_day < '2024-07-01' AND customer_id IS NOT NULL
+            GROUP BY ALL)
         FROM result FULL JOIN exact USING (customer_id)
         """,
     )

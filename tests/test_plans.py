@@ -1,27 +1,56 @@
-"""Every plan with an exact result returns what its DuckDB statement does."""
+"""Every plan returns what its DuckDB statement does, by a Spark plan that can be spread out."""
 
 import pytest
 
 from tests.awkward import write_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, executed_plan
 from tillroll.plans.registry import PLANS, plan_sql
 
 EXACT_PLANS = [name for name in PLANS if plan_sql(name)]
 
+# Steps that pair all rows with all, or that call Python once per row.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), seed=1, size=0)
 
 
 @pytest.mark.parametrize("name", EXACT_PLANS)
-def test_on_the_marketplace_tables(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, plan_sql(name))
+def test_on_the_marketplace_tables(spark, data_dir, capsys, name):
+    result = PLANS[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, plan_sql(name))
+    result.explain()
+    plan = capsys.readouterr().out
+    assert not [step for step in UNSCALABLE if step in plan]
 
 
 @pytest.mark.parametrize("name", EXACT_PLANS)
 def test_on_awkward_rows_in_small_slices_and_a_far_time_zone(
     spark, awkward_dir, small_slices, configure, name
 ):
-    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
+    configure({"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.shuffle.partitions": "3"})
     assert_matches_sql(PLANS[name](spark, awkward_dir), awkward_dir, plan_sql(name))
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_on_empty_tables(spark, empty_dir, configure, name):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    result = PLANS[name](spark, empty_dir)
+    if plan_sql(name):
+        assert_matches_sql(result, empty_dir, plan_sql(name))
+    else:
+        assert result.collect() == []
+
+
+def test_filters_and_column_choice_reach_the_scan(spark, data_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = executed_plan(PLANS["price_falls_against_prior_low"](spark, data_dir))
+    assert "GreaterThan(price,0.0)" in plan and "IsNotNull(seller_id)" in plan
+    assert "customer_id" not in plan and "location#" not in plan
+
+
+def test_the_summary_scans_and_deduplicates_the_history_once(spark, data_dir):
+    plan = executed_plan(PLANS["sales_summary"](spark, data_dir))
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan

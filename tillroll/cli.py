@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from tillroll.functions.times import duration
 from tillroll.jobs import batch, incremental
 from tillroll.operators.activity import Windows
-from tillroll.plans.registry import PLANS
+from tillroll.plans.registry import PLANS, describe_plans
 from tillroll.schemas import ORDER, PRODUCT
 from tillroll.session import build_session
 from tillroll.settings import Settings, SettingsError, file_layer, packaged_layer
@@ -52,6 +52,9 @@ _DEFAULT_OUTPUTS = {"location-activity": RESULTS_TOPIC, "parsed-orders": feeds.C
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Bad arguments exit with 2, bad settings or missing inputs with 1."""
     args = build_parser().parse_args(argv)
+    if args.command == "plans":
+        print(describe_plans())
+        return 0
     spark = build_session(f"tillroll {args.command}", args.local_mode)
     try:
         args.run(spark, args)
@@ -62,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands; each sets ``run`` to its function."""
+    """The parser of all subcommands; those that need Spark set ``run`` to their function."""
     parser = argparse.ArgumentParser(prog="tillroll", description="Order analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -130,8 +133,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--every", type=_duration_text, default="0 seconds", help="time between micro-batches")
     option("--catch-up", action="store_true", help="stop after the messages that are there now")
 
+    commands.add_parser("plans", help="List the ready-made plans and what each returns.")
+
     option = command("report", _report)
-    option("plan", choices=PLANS, metavar="PLAN", help=", ".join(PLANS))
+    option("plan", choices=PLANS, metavar="PLAN", help="one of those that 'plans' lists")
     option("--data-dir", **folder)
     option("--output", metavar="FOLDER", help="write Parquet here instead of showing a few rows")
     option("--as-of", type=date.fromisoformat, help="for models: learn from the days before this")

@@ -102,14 +102,20 @@ def category_brand_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
         .when(F.grouping("brandname") == 1, "category")
         .otherwise("brand")
     )
+    # A row of zeros, since Spark's rollup of no rows would have no total.
+    zeros = orders.sparkSession.range(1, numPartitions=1).select(
+        *(F.lit(0).alias(name) for name in figures)
+    )
     return (
         with_traits(per_product, products, "categoryname", "brandname")
+        .unionByName(zeros, allowMissingColumns=True)
         .rollup("categoryname", "brandname")
         .agg(
             grain.alias("grain"),
             F.count("product_id").alias("product_count"),
             *(F.sum(name).alias(name) for name in figures),
         )
+        .where((F.col("gross_units") > 0) | (F.col("grain") == "total"))
         .select("grain", "categoryname", "brandname", "product_count", *figures)
     )
 

@@ -18,3 +18,10 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
 def plan_sql(name: str) -> str | None:
     """The DuckDB statement of a plan's result, if it can be stated exactly."""
     return getattr(inspect.getmodule(PLANS[name]), f"{name.upper()}_SQL", None)
+
+
+def describe_plans() -> str:
+    """One line per plan, with its name and what it returns."""
+    summaries = {name: inspect.getdoc(plan).splitlines()[0] for name, plan in PLANS.items()}
+    width = max(map(len, PLANS))
+    return "\n".join(f"{name:{width}}  {summary}" for name, summary in summaries.items())

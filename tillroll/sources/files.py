@@ -51,8 +51,7 @@ class FileTarget:
         A folder that holds anything but Spark's output is refused, so that a mistyped path cannot
         wipe out other data.
         """
-        folder = Folder(rows.sparkSession, self.path)
-        if folder.count("*") > folder.count(_SPARK_OUTPUT):
+        if not Folder(rows.sparkSession, self.path).holds_only(_SPARK_OUTPUT):
             raise FileExistsError(f"'{self.path}' holds other files than an earlier output")
         sized = rows if self.file_count is None else rows.repartition(self.file_count)
         sized.write.mode("overwrite").format(self.file_format).save(self.path)

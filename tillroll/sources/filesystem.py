@@ -28,9 +28,10 @@ class Folder:
         found = (entry.getPath().toString().split("/") for entry in self._matches(pattern))
         return sorted("/".join(names[-depth:]) for names in found)
 
-    def count(self, pattern: str) -> int:
-        """The number of files and folders that match a glob."""
-        return len(self._matches(pattern))
+    def holds_only(self, pattern: str) -> bool:
+        """Whether all that is at this path, if anything, is a folder of entries matching a glob."""
+        is_file = self._system.isFile(self._location)
+        return not is_file and len(self._matches(pattern)) == len(self._matches("*"))
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""

@@ -33,7 +33,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as this batch, unless the batch is complete already."""
-        if self._folder.count(f"{BATCH}={batch}/_SUCCESS"):
+        if self._folder.find(f"{BATCH}={batch}/_SUCCESS"):
             return
         rows = rows.select(self.schema.names)
         if self._divided_by:
