@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,12 @@ from tillroll.operators.ordering import ROWS_PER_SLICE
 # Small inputs end before the JVM's optimising compiler would pay off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
 
+# Plan steps that pair all rows with all, call Python once per row, or sort a table in one task.
+UNSCALABLE_STEP = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|windowspecdefinition\((?:specifiedwindowframe|\S+ (?:ASC|DESC))"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,7 +26,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.retainedExecutions", "100")
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", QUICK_START)
         .getOrCreate()
@@ -62,3 +69,20 @@ def configure(spark):
 def small_slices(configure):
     """Make even the groups of a test large enough to be cut into slices."""
     configure({ROWS_PER_SLICE: "3"})
+
+
+@pytest.fixture
+def scalable_steps_only(spark):
+    """Fail a test if any query that it runs, intermediate ones too, has an unscalable step."""
+
+    def recent_queries() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {query.executionId(): query for query in map(listed.apply, range(listed.size()))}
+
+    earlier = recent_queries()
+    yield
+    queries = [query for number, query in recent_queries().items() if number not in earlier]
+    assert queries
+    for query in queries:
+        assert UNSCALABLE_STEP.findall(query.physicalPlanDescription()) == []

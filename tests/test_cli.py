@@ -115,6 +115,14 @@ def test_a_report_is_written_as_of_a_day(run, table, awkward_dir):
     assert str(min(row.forecast_day for row in table("forecast").collect())) == "2024-02-01"
 
 
+def test_a_rerun_replaces_the_table_that_a_plan_writes(run, table, awkward_dir):
+    sizes = set()
+    for _ in range(2):
+        assert run("report daily_product_sales --output ~/daily --data-dir", awkward_dir) == 0
+        sizes.add(table("daily").count())
+    assert len(sizes) == 1 and 0 not in sizes
+
+
 def test_the_plans_are_listed_with_their_purposes(run, capsys):
     assert run("plans") == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

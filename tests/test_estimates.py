@@ -10,7 +10,7 @@ from tillroll.plans import estimates, sql, streams
 
 
 @pytest.fixture
-def ask(spark, data_dir):
+def ask(spark, data_dir, scalable_steps_only):
     """Run a plan, offer its rows to DuckDB as ``result`` and answer a query about them."""
 
     def answer(plan, query: str):

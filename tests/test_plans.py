@@ -8,9 +8,6 @@ from tillroll.plans.registry import PLANS, plan_sql
 
 EXACT_PLANS = [name for name in PLANS if plan_sql(name)]
 
-# Steps that pair all rows with all, or that call Python once per row.
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
@@ -18,12 +15,8 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", EXACT_PLANS)
-def test_on_the_marketplace_tables(spark, data_dir, capsys, name):
-    result = PLANS[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, plan_sql(name))
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE if step in plan]
+def test_on_the_marketplace_tables(spark, data_dir, scalable_steps_only, name):
+    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, plan_sql(name))
 
 
 @pytest.mark.parametrize("name", EXACT_PLANS)

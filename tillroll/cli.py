@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -55,6 +56,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "plans":
         print(describe_plans())
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
     spark = build_session(f"tillroll {args.command}", args.local_mode)
     try:
         args.run(spark, args)
@@ -209,12 +212,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan over the tables of a data folder."""
-    plan = _with_options(PLANS[args.plan], {"as_of": args.as_of}, positional=2)
-    result = plan(spark, args.data_dir)
-    if args.output:
-        FileTarget(args.output).replace(result)
-    else:
+    plan = PLANS[args.plan]
+    writes_itself = "output" in inspect.signature(plan).parameters
+    options = {"as_of": args.as_of, "output": args.output if writes_itself else None}
+    result = _with_options(plan, options, positional=2)(spark, args.data_dir)
+    if not args.output:
         result.show()
+    elif not writes_itself:
+        FileTarget(args.output).replace(result)
 
 
 def _settings(args: argparse.Namespace) -> Settings:

@@ -61,36 +61,35 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``running_<column>``, this row included, and the group's ``total_<column>``.
 
-    ``order`` must identify a row within its group. Each slice is opened by one extra row that
-    carries the sum of all earlier slices.
+    ``order`` must identify a row within its group, and ``columns`` must not be null. A slice
+    starts from the sum of the slices before it. Only groups with cuts have such offsets, at most
+    two for each cut, so they are broadcast as well.
     """
-    sliced = _sliced(rows, keys, order).select(*rows.columns, "_group", "_slice")
-    group = Window.partitionBy("_group", *keys)
+    if not keys:
+        # All rows share a computed key, since a literal would leave nothing to join on.
+        keyed = rows.withColumn("_all", F.pmod(F.hash(*order), F.lit(1)))
+        return with_running_totals(keyed, ["_all"], order, columns).drop("_all")
+    sliced = _sliced(rows, keys, order)
+    group, own_slice = Window.partitionBy(*keys), Window.partitionBy(*keys, "_slice")
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    openers = (
-        sliced.groupBy("_group", *keys, "_slice")
+    so_far = own_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = (
+        sliced.where(F.col("_cuts").isNotNull())
+        .groupBy(*keys, "_slice")
         .agg(*(F.sum(name).alias(name) for name in columns))
         .select(
             *keys,
             "_slice",
-            F.lit(True).alias("_opener"),
-            *(F.sum(name).over(group).alias(f"total_{name}") for name in columns),
-            *(F.sum(name).over(earlier).alias(name) for name in columns),
+            *(F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in columns),
+            *(F.sum(name).over(group).alias(f"_group_{name}") for name in columns),
         )
     )
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(F.desc_nulls_last("_opener"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = {f"running_{name}": F.sum(name).over(so_far) for name in columns}
-    totals |= {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in columns}
-    return (
-        sliced.unionByName(openers, allowMissingColumns=True)
-        .withColumns(totals)
-        .where(F.col("_opener").isNull())
-        .select(*rows.columns, *totals)
-    )
+    figures = {}
+    for name in columns:
+        figures[f"running_{name}"] = F.zeroifnull(f"_earlier_{name}") + F.sum(name).over(so_far)
+        figures[f"total_{name}"] = F.coalesce(f"_group_{name}", F.sum(name).over(own_slice))
+    placed = lookup(sliced, F.broadcast(offsets), *keys, "_slice")
+    return placed.withColumns(figures).select(*rows.columns, *figures)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -103,8 +102,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
         rows.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("n"))
     )
     half = F.col("total_n") / 2
+    # With the count in the order, cuts are picked from the counts and not by a second scan.
     return (
-        with_running_totals(counts, keys, [column], ["n"])
+        with_running_totals(counts, keys, [column, "n"], ["n"])
         .where((F.col("running_n") - F.col("n") <= half) & (F.col("running_n") >= half))
         .groupBy(*keys)
         .agg(F.avg(column).alias("median"), F.max("total_n").alias("value_count"))
@@ -117,9 +117,6 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     position = F.struct(*order)
     lot = F.xxhash64(*keys, *order)
     is_short = F.octet_length(F.struct(*keys, *order).cast("string")) <= _MAX_CUT_BYTES
-    # Without keys, all rows share a computed one: a literal would leave no key to join on.
-    rows = rows.withColumn("_group", F.lit(0) if keys else F.hash(*order) * 0)
-    keys = list(keys) or ["_group"]
     cuts = (
         rows.where((lot % rows_per_slice == 0) & is_short)
         .groupBy(F.pmod(F.xxhash64(lot), F.lit(_MAX_CUTS)))

@@ -12,7 +12,7 @@ from tillroll.functions.times import by_day, in_month_before, order_month, order
 from tillroll.operators.catalog import with_traits
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import exact_median, with_previous
-from tillroll.operators.selection import known, priced_sales
+from tillroll.operators.selection import known, priced_sales, without_repeats
 from tillroll.scratch import materialize
 
 _OFFER = ("product_id", "seller_id")
@@ -99,19 +99,20 @@ def falls_against_prior_low(orders: DataFrame, days: int = 30) -> DataFrame:
 
 
 def price_outliers(orders: DataFrame, factor: float = 4.0, min_rows: int = 5) -> DataFrame:
-    """The rows whose price is off the product's median positive price by more than ``factor``."""
+    """The distinct rows whose price is off the product's median by more than ``factor``.
+
+    The median is that of the positive prices. ``orders`` may have repeats.
+    """
     price, median = F.col("price"), F.col("median_price")
     priced = known(orders, "product_id", "price")
-    # Masking the other prices, where a filter would do, lets both branches share one input.
-    positive = priced.withColumn("price", F.when(price > 0, price))
     medians = (
-        exact_median(positive, ["product_id"], "price")
+        exact_median(without_repeats(priced.where(price > 0)), ["product_id"], "price")
         .where(F.col("value_count") >= min_rows)
         .select("product_id", F.col("median").alias("median_price"))
     )
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
     flagged = lookup(priced, medians, "product_id", how="inner").withColumn("direction", direction)
-    return known(flagged, "direction")
+    return without_repeats(known(flagged, "direction"))
 
 
 def seller_price_gaps(orders: DataFrame) -> DataFrame:

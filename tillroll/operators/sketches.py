@@ -44,8 +44,9 @@ def rolling_active_sellers(
     orders: DataFrame, products: DataFrame, spans: tuple[int, ...] = (7, 28)
 ) -> DataFrame:
     """Per category and day with sales, the distinct sellers of each trailing span of days."""
+    offers = dated_sales(orders, "seller_id").select("product_id", "seller_id", "order_day")
     daily = (
-        with_traits(dated_sales(orders, "seller_id"), products, "categoryname")
+        with_traits(offers.distinct(), products, "categoryname")
         .groupBy("categoryname", "order_day")
         .agg(_distinct("seller_id").alias("sellers"))
     )

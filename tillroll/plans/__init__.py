@@ -1,6 +1,6 @@
 """Ready-made plans: every job and report as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the tables of ``sources.warehouse``. A plan whose job writes something runs it
-in a scratch folder and returns what was written. Beside most plans stands ``<NAME>_SQL``, a plain
-DuckDB statement of the same result that the tests compare it with.
+``data_dir`` holds the tables of ``sources.warehouse``. A plan whose job writes something returns
+what was written; unless it is given an ``output``, it works in a scratch folder. Beside most plans
+stands ``<NAME>_SQL``, a plain DuckDB statement of the same result that the tests compare it with.
 """

@@ -15,7 +15,7 @@ from tillroll.sources.warehouse import read_table
 def approx_location_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sellers and customers per location and period, from stored daily sketches alone."""
     daily = sketches.daily_reach_sketches(read_table(spark, data_dir, "order_records"))
-    stored = FileTarget(f"{scratch_folder(spark, 'reach')}/daily").replace(daily)
+    stored = FileTarget(scratch_folder(spark, "daily-reach")).replace(daily)
     return sketches.location_reach(stored)
 
 

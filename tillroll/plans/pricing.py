@@ -14,10 +14,12 @@ _DAILY_OFFERS = """(
     FROM priced_sales WHERE seller_id IS NOT NULL GROUP BY ALL)"""
 
 
-def seller_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table of the periods during which each seller held each price, and return it."""
+def seller_price_periods(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write or replace the table of the periods in which each seller held each price; return it."""
     periods = pricing.seller_price_periods(read_table(spark, data_dir, "order_records"))
-    return FileTarget(f"{scratch_folder(spark, 'price-periods')}/table").replace(periods)
+    return FileTarget(output or scratch_folder(spark, "price-periods")).replace(periods)
 
 
 SELLER_PRICE_PERIODS_SQL = sql.statement("""
@@ -91,7 +93,7 @@ PRICE_FALLS_AGAINST_PRIOR_LOW_SQL = sql.statement(f"""
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order rows whose price is far from the product's median."""
-    return pricing.price_outliers(distinct_orders(spark, data_dir))
+    return pricing.price_outliers(read_table(spark, data_dir, "order_records"))
 
 
 PRICE_OUTLIERS_SQL = sql.statement(f"""

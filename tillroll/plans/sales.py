@@ -26,9 +26,9 @@ LAST_FIVE_SELLING_DAYS_SQL = sql.statement("""
 """)
 
 
-def daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table of daily sales per product, with a trailing week, and return it."""
-    target = FileTarget(f"{scratch_folder(spark, 'daily-sales')}/table")
+def daily_product_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write or replace the table of daily sales per product, with a trailing week; return it."""
+    target = FileTarget(output or scratch_folder(spark, "daily-sales"))
     return target.replace(sales.daily_product_sales(distinct_orders(spark, data_dir)))
 
 

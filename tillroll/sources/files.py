@@ -1,5 +1,6 @@
 """Read export files with a declared schema, and write tables that a rerun replaces."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from tillroll.functions import json_records
 from tillroll.operators.joins import lookup
 from tillroll.sources.filesystem import Folder
 
+logger = logging.getLogger(__name__)
+
 # The names of data files, commit markers, checksums and unfinished work that Spark writes.
 _SPARK_OUTPUT = "{part-*,_*,.*.crc,.spark-staging-*}"
 
@@ -55,6 +58,7 @@ class FileTarget:
             raise FileExistsError(f"'{self.path}' holds other files than an earlier output")
         sized = rows if self.file_count is None else rows.repartition(self.file_count)
         sized.write.mode("overwrite").format(self.file_format).save(self.path)
+        logger.info("wrote %s as %s", self.path, self.file_format)
         return rows.sparkSession.read.schema(rows.schema).format(self.file_format).load(self.path)
 
 

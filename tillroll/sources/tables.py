@@ -5,6 +5,7 @@ complete batch is ever rewritten, so a stop cannot damage stored rows, a retry c
 and a change costs as much as the rows it brings, however large the table has grown.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.operators.joins import having_keys
+from tillroll.session import session_defaults
 from tillroll.sources.filesystem import Folder
 
+logger = logging.getLogger(__name__)
+
 BATCH = "batch"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -47,6 +53,7 @@ class AppendTable:
             .parquet(self._path_of(batch))
         )
         self._written_here.add(batch)
+        logger.info("stored %s", self._path_of(batch))
 
     def batches(self, after: int = -1) -> list[int]:
         """The numbers of the complete batches above ``after``, ascending."""
@@ -68,7 +75,10 @@ class AppendTable:
         if not batches:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*map(self._path_of, batches)).select(schema.names)
+        # By default Spark starts one task per division just to list its files.
+        cores = str(self._spark.sparkContext.defaultParallelism)
+        with session_defaults(self._spark, {_LISTING_TASKS: cores}):
+            return reader.parquet(*map(self._path_of, batches)).select(schema.names)
 
     def discard_own(self, before: int) -> None:
         """Remove the batches below ``before`` that this object wrote; those of other runs stay."""
