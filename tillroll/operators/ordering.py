@@ -62,33 +62,22 @@ def with_running_totals(
     """Add ``running_<column>``, this row included, and the group's ``total_<column>``.
 
     ``order`` must identify a row within its group, and ``columns`` must not be null. A slice
-    starts from the sum of the slices before it. Only groups with cuts have such offsets, at most
-    two for each cut, so they are broadcast as well.
+    starts from the sum of the slices before it.
     """
     if not keys:
         # All rows share a computed key, since a literal would leave nothing to join on.
         keyed = rows.withColumn("_all", F.pmod(F.hash(*order), F.lit(1)))
         return with_running_totals(keyed, ["_all"], order, columns).drop("_all")
     sliced = _sliced(rows, keys, order)
-    group, own_slice = Window.partitionBy(*keys), Window.partitionBy(*keys, "_slice")
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = own_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = (
-        sliced.where(F.col("_cuts").isNotNull())
-        .groupBy(*keys, "_slice")
-        .agg(*(F.sum(name).alias(name) for name in columns))
-        .select(
-            *keys,
-            "_slice",
-            *(F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in columns),
-            *(F.sum(name).over(group).alias(f"_group_{name}") for name in columns),
-        )
+    placed = lookup(sliced, F.broadcast(_slice_offsets(sliced, keys, columns)), *keys).select(
+        *rows.columns, "_slice", "_totals", F.get("_offsets", F.col("_slice")).alias("_earlier")
     )
+    own_slice = Window.partitionBy(*keys, "_slice")
+    so_far = own_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     figures = {}
     for name in columns:
-        figures[f"running_{name}"] = F.zeroifnull(f"_earlier_{name}") + F.sum(name).over(so_far)
-        figures[f"total_{name}"] = F.coalesce(f"_group_{name}", F.sum(name).over(own_slice))
-    placed = lookup(sliced, F.broadcast(offsets), *keys, "_slice")
+        figures[f"running_{name}"] = F.zeroifnull(f"_earlier.{name}") + F.sum(name).over(so_far)
+        figures[f"total_{name}"] = F.coalesce(f"_totals.{name}", F.sum(name).over(own_slice))
     return placed.withColumns(figures).select(*rows.columns, *figures)
 
 
@@ -111,6 +100,27 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     )
 
 
+def _slice_offsets(sliced: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group with cuts: its ``_totals``, and ``_offsets``, the sums before each of its slices.
+
+    A group has at most one slice more than it has cuts, so this is bounded like the cuts.
+    """
+    slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sums = [F.sum(name).alias(name) for name in columns]
+    offset = F.struct("_slice", *(F.sum(name).over(slices).alias(name) for name in columns))
+    return (
+        sliced.where(F.col("_cuts").isNotNull())
+        .groupBy(*keys, "_slice")
+        .agg(*sums)
+        .withColumn("_offset", offset)
+        .groupBy(*keys)
+        .agg(
+            F.struct(*sums).alias("_totals"),
+            F.sort_array(F.collect_list("_offset")).alias("_offsets"),
+        )
+    )
+
+
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the group's sorted ``_cuts`` and ``_slice``, the number of cuts below the row."""
     rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
