@@ -27,6 +27,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "100")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", QUICK_START)
         .getOrCreate()

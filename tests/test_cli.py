@@ -67,6 +67,7 @@ def test_the_price_log_and_the_conversion_run_on_their_own(run, table):
         (f"{BATCH} ~/absent.json --config ~/job.toml", "absent.json"),
         ("convert refunds --source-file ~/orders.json", "dataset 'refunds'"),
         ("stream dedup-orders --source ~ --checkpoint ~/state", "needs --output"),
+        ("stream dedup-orders --source ~ --output ~/orders", "needs --checkpoint"),
         ("stream category-sales --source ~ --output ~/o --checkpoint ~/state", "needs --catalog"),
         ("report top_location --data-dir ~ --as-of 2024-01-01", "takes no --as-of"),
     ],
@@ -106,7 +107,8 @@ def test_published_history_can_be_streamed(spark, run, table, tmp_path):
     assert run("publish --orders-table ~/history --topic ~/topic") == 0
     stream = "stream live-location-activity --source ~/topic --output ~/live --checkpoint ~/state"
     assert run(f"{stream} --catch-up --windows", "2 hours", "1 hour", "0 seconds") == 0
-    assert_same_rows(table("live/changes").select("seller_count", "product_count"), [(2, 2)] * 2)
+    assert run(f"{stream} --export ~/counts") == 0
+    assert_same_rows(table("counts").select("seller_count", "product_count"), [(2, 2)] * 2)
 
 
 def test_a_report_is_written_as_of_a_day(run, table, awkward_dir):

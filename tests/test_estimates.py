@@ -8,10 +8,13 @@ import pytest
 from tests.support import duck
 from tillroll.plans import estimates, sql, streams
 
+also_on_awkward_rows = pytest.mark.parametrize("ask", ["data_dir", "awkward_dir"], indirect=True)
+
 
 @pytest.fixture
-def ask(spark, data_dir, scalable_steps_only):
+def ask(request, spark, scalable_steps_only):
     """Run a plan, offer its rows to DuckDB as ``result`` and answer a query about them."""
+    data_dir = request.getfixturevalue(getattr(request, "param", "data_dir"))
 
     def answer(plan, query: str):
         connection = duck(data_dir)
@@ -27,6 +30,7 @@ def assert_close_counts(estimated, exact):
     assert ((estimated == 0) == (exact == 0)).all()
 
 
+@also_on_awkward_rows
 def test_published_activity_is_close_to_the_exact_counts(ask):
     rows = ask(
         streams.stream_location_activity_job,
@@ -50,6 +54,7 @@ def test_published_activity_is_close_to_the_exact_counts(ask):
         assert list(json.loads(row.msg_value).items()) == fields
 
 
+@also_on_awkward_rows
 def test_location_reach(ask):
     rows = ask(
         estimates.approx_location_reach,
@@ -67,6 +72,7 @@ def test_location_reach(ask):
     assert (rows.active_days == rows.days).all()
 
 
+@also_on_awkward_rows
 def test_rolling_active_sellers(ask):
     rows = ask(
         estimates.approx_rolling_active_sellers,
@@ -89,6 +95,7 @@ def test_rolling_active_sellers(ask):
     assert_close_counts(rows.sellers_28d, rows.in_28_days)
 
 
+@also_on_awkward_rows
 def test_price_quantiles(ask):
     rows = ask(
         estimates.approx_price_quantiles,
@@ -107,6 +114,7 @@ def test_price_quantiles(ask):
             assert np.abs(positions - share * row.units).min() <= 0.005 * row.units + 1
 
 
+@also_on_awkward_rows
 def test_best_sellers(ask):
     rows = ask(
         estimates.approx_best_sellers,

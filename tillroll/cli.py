@@ -47,7 +47,7 @@ STREAM_JOBS = {
 }
 
 _DEFAULT_SOURCES = {"product-catalog": PRODUCTS_TOPIC}
-_DEFAULT_OUTPUTS = {"location-activity": RESULTS_TOPIC, "parsed-orders": feeds.CONSOLE}
+_DEFAULT_OUTPUTS = {"location-activity": RESULTS_TOPIC}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -122,7 +122,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("job", choices=STREAM_JOBS)
     option("--source", type=open_topic, **topic)
     option("--output", help="a folder; for location-activity a topic")
-    option("--checkpoint", **folder)
+    option("--checkpoint", metavar="FOLDER", help="where the job keeps its progress and state")
+    option("--export", metavar="FOLDER", help="don't run; write the result so far as plain Parquet")
     option("--catalog", metavar="PATH", help="Parquet table of products, for category-sales")
     option(
         "--windows",
@@ -193,6 +194,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a stream job until it is stopped; it resumes from its checkpoint."""
+    if not (args.checkpoint or args.export):
+        raise SettingsError(f"{args.job} needs --checkpoint")
     source = args.source or open_topic(_DEFAULT_SOURCES.get(args.job, ORDERS_TOPIC))
     options = {"output": args.output or _DEFAULT_OUTPUTS.get(args.job)}
     if args.catalog:
@@ -204,7 +207,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     make_job = _with_options(STREAM_JOBS[args.job], options, positional=1)
     messages = source.stream(spark)
     job = make_job(activity.by_wall_clock(messages) if args.wall_clock else messages)
-    if args.catch_up:
+    if args.export:
+        FileTarget(args.export).replace(job.result())
+    elif args.catch_up:
         job.catch_up(args.checkpoint)
     else:
         job.run(args.checkpoint, args.every)

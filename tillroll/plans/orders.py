@@ -7,7 +7,7 @@ from tillroll.jobs import batch
 from tillroll.operators import activity, price_log, summary
 from tillroll.plans import sql
 from tillroll.plans.inputs import distinct_orders, export_files
-from tillroll.schemas import ORDER
+from tillroll.schemas import ORDER, order_fields
 from tillroll.scratch import scratch_folder
 from tillroll.settings import Layer, Settings, packaged_layer
 from tillroll.sources.decoding import decode_messages, encode_orders
@@ -154,7 +154,9 @@ SLIDING_COUNTS_BACKFILL_SQL = sql.statement(f"""
 
 def tumbling_sellers_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute seller counts by order time, with and without the messages that came late."""
-    return activity.restated_sellers(decode_messages(read_table(spark, data_dir, "order_messages")))
+    messages = read_table(spark, data_dir, "order_messages")
+    orders = decode_messages(messages, order_fields("location", "order_date", "seller_id"))
+    return activity.restated_sellers(orders)
 
 
 TUMBLING_SELLERS_RESTATED_SQL = sql.statement(f"""

@@ -7,7 +7,7 @@ from tillroll.operators import delivery, quality
 from tillroll.operators.selection import without_repeats
 from tillroll.plans import sql
 from tillroll.plans.inputs import catalog, distinct_orders
-from tillroll.schemas import ORDER
+from tillroll.schemas import ORDER, order_fields
 from tillroll.scratch import scratch_folder
 from tillroll.sources.decoding import decode_lines, decode_messages
 from tillroll.sources.files import FileTarget
@@ -170,7 +170,9 @@ ORDER_FILE_CONTRIBUTIONS_SQL = sql.statement(f"""
 
 def late_messages_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages a stream by order time would miss with shorter and longer waits."""
-    return delivery.missed_by_wait(decode_messages(read_table(spark, data_dir, "order_messages")))
+    messages = read_table(spark, data_dir, "order_messages")
+    orders = decode_messages(messages, order_fields("location", "order_date"))
+    return delivery.missed_by_wait(orders)
 
 
 LATE_MESSAGES_BY_WAIT_SQL = sql.statement(f"""

@@ -43,3 +43,8 @@ MESSAGE = _record(
     msg_key=BinaryType(),
     msg_value=BinaryType(),
 )
+
+
+def order_fields(*names: str) -> StructType:
+    """Some fields of ``ORDER``. A JSON parser that is given only these skips over the others."""
+    return StructType([ORDER[name] for name in names])

@@ -11,6 +11,7 @@ from tillroll.operators.activity import (
     estimated_activity,
     exact_activity,
 )
+from tillroll.schemas import ORDER, order_fields
 from tillroll.sources.decoding import decode_messages
 from tillroll.sources.topics import open_topic
 from tillroll.streaming.job import (
@@ -21,6 +22,8 @@ from tillroll.streaming.job import (
     upsert_to_table,
 )
 
+_COUNTED = ("location", "seller_id", "product_id")
+
 
 def location_activity(
     messages: DataFrame, output: str, windows: Windows = Windows(), skip_unreadable: bool = False
@@ -56,7 +59,7 @@ def by_wall_clock(messages: DataFrame) -> DataFrame:
 
 def tumbling_sellers(messages: DataFrame, output: str, windows: Windows = Windows()) -> StreamJob:
     """Write each location's exact number of sellers per tumbling window, from complete orders."""
-    orders = arriving_orders(messages, windows.wait, keep=is_complete())
+    orders = arriving_orders(messages, ORDER.names, windows.wait, keep=is_complete())
     sellers = exact_activity(orders, windows.tumbling("arrived_at")).drop("product_count")
     return append_to_files(sellers, output)
 
@@ -71,7 +74,7 @@ def order_time_activity(
     ``windows`` and ``set_aside``.
     """
     orders = (
-        decode_messages(messages)
+        decode_messages(messages, order_fields(*_COUNTED, "order_date"))
         .withColumn("order_time", order_time())
         .withColumn("timing", timing(windows.wait))
     )
@@ -85,5 +88,6 @@ def order_time_activity(
 
 
 def _sliding_activity(messages: DataFrame, windows: Windows, skip_unreadable: bool) -> DataFrame:
-    orders = arriving_orders(messages, windows.wait, F.col("readable") if skip_unreadable else None)
+    keep = F.col("readable") if skip_unreadable else None
+    orders = arriving_orders(messages, _COUNTED, windows.wait, keep)
     return estimated_activity(orders, windows.sliding("arrived_at"))

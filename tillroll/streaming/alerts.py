@@ -16,6 +16,7 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import with_previous
 from tillroll.operators.price_log import ENTRY, OPENING_PRICE, label_changes
 from tillroll.operators.selection import known
+from tillroll.schemas import order_fields
 from tillroll.sources.decoding import decode_messages
 from tillroll.sources.tables import AppendTable, Merge, UpsertTable, no_rows
 from tillroll.streaming.job import ARRIVAL, StreamJob, for_each_batch
@@ -25,9 +26,8 @@ _ITEM = ("order_id", "product_id")
 
 def price_changes(messages: DataFrame, output: str) -> StreamJob:
     """Announce each message whose price differs from that of its product's message before."""
-    prices = known(decode_messages(messages), "product_id").select(
-        "product_id", *ARRIVAL, "order_date", "price"
-    )
+    orders = decode_messages(messages, order_fields("product_id", "order_date", "price"))
+    prices = known(orders, "product_id").select("product_id", *ARRIVAL, "order_date", "price")
     return _remembering(
         prices, output, announce=_new_price_changes, remember=_last_prices, key="product_id"
     )
@@ -44,7 +44,7 @@ def quick_cancellations(
     A cancellation without a purchase is remembered for ``wait``, in case it overtook its purchase.
     """
     events = (
-        known(decode_messages(messages), *_ITEM)
+        known(decode_messages(messages, order_fields(*_ITEM, "status")), *_ITEM)
         .where(is_sale() | has_status(CANCELLED))
         .select(*_ITEM, *ARRIVAL, has_status(CANCELLED).alias("cancels"))
     )

@@ -22,10 +22,14 @@ from tillroll.streaming.job import (
 )
 
 CONSOLE = "console"
+_ALL_ROWS = 2**31 - 1
 
 
 def parsed_orders(messages: DataFrame, output: str) -> StreamJob:
-    """Emit every complete order as it arrives: to a table, or printed if ``output`` is console."""
+    """Append every complete order to a table as it arrives.
+
+    With ``CONSOLE`` as the output they are printed instead, which only suits a development topic.
+    """
     orders = (
         decode_messages(messages)
         .where(is_complete())
@@ -33,7 +37,7 @@ def parsed_orders(messages: DataFrame, output: str) -> StreamJob:
     )
     if output != CONSOLE:
         return append_to_files(orders, output)
-    printer = orders.writeStream.format("console").option("truncate", "false")
+    printer = orders.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
     nothing_stored = no_rows(messages.sparkSession, orders.schema)
     return single_query(orders, printer, lambda: nothing_stored)
 
@@ -100,10 +104,11 @@ def feed_health(
     A minute stays open to corrections for ``max_lag``, since a lagging partition is just what
     this job is meant to show.
     """
-    orders = arriving_orders(messages, max_lag).withColumn("order_time", order_time())
+    orders = arriving_orders(messages, ["order_date"], max_lag)
     fault = F.when(F.col("readable"), timing(wait)).otherwise("unreadable")
     figures = (
-        orders.withColumn("fault", fault)
+        orders.withColumn("order_time", order_time())
+        .withColumn("fault", fault)
         .groupBy("partition_id", F.window("arrived_at", "1 minute"))
         .agg(
             F.count("*").alias("message_count"),

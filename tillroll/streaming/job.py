@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillroll.schemas import order_fields
 from tillroll.scratch import cached
 from tillroll.session import session_defaults
 from tillroll.sources.decoding import decode_messages
@@ -119,11 +120,13 @@ def upsert_to_table(totals: DataFrame, path: str, key: Sequence[str]) -> StreamJ
     return for_each_batch(totals, table.upsert, table.read, "update")
 
 
-def arriving_orders(messages: DataFrame, wait: str, keep: Column | None = None) -> DataFrame:
-    """Decoded orders that meet ``keep``, with a watermark that every message advances.
+def arriving_orders(
+    messages: DataFrame, fields: Sequence[str], wait: str, keep: Column | None = None
+) -> DataFrame:
+    """The ``fields`` of the orders that meet ``keep``, with a watermark that every message advances.
 
     Spark would move a plain filter ahead of the watermark, and windows would then stay open
     while only skipped messages arrive. A filter on the watermarked column stays where it is.
     """
-    orders = decode_messages(messages).withWatermark("arrived_at", wait)
+    orders = decode_messages(messages, order_fields(*fields)).withWatermark("arrived_at", wait)
     return orders if keep is None else orders.where(F.when(keep, F.col("arrived_at")).isNotNull())

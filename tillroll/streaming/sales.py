@@ -38,7 +38,7 @@ def category_sales(
         "net_revenue": total_price(is_sale()),
     }
     per_product = (
-        arriving_orders(messages, windows.wait)
+        arriving_orders(messages, ["product_id", "status", "price"], windows.wait)
         .groupBy("product_id", windows.tumbling("arrived_at"))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
@@ -57,8 +57,9 @@ def top_products(
     messages: DataFrame, output: str, n: int = 10, windows: Windows = Windows()
 ) -> StreamJob:
     """Write the ``n`` best-selling products of each sliding window."""
+    sells_product = is_sale() & F.col("product_id").isNotNull()
     units = (
-        arriving_orders(messages, windows.wait, keep=is_sale() & F.col("product_id").isNotNull())
+        arriving_orders(messages, ["product_id", "status"], windows.wait, keep=sells_product)
         .groupBy("product_id", windows.sliding("arrived_at"))
         .agg(F.count("*").alias("units"))
         .select(F.col("window.start").alias("window_start"), "product_id", "units")
@@ -75,8 +76,9 @@ def seller_sessions(
     messages: DataFrame, output: str, gap: str = "5 minutes", wait: str = Windows.wait
 ) -> StreamJob:
     """Write each spell of a seller's activity once they have been quiet for more than ``gap``."""
+    has_seller = F.col("seller_id").isNotNull()
     sessions = (
-        arriving_orders(messages, wait, keep=F.col("seller_id").isNotNull())
+        arriving_orders(messages, ["seller_id", "status", "price"], wait, keep=has_seller)
         .groupBy("seller_id", F.session_window("arrived_at", gap))
         .agg(
             F.min("arrived_at").alias("first_at"),
