@@ -69,6 +69,8 @@ def test_the_price_log_and_the_conversion_run_on_their_own(run, table):
         ("stream dedup-orders --source ~ --checkpoint ~/state", "needs --output"),
         ("stream dedup-orders --source ~ --output ~/orders", "needs --checkpoint"),
         ("stream category-sales --source ~ --output ~/o --checkpoint ~/state", "needs --catalog"),
+        ("stream feed-health --source ~ --output ~/typo --export ~/copy", "nothing is stored"),
+        ("export summary --store ~/typo --output ~/copy", "nothing is stored"),
         ("report top_location --data-dir ~ --as-of 2024-01-01", "takes no --as-of"),
     ],
 )

@@ -54,6 +54,12 @@ def test_an_unfinished_batch_is_invisible_and_is_written_again(spark, tmp_path):
     assert table.read().count() == 2
 
 
+def test_rows_are_stored_in_the_tables_own_types(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), spark.range(1).schema)
+    table.append(spark.range(7, 8).withColumn("id", F.col("id").cast("decimal(5,2)")), 0)
+    assert rows_of(table.read()) == [(7,)]
+
+
 def test_a_small_division_is_one_file_however_many_tasks_hold_its_rows(spark, tmp_path):
     rows = spark.range(0, 100, 1, 8).withColumn("odd", F.col("id") % 2)
     AppendTable(spark, str(tmp_path), rows.schema, divided_by=["odd"]).append(rows, 0)

@@ -20,7 +20,8 @@ from tillroll.session import build_session
 from tillroll.settings import Settings, SettingsError, file_layer, packaged_layer
 from tillroll.sources.decoding import encode_orders
 from tillroll.sources.files import FileSource, FileTarget, read_lines
-from tillroll.sources.topics import open_topic
+from tillroll.sources.filesystem import Folder
+from tillroll.sources.topics import FolderTopic, open_topic
 from tillroll.streaming import activity, alerts, feeds, sales
 
 # The broker and topics of a development setup.
@@ -183,6 +184,7 @@ def _load_products(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the current rows of a stored table as plain Parquet, for other tools to read."""
+    _require_stored(spark, args.store)
     table = getattr(incremental.OrderStore(spark, args.store), args.table)
     FileTarget(args.output).replace(table.read())
 
@@ -208,6 +210,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     messages = source.stream(spark)
     job = make_job(activity.by_wall_clock(messages) if args.wall_clock else messages)
     if args.export:
+        _require_stored(spark, options["output"])
         FileTarget(args.export).replace(job.result())
     elif args.catch_up:
         job.catch_up(args.checkpoint)
@@ -232,6 +235,12 @@ def _settings(args: argparse.Namespace) -> Settings:
     return Settings.layered(common, file_layer(args.config) if args.config else {})
 
 
+def _require_stored(spark: SparkSession, path: str) -> None:
+    """A mistyped folder would read as an empty table, which would then replace an export."""
+    if isinstance(open_topic(path), FolderTopic) and not Folder(spark, path).find("*"):
+        raise SettingsError(f"nothing is stored in '{path}'")
+
+
 def _duration_text(text: str) -> str:
     try:
         duration(text)

@@ -120,7 +120,7 @@ class StoredPriceLog:
         if seen:
             corrections = price_log.log_corrections(self._neighbours(history, seen, added), added)
         else:
-            corrections = price_log.price_log(added).withColumn("delta", F.lit(1).cast("bigint"))
+            corrections = price_log.price_log(added).withColumn("delta", F.lit(1))
         self._entries.upsert(corrections, unseen[-1])
 
     def last_corrections(self) -> DataFrame:

@@ -38,10 +38,10 @@ class AppendTable:
         self._written_here: set[int] = set()
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as this batch, unless the batch is complete already."""
+        """Store ``rows`` in the table's types as this batch, unless it is complete already."""
         if self._folder.find(f"{BATCH}={batch}/_SUCCESS"):
             return
-        rows = rows.select(self.schema.names)
+        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         if self._divided_by:
             # Every task would otherwise open a file in every division. Spark splits large ones.
             rows = rows.hint("rebalance", *self._divided_by)

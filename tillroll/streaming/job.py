@@ -123,7 +123,7 @@ def upsert_to_table(totals: DataFrame, path: str, key: Sequence[str]) -> StreamJ
 def arriving_orders(
     messages: DataFrame, fields: Sequence[str], wait: str, keep: Column | None = None
 ) -> DataFrame:
-    """The ``fields`` of the orders that meet ``keep``, with a watermark that every message advances.
+    """Some ``fields`` of the orders that meet ``keep``. Every message advances the watermark.
 
     Spark would move a plain filter ahead of the watermark, and windows would then stay open
     while only skipped messages arrive. A filter on the watermarked column stays where it is.
