@@ -87,7 +87,7 @@ class StoredSummary:
         new_orders = known(new_orders, "product_id")
         self._by_location.upsert(summary.location_totals(new_orders), batch)
         self._by_date.upsert(summary.latest_date_totals(new_orders), batch)
-        affected = new_orders.select("product_id")
+        affected = new_orders.select("product_id") if batch > 0 else None
         updated = summary.summarize(self._by_location.read(affected), self._by_date.read(affected))
         self._summary.upsert(updated, batch)
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.catalog import with_traits
@@ -32,18 +32,24 @@ def recommend(orders: DataFrame, products: DataFrame, as_of: date, n: int = 10)
     shelves = materialize(_shelves(owned), "shelves")
 
     tastes = _on_both_shelves(owned).groupBy("customer_id", "shelf").count()
-    own_taste = F.when(F.col("shelf").isNotNull(), F.col("count") * F.col("share")).otherwise(0)
-    appeal = own_taste + _MARKET_WEIGHT * F.col("market_share")
+    searches = _with_floor(tastes.withColumn("depth", F.col("count") + n), shelves)
     candidates = (
-        lookup(_with_ranks(tastes, n), shelves, "shelf", "rank", how="inner")
+        lookup(_with_ranks(searches), shelves, "shelf", "rank", how="inner")
+        .where(_score() >= F.col("floor"))
         .groupBy("customer_id", "product_id")
-        .agg(F.max(appeal).alias("score"))
+        .agg(F.max(_score()).alias("score"))
         .join(owned, ["customer_id", "product_id"], "left_anti")
     )
     offers = top_n(candidates, ["customer_id"], [F.desc("score"), "product_id"], n, "offer_rank")
     return offers.select("customer_id", "offer_rank", "product_id", "score")
 
 
+def _score() -> Column:
+    """Over a customer's ``count`` on a shelf and a product's shares: its weight in their choice."""
+    own_taste = F.when(F.col("shelf").isNotNull(), F.col("count") * F.col("share")).otherwise(0)
+    return own_taste + _MARKET_WEIGHT * F.col("market_share")
+
+
 def _on_both_shelves(rows: DataFrame) -> DataFrame:
     """Each row twice: with its category as ``shelf``, and with null for the whole market."""
     return rows.withColumn("shelf", F.explode(F.array(F.struct("categoryname"), F.lit(None))))
@@ -63,10 +69,19 @@ def _shelves(owned: DataFrame) -> DataFrame:
     )
 
 
-def _with_ranks(tastes: DataFrame, n: int) -> DataFrame:
-    """One row for each ``rank`` from 1 to ``n`` plus the ``count`` of products owned."""
-    depth = F.col("count") + n
-    first = F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW)))
-    last = F.least(F.col("first") + (_RANKS_PER_ROW - 1), depth)
-    runs = tastes.withColumn("first", first)
+def _with_floor(tastes: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Add ``floor``, the best score at the ``depth`` of any of the customer's shelves.
+
+    That shelf alone fills their offers with products scoring at least this, so none below can win.
+    """
+    at_depth = lookup(tastes, shelves.withColumnRenamed("rank", "depth"), "shelf", "depth")
+    floor = F.zeroifnull(F.max(_score()).over(Window.partitionBy("customer_id")))
+    return at_depth.select(*tastes.columns, floor.alias("floor"))
+
+
+def _with_ranks(searches: DataFrame) -> DataFrame:
+    """One row for each ``rank`` from 1 to ``depth``. Long searches are shared out in runs."""
+    first = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))
+    last = F.least(F.col("first") + (_RANKS_PER_ROW - 1), "depth")
+    runs = searches.withColumn("first", first).repartition("customer_id", "first")
     return runs.withColumn("rank", F.explode(F.sequence("first", last)))

@@ -1,8 +1,9 @@
 """Connected components of an undirected graph by randomised contraction.
 
-In each pass every node joins the first of its neighbours, or itself, in a fresh pseudo-random
-order. The graph only shrinks and vanishes in O(log n) passes whatever its diameter (Bögeholz,
-Brand and Todor, "In-database connected component analysis", ICDE 2020).
+In each pass every node picks the first of its neighbours, or itself, in a fresh pseudo-random
+order, and joins the node that this one picked. The graph only shrinks and vanishes in O(log n)
+passes whatever its diameter (Bögeholz, Brand and Todor, "In-database connected component
+analysis", ICDE 2020).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,11 +36,12 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
     first_end = F.least(ranked("a"), ranked("b")).alias("first_end")
-    return (
+    picks = (
         edges.select(F.explode(F.array("a", "b")).alias("node"), first_end)
         .groupBy("node")
-        .agg(F.min("first_end")["node"].alias("component"))
+        .agg(F.min("first_end")["node"].alias("pick"))
     )
+    return lookup(picks, picks.toDF("pick", "component"), "pick").drop("pick")
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
