@@ -59,6 +59,17 @@ def test_the_price_log_and_the_conversion_run_on_their_own(run, table):
     assert (table("log").count(), table("products").count()) == (2, 2)
 
 
+def test_job_settings_can_declare_nested_columns_and_another_format(spark, run, tmp_path):
+    write_json_lines(tmp_path / "coupons.json", [{"coupon": {"percent": 5}, "tags": "none"}])
+    (tmp_path / "nested.toml").write_text(f"""
+        target-file-format = "orc"
+        target-orders-path = "{tmp_path}/coupons"
+        datasets.orders = {{ coupon = "struct<percent:int>", tags = "array<string>" }}
+    """)
+    assert run("convert orders --source-file ~/coupons.json --config ~/nested.toml") == 0
+    assert spark.read.orc(str(tmp_path / "coupons")).collect() == [((5,), None)]
+
+
 @pytest.mark.parametrize(
     ("line", "named"),
     [

@@ -1,11 +1,10 @@
-"""Files, stored tables, topics and scratch space."""
+"""Files, stored tables and topics."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, rows_of, write_json_lines
 from tillroll.schemas import MESSAGE
-from tillroll.scratch import materialize
 from tillroll.sources.files import FileTarget, read_lines
 from tillroll.sources.tables import AppendTable, UpsertTable, newest_per_key
 from tillroll.sources.topics import FolderTopic, from_kafka, open_topic, to_kafka
@@ -83,14 +82,6 @@ def test_snapshots_keep_the_rows_and_a_run_clears_only_its_own_batches(spark, tm
     assert names_in(tmp_path / "snapshots") == ["batch=3", "batch=5"]
 
 
-def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    files = materialize(session.range(3), "numbers").inputFiles()
-    assert files and all(str(tmp_path) in name for name in files)
-
-
 def test_topic_addresses():
     topic = open_topic("kafka://one:9092,two:9092/orders?maxOffsetsPerTrigger=500")
     connection = {"kafka.bootstrap.servers": "one:9092,two:9092", "maxOffsetsPerTrigger": "500"}

@@ -17,11 +17,13 @@ from tests.support import (
     at,
     on_day,
     order,
+    products_frame,
     rows_of,
     stop_before_write,
     written_at,
 )
 from tillroll.operators.activity import Windows
+from tillroll.sources.files import FileTarget
 from tillroll.sources.topics import FolderTopic
 from tillroll.streaming import activity, alerts, feeds, sales
 
@@ -160,6 +162,17 @@ def test_a_cancellation_that_overtakes_its_purchase_is_announced_once(deliver):
     assert deliver(job, (10, order())).count() == 1
 
 
+def test_category_sales_follow_a_catalog_that_is_replaced(spark, tmp_path, topic):
+    stored = FileTarget(str(tmp_path / "catalog"))
+    stored.replace(products_frame(spark, [{"productid": "p1", "categoryname": "Toys"}]))
+    output = str(tmp_path / "output")
+    job = sales.category_sales(topic.stream(spark), output, lambda: spark.read.parquet(stored.path))
+    stored.replace(products_frame(spark, [{"productid": "p1", "categoryname": "Kites"}] * 2))
+    pq.write_table(as_messages([(0, order()), (320, JUNK)]), f"{topic.path}/0.parquet")
+    job.catch_up(str(tmp_path / "checkpoint"))
+    assert rows_of(job.result()) == [("Kites", at(0), 1, 1, 10.0)]
+
+
 def test_a_session_spans_restarts_and_a_gap_of_exactly_five_minutes(deliver):
     deliver(sales.seller_sessions, (0, order()))
     sessions = deliver(sales.seller_sessions, (300, order()), (600.001, order()), (620, JUNK))

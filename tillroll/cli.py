@@ -16,7 +16,7 @@ from tillroll.jobs import batch, incremental
 from tillroll.operators.activity import Windows
 from tillroll.plans.registry import PLANS, describe_plans
 from tillroll.schemas import ORDER, PRODUCT
-from tillroll.session import build_session
+from tillroll.session import build_session, size_shuffles
 from tillroll.settings import Settings, SettingsError, file_layer, packaged_layer
 from tillroll.sources.decoding import encode_orders
 from tillroll.sources.files import FileSource, FileTarget, read_lines
@@ -60,6 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     spark = build_session(f"tillroll {args.command}", args.local_mode)
+    size_shuffles(spark, sum(Folder(spark, path).size() for path in _shuffled_inputs(args)))
     try:
         args.run(spark, args)
     except (SettingsError, AnalysisException, FileExistsError) as error:
@@ -201,7 +202,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     source = args.source or open_topic(_DEFAULT_SOURCES.get(args.job, ORDERS_TOPIC))
     options = {"output": args.output or _DEFAULT_OUTPUTS.get(args.job)}
     if args.catalog:
-        options["catalog"] = FileSource([args.catalog], PRODUCT, "parquet").read(spark)
+        options["catalog"] = partial(FileSource([args.catalog], PRODUCT, "parquet").read, spark)
     if args.windows:
         options["windows"] = Windows(*args.windows)
     if args.skip_unreadable:
@@ -235,6 +236,12 @@ def _settings(args: argparse.Namespace) -> Settings:
     return Settings.layered(common, file_layer(args.config) if args.config else {})
 
 
+def _shuffled_inputs(args: argparse.Namespace) -> list[str]:
+    given = vars(args)
+    files = given.get("orders_source_file", []) + given.get("products_source_file", [])
+    return files + [given[folder] for folder in ("store", "data_dir") if folder in given]
+
+
 def _require_stored(spark: SparkSession, path: str) -> None:
     """A mistyped folder would read as an empty table, which would then replace an export."""
     if isinstance(open_topic(path), FolderTopic) and not Folder(spark, path).find("*"):

@@ -147,7 +147,7 @@ STREAM_PRODUCT_CATALOG_SQL = sql.statement("""
 
 def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per catalog category in each closed five-minute window."""
-    job = partial(sales.category_sales, catalog=catalog(spark, data_dir))
+    job = partial(sales.category_sales, catalog=partial(catalog, spark, data_dir))
     return _replay_orders(spark, data_dir, job)
 
 

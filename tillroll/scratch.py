@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import runs_locally
 from tillroll.sources.filesystem import Folder
 
 
@@ -38,7 +39,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
     return spark.sparkContext.getCheckpointDir()

@@ -5,16 +5,37 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_INPUT_BYTES_PER_PARTITION = 64 * 2**20
+
+# Beyond this, tracking the shuffle's blocks costs more than larger partitions do.
+_MAX_PARTITIONS = 100_000
+
 
 def build_session(app_name: str, local: bool = False) -> SparkSession:
     """Start a session on the master given at submit time, or on all cores of this machine."""
     builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    if not local:
-        return builder.getOrCreate()
-    spark = builder.master("local[*]").config("spark.ui.enabled", "false").getOrCreate()
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    return spark
+    if local:
+        builder = builder.master("local[*]").config("spark.ui.enabled", "false")
+    return builder.getOrCreate()
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Make shuffles as wide as an input of this size needs, unless the session has its own width.
+
+    Adaptive execution merges partitions that turn out small, but never adds any.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        return
+    usual = 1 if runs_locally(spark) else int(spark.conf.get(SHUFFLE_PARTITIONS))
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, max(usual, needed, spark.sparkContext.defaultParallelism))
 
 
 @contextmanager

@@ -33,6 +33,11 @@ class Folder:
         is_file = self._system.isFile(self._location)
         return not is_file and len(self._matches(pattern)) == len(self._matches("*"))
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path, which may be a glob; 0 if there are none."""
+        entries = self._system.globStatus(self._location) or ()
+        return sum(self._system.getContentSummary(entry.getPath()).getLength() for entry in entries)
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._system.mkdirs(self._location)

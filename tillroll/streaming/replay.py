@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.scratch import scratch_folder
-from tillroll.session import session_defaults
+from tillroll.session import SHUFFLE_PARTITIONS, session_defaults
 from tillroll.sources.filesystem import Folder
 from tillroll.sources.topics import FolderTopic
 from tillroll.streaming.job import StreamJob
@@ -41,7 +41,7 @@ def replay(
     job = make_job(FolderTopic(topic.path).stream(spark), root.child("output").path)
     # Spark cannot resize the state as it runs, but here the size of the input is known.
     width = max(spark.sparkContext.defaultParallelism, count // deliveries // _MESSAGES_PER_TASK)
-    with session_defaults(spark, {"spark.sql.shuffle.partitions": str(width)}):
+    with session_defaults(spark, {SHUFFLE_PARTITIONS: str(width)}):
         for number in range(1, deliveries + 1):
             for name in pending.find(f"delivery={number}"):
                 pending.child(name).move_to(topic.child(name))

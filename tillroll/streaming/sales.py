@@ -1,5 +1,7 @@
 """Stream jobs that report sales as they happen."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +27,13 @@ def sales_summary(messages: DataFrame, output: str) -> StreamJob:
 
 
 def category_sales(
-    messages: DataFrame, output: str, catalog: DataFrame, windows: Windows = Windows()
+    messages: DataFrame, output: str, catalog: Callable[[], DataFrame], windows: Windows = Windows()
 ) -> StreamJob:
     """Write messages, net units and net revenue per category and tumbling window.
 
     The stream is totalled per product, and the catalog is joined only when a window closes: once
-    per window instead of once per micro-batch, and with one row for a best seller.
+    per window instead of once per micro-batch, and with one row for a best seller. ``catalog``
+    reads it afresh each time, so it may be replaced while the job runs.
     """
     figures = {
         "message_count": F.count("*"),
@@ -45,7 +48,7 @@ def category_sales(
 
     def per_category(closed: DataFrame) -> DataFrame:
         return (
-            with_traits(closed, catalog, "categoryname")
+            with_traits(closed, catalog(), "categoryname")
             .groupBy("categoryname", F.col("window.start").alias("window_start"))
             .agg(*(F.sum(name).alias(name) for name in figures))
         )
