@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 from tests.awkward import write_tables
 from tillroll.operators.ordering import ROWS_PER_SLICE
 
-# Small inputs end before the JVM's optimising compiler would pay off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+# The tests generate more code than the JVM has room for by default.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 # Plan steps that pair all rows with all, call Python once per row, or sort a table in one task.
 UNSCALABLE_STEP = re.compile(
@@ -29,7 +29,7 @@ def spark():
         .config("spark.sql.ui.retainedExecutions", "100")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

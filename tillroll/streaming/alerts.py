@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.orders import CANCELLED, has_status, is_sale
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import having_keys, lookup
 from tillroll.operators.ordering import with_previous
 from tillroll.operators.price_log import ENTRY, OPENING_PRICE, label_changes
 from tillroll.operators.selection import known
@@ -109,7 +109,8 @@ def _new_matches(events: DataFrame, within: timedelta) -> DataFrame:
     earliest = F.min(F.when(~cancels, arrived)).over(from_here_on)
     earliest_before = F.min(F.when(~cancels & ~F.col("is_new"), arrived)).over(from_here_on)
     matched = (
-        events.groupBy(*_ITEM, "cancels", "arrived_at")
+        having_keys(events, events.where(cancels).select(*_ITEM))
+        .groupBy(*_ITEM, "cancels", "arrived_at")
         .agg(F.min("is_new").alias("is_new"))
         .withColumn("stretch", F.explode(F.sequence(stretch, stretch + (~cancels).cast("int"))))
         .withColumns({"created_at": earliest, "matched_before": earliest_before <= arrived})
