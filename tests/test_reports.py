@@ -134,3 +134,10 @@ def test_a_record_needs_the_wait_that_reaches_its_last_copy(spark):
     quick, slow, single = (order(order_id=name) for name in "abc")
     orders = arrived(spark, (0, quick), (1, quick), (5, quick), (0, slow), (6, slow), (0, single))
     assert_same_rows(delivery.retry_delays(orders, waits=[5, 1]), [(5, 1, 2), (None, 1, 1)])
+
+
+def test_a_wait_of_a_day_lasts_24_hours_when_the_clocks_change(spark, configure):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    day = 24 * 3600
+    orders = arrived(spark, (8 * day, order()), (9 * day, order()))
+    assert rows_of(delivery.retry_delays(orders, waits=[day])) == [(day, 1, 1)]

@@ -57,13 +57,18 @@ def duration(text: str) -> timedelta:
     return timedelta(**{f"{parts[2]}s": int(parts[1])})
 
 
+def shifted(instant: Column, by: timedelta) -> Column:
+    """The instant exactly so much later. Spark's ``+`` counts whole days by the local calendar."""
+    return F.timestamp_micros(F.unix_micros(instant) + by // timedelta(microseconds=1))
+
+
 def timing(wait: str) -> Column:
     """How ``arrived_at`` relates to ``order_time``: undated, early, timely or, past wait, late."""
     ordered, arrived = F.col("order_time"), F.col("arrived_at")
     return (
         F.when(ordered.isNull(), "undated")
         .when(arrived < ordered, "early")
-        .when(arrived > ordered + duration(wait), "late")
+        .when(arrived > shifted(ordered, duration(wait)), "late")
         .otherwise("timely")
     )
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import duration, order_time, utc_text
+from tillroll.functions.times import duration, order_time, shifted, utc_text
 
 
 @dataclass(frozen=True)
@@ -75,12 +75,13 @@ def backfilled_activity(orders: DataFrame, windows: Windows = Windows()) -> Data
         raise ValueError(f"{windows.length} is not a whole number of steps of {windows.slide}")
     step, seen_before = F.col("step"), F.col("seen_before")
     step_before = F.lag(step).over(Window.partitionBy("location", "seller_id").orderBy(step))
+    out_of_reach = shifted(step, -duration(windows.length))
     steps = (
         orders.withColumn("order_time", order_time())
         .withColumn("step", F.window("order_time", windows.slide)["start"])
         .groupBy("location", "seller_id", step)
         .agg(F.count("product_id").alias("products"))
-        .withColumn("seen_before", F.greatest(step_before, step - duration(windows.length)))
+        .withColumn("seen_before", F.greatest(step_before, out_of_reach))
         .groupBy("location", step, seen_before)
         .agg(F.count("seller_id").alias("sellers"), F.sum("products").alias("products"))
     )
@@ -97,7 +98,7 @@ def restated_sellers(orders: DataFrame, windows: Windows = Windows()) -> DataFra
 
     A message is late if it ``arrived_at`` a time when a stream had already closed its window.
     """
-    closed_at = F.col("window.end") + duration(windows.wait)
+    closed_at = shifted(F.col("window.end"), duration(windows.wait))
     by_seller = (
         orders.withColumn("order_time", order_time())
         .select("*", windows.tumbling("order_time"))

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import order_time
+from tillroll.functions.times import order_time, shifted
 from tillroll.operators.activity import Windows
 from tillroll.operators.selection import known, non_empty
 from tillroll.schemas import ORDER
@@ -27,7 +27,7 @@ def missed_by_wait(
     late_counts = (
         F.struct(
             F.lit(wait).alias("wait_seconds"),
-            F.count_if(arrived > end + timedelta(seconds=wait)).alias("late"),
+            F.count_if(arrived > shifted(end, timedelta(seconds=wait))).alias("late"),
         )
         for wait in waits
     )
@@ -54,7 +54,9 @@ def retry_delays(orders: DataFrame, waits: Sequence[int] = WAIT_SECONDS) -> Data
     is null for records that outlast every wait.
     """
     first, last = F.col("first_at"), F.col("last_at")
-    covering = (F.when(last <= first + timedelta(seconds=wait), wait) for wait in sorted(waits))
+    covering = (
+        F.when(last <= shifted(first, timedelta(seconds=wait)), wait) for wait in sorted(waits)
+    )
     return (
         non_empty(orders, *ORDER.names)
         .groupBy(*ORDER.names)
