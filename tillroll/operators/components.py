@@ -10,25 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.scratch import materialize
+from tillroll.scratch import Workspace, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges (``a``, ``b``) with one node of its ``component``."""
-    edges = materialize(edges.select("a", "b"), "edges")
-    passes = []
-    while not passes or not edges.isEmpty():
-        merges = materialize(_merges(edges, seed=len(passes)), "merges")
-        edges = materialize(_contracted(edges, merges), "edges")
-        passes.append(merges)
-    # Later passes are smaller, so following the merges backwards joins the least data.
-    labels = passes.pop()
-    for merges in reversed(passes):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = lookup(merges, later, "component").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
+    with Workspace() as space:
+        edges = space.materialize(edges.select("a", "b"), "edges")
+        passes = []
+        while not passes or not edges.isEmpty():
+            merges = space.materialize(_merges(edges, seed=len(passes)), "merges")
+            edges = space.replace(edges, _contracted(edges, merges), "edges")
+            passes.append(merges)
+        # Later passes are smaller, so following the merges backwards joins the least data.
+        labels = passes.pop().select("node", "component")
+        for merges in reversed(passes):
+            labels = lookup(merges, labels.toDF("component", "final"), "component").select(
+                "node", F.coalesce("final", "component").alias("component")
+            )
+        return materialize(labels, "components")
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:

@@ -4,12 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.session import runs_locally
+from tillroll.session import runs_locally, session_defaults
 from tillroll.sources.filesystem import Folder
 
+# Nothing reads the shuffle files behind a written table, so they need not wait for the collector.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder under ``spark.checkpoint.dir``; it lasts until Spark exits."""
@@ -20,9 +24,39 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, free of lineage."""
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+class Workspace:
+    """The intermediate tables of one ``with`` block, which are removed when it ends."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, Folder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        for table in list(self._folders):
+            self.release(table)
+
+    def materialize(self, rows: DataFrame, label: str) -> DataFrame:
+        """Compute ``rows`` once into a table that lasts until it is released or the block ends."""
+        folder = scratch_folder(rows.sparkSession, label)
+        table = _written(rows, folder)
+        self._folders[table] = Folder(rows.sparkSession, folder)
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+        """Materialize ``rows``, the next step of an iteration, and then release ``table``."""
+        successor = self.materialize(rows, label)
+        self.release(table)
+        return successor
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table if this workspace made it."""
+        if table in self._folders:
+            self._folders.pop(table).remove()
 
 
 @contextmanager
@@ -35,11 +69,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    with session_defaults(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+    own = Folder(spark, Path(tempfile.gettempdir(), f"tillroll-{uuid.uuid4().hex}").as_uri())
+    own.create_temporary()
+    spark.sparkContext.setCheckpointDir(own.path)
     return spark.sparkContext.getCheckpointDir()

@@ -22,6 +22,10 @@ class Folder:
         """The subfolder with this name."""
         return Folder(self._spark, f"{self.path.rstrip('/')}/{name}")
 
+    def address(self) -> str:
+        """The absolute path with the scheme and authority of its file system."""
+        return self._system.makeQualified(self._location).toString()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a glob such as ``day=*/part-*``."""
         depth = pattern.count("/") + 1
