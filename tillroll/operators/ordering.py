@@ -18,11 +18,11 @@ from tillroll.operators.joins import lookup
 ROWS_PER_SLICE = "spark.tillroll.rowsPerSlice"
 _DEFAULT_ROWS_PER_SLICE = 10_000
 
-# The cuts are broadcast, so both their number and their size are bounded: 128 MB of values at the
-# very most, and about 10 MB for ordinary orders. With more input, the slices grow instead.
+# The cuts are broadcast, so they compete for a fixed number of slots: 32,768 for rows of up to 256
+# bytes, half as many for rows of up to twice that, and so on. Each of the 16 sizes thus takes at
+# most 8 MB, or one row if that is larger. With more input, the slices grow instead.
 _SEARCH_STEPS = 16
-_MAX_CUTS = 2**_SEARCH_STEPS - 1
-_MAX_CUT_BYTES = 2048
+_SHORT_CUT_BYTES = 256
 
 
 def top_n(
@@ -126,10 +126,12 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
     position = F.struct(*order)
     lot = F.xxhash64(*keys, *order)
-    is_short = F.octet_length(F.struct(*keys, *order).cast("string")) <= _MAX_CUT_BYTES
+    row_bytes = F.octet_length(F.struct(*keys, *order).cast("string"))
+    doublings = F.greatest(F.ceil(F.log2(row_bytes / _SHORT_CUT_BYTES)), F.lit(0))
+    slots = F.ceil(F.pow(F.lit(2), _SEARCH_STEPS - 1 - doublings))
     cuts = (
-        rows.where((lot % rows_per_slice == 0) & is_short)
-        .groupBy(F.pmod(F.xxhash64(lot), F.lit(_MAX_CUTS)))
+        rows.where(lot % rows_per_slice == 0)
+        .groupBy(slots + F.pmod(F.xxhash64(lot), slots))
         .agg(F.min(F.struct(lot.alias("lot"), *keys, position.alias("position"))).alias("cut"))
         .select("cut.*")
         .groupBy(*keys)
