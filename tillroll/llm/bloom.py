@@ -27,25 +27,6 @@ class BloomFilter:
     cells: np.ndarray
     probes: int
 
-    @classmethod
-    def build(cls, hashes: DataFrame, count: int, error_rate: float) -> "BloomFilter":
-        """The filter of a one-column table of ``count`` longs. At ``MAX_BITS`` it errs more often."""
-        n_cells = min(bits_needed(count, error_rate), MAX_BITS) // 64
-        best = min(64 * n_cells / max(count, 1) * math.log(2), -math.log2(error_rate))
-        probes = max(round(best), 1)
-        start, stride = F.col("hash").bitwiseAND(2**32 - 1), F.shiftrightunsigned("hash", 32)
-        bits = F.array(*((start + probe * stride) % (64 * n_cells) for probe in range(probes)))
-        filled = (
-            hashes.toDF("hash")
-            .select(F.explode(bits).alias("bit"))
-            .groupBy(F.shiftright("bit", 6))
-            .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
-            .toArrow()
-        )
-        cells = np.zeros(n_cells, np.int64)
-        cells[filled[0].to_numpy()] = filled[1].to_numpy()
-        return cls(cells, probes)
-
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each hash may be a member."""
         hashes = hashes.view(np.int64)
@@ -59,6 +40,25 @@ class BloomFilter:
         return held
 
 
+def build_filter(hashes: DataFrame, count: int, error_rate: float) -> BloomFilter:
+    """The filter of a one-column table of ``count`` longs. At ``MAX_BITS`` it errs more often."""
+    n_cells = min(bits_needed(count, error_rate), MAX_BITS) // 64
+    best = min(64 * n_cells / max(count, 1) * math.log(2), -math.log2(error_rate))
+    probes = max(round(best), 1)
+    start, stride = F.col("hash").bitwiseAND(2**32 - 1), F.shiftrightunsigned("hash", 32)
+    bits = F.array(*((start + probe * stride) % (64 * n_cells) for probe in range(probes)))
+    filled = (
+        hashes.toDF("hash")
+        .select(F.explode(bits).alias("bit"))
+        .groupBy(F.shiftright("bit", 6))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
+        .toArrow()
+    )
+    cells = np.zeros(n_cells, np.int64)
+    cells[filled[0].to_numpy()] = filled[1].to_numpy()
+    return BloomFilter(cells, probes)
+
+
 def bits_needed(count: int, error_rate: float) -> int:
     """The size of a filter of ``count`` members that claims this share of all strangers."""
     return max(math.ceil(-count * math.log(error_rate) / math.log(2) ** 2), 256)
@@ -75,26 +75,6 @@ class Cascade:
 
     levels: Sequence[BloomFilter]
 
-    @classmethod
-    def build(cls, listed: DataFrame, universe: DataFrame, error_rate: float) -> "Cascade":
-        """The cascade over two tables with a text ``key``; ``error_rate`` is that of level 0.
-
-        The universe is scanned once and may repeat keys. Only what level 0 claims is shuffled.
-        """
-        with Workspace() as space:
-            levels = [BloomFilter.build(listed.select(_hash(0)), listed.count(), error_rate)]
-            claimed = _claimed(universe, levels[0], 0).subtract(listed)
-            mistaken, others = space.materialize(claimed, "cascade"), listed
-            while count := mistaken.count():
-                depth = len(levels)
-                if depth == _MAX_LEVELS:
-                    raise ValueError(f"{_MAX_LEVELS} filters cannot tell so many keys apart")
-                level = BloomFilter.build(mistaken.select(_hash(depth)), count, _DEEP_ERROR_RATE)
-                levels.append(level)
-                claimed = space.replace(others, _claimed(others, level, depth), "cascade")
-                mistaken, others = claimed, mistaken
-        return cls(levels)
-
     def holds(self, keys: pa.Array) -> np.ndarray:
         """Whether each key is listed."""
         listed = np.zeros(len(keys), bool)
@@ -114,6 +94,25 @@ class Cascade:
         return F.arrow_udf(holds_any, "boolean")(keys)
 
 
+def build_cascade(listed: DataFrame, universe: DataFrame, error_rate: float) -> Cascade:
+    """The cascade over two tables with a text ``key``; ``error_rate`` is that of level 0.
+
+    The universe is scanned once and may repeat keys. Only what level 0 claims is shuffled.
+    """
+    with Workspace() as space:
+        levels = [build_filter(listed.select(_hash(0)), listed.count(), error_rate)]
+        claimed = _claimed(universe, levels[0], 0).subtract(listed)
+        mistaken, others = space.materialize(claimed, "cascade"), listed
+        while count := mistaken.count():
+            depth = len(levels)
+            if depth == _MAX_LEVELS:
+                raise ValueError(f"{_MAX_LEVELS} filters cannot tell so many keys apart")
+            levels.append(build_filter(mistaken.select(_hash(depth)), count, _DEEP_ERROR_RATE))
+            claimed = space.replace(others, _claimed(others, levels[depth], depth), "cascade")
+            mistaken, others = claimed, mistaken
+    return Cascade(levels)
+
+
 def _claimed(keys: DataFrame, level: BloomFilter, depth: int) -> DataFrame:
     return keys.mapInArrow(
         lambda batches: (rows.filter(level.may_hold(_hashes(rows[0], depth))) for rows in batches),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillroll.llm.arrays import FOLDED, Words, begins_run, text_chunks, window_hashes
-from tillroll.llm.bloom import BloomFilter
+from tillroll.llm.bloom import BloomFilter, build_filter
 from tillroll.llm.documents import KEY, keyed, without
 from tillroll.operators.joins import lookup
 from tillroll.scratch import materialize
@@ -56,9 +56,7 @@ def find_contamination(
     items = items.select("item_id", "found.n_words", F.inline("found.anchors"))
     items = materialize(items, "benchmark-anchors")
     per_reach = dict(items.groupBy("reach").count().collect())
-    screen = BloomFilter.build(
-        items.select("fingerprint"), sum(per_reach.values()), _SCREEN_ERROR_RATE
-    )
+    screen = build_filter(items.select("fingerprint"), sum(per_reach.values()), _SCREEN_ERROR_RATE)
     found = _winnowed("text", window, sorted(per_reach), screen).alias("found")
     scanned = materialize(keyed(docs).select(*KEY, found).select(*KEY, "found.*"), "anchors")
     hits = _hits(scanned.select(*KEY, F.inline("anchors")), items, window)

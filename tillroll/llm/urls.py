@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.bloom import MAX_BITS, Cascade, bits_needed
+from tillroll.llm.bloom import MAX_BITS, bits_needed, build_cascade
 from tillroll.llm.documents import ascii_lower
 from tillroll.operators.joins import lookup
 from tillroll.scratch import materialize
@@ -88,7 +88,7 @@ def _with_listing(located: DataFrame, blocklist: DataFrame, max_filter_bits: int
     n_keys = located.agg(F.sum(F.size(keys))).first()[0] or 0
     error_rate = (n_listed + 1) / (n_keys + 2 * n_listed + 2)
     if bits_needed(n_listed, error_rate) <= max_filter_bits:
-        cascade = Cascade.build(listed, located.select(F.explode(keys).alias("key")), error_rate)
+        cascade = build_cascade(listed, located.select(F.explode(keys).alias("key")), error_rate)
         return located.withColumn("listed", cascade.holds_any(keys))
     asked = located.select("host", "path").distinct().withColumn("key", F.explode(keys))
     hits = lookup(asked, listed, "key", how="left_semi").groupBy("host", "path").count()
