@@ -44,8 +44,7 @@ def near_duplicate_groups(
     with Workspace() as space:
         classes = prints.groupBy("fingerprint").agg(F.min(rank).alias("first"))
         classes = space.materialize(classes, "classes")
-        links = _links(space, classes.select("fingerprint"), max_distance, tile_side)
-        components = connected_components(links).withColumnRenamed("node", "fingerprint")
+        components = hamming_components(classes.select("fingerprint"), max_distance, tile_side)
         linked = classes.join(components, "fingerprint")
         firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
         merged = lookup(components, firsts, "component").drop("component").unionByName(classes)
@@ -129,10 +128,10 @@ def _summed(prints: DataFrame, counts: Callable[[np.ndarray], np.ndarray], size:
     return totals
 
 
-def _links(space: Workspace, prints: DataFrame, distance: int, tile_side: int) -> DataFrame:
-    """Edges (``a``, ``b``) that connect exactly the distinct fingerprints that links connect."""
+def hamming_components(prints: DataFrame, distance: int, tile_side: int) -> DataFrame:
+    """Label each distinct ``fingerprint`` that has a link with one member of its ``component``."""
     if prints.isEmpty():
-        return prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b"))
+        return prints.withColumn("component", F.col("fingerprint"))
     plan = plan_search(prints, distance)
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +144,10 @@ def _links(space: Workspace, prints: DataFrame, distance: int, tile_side: int) -
                     yield pa.record_batch(columns, ["bucket", "fingerprint", "seeks"])
 
     placed = prints.mapInArrow(entries, "bucket long, fingerprint long, seeks boolean")
-    tiles = _tiles(space.materialize(placed, "index-and-probes"), tile_side)
-    return tiles.mapInArrow(lambda batches: _verified(batches, distance), "a long, b long")
+    with Workspace() as space:
+        tiles = _tiles(space.materialize(placed, "index-and-probes"), tile_side)
+        links = tiles.mapInArrow(lambda batches: _verified(batches, distance), "a long, b long")
+        return connected_components(links).withColumnRenamed("node", "fingerprint")
 
 
 def _tiles(entries: DataFrame, side: int) -> DataFrame:
