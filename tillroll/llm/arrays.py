@@ -46,10 +46,10 @@ class Words:
         """The words that begin ``length`` consecutive words of one text."""
         return ranges(self.firsts[:-1], np.maximum(self.counts - length + 1, 0))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
+    def hashes(self, first_bytes: int = 2**31) -> np.ndarray:
+        """A 64-bit hash of each word, or of its first bytes."""
         octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        sizes = self.ends - self.starts
+        sizes = np.minimum(self.ends - self.starts, first_bytes)
         hashes = scramble(sizes.astype(np.uint64))
         unfinished = np.arange(len(sizes))
         for offset in range(0, _LONG_WORD_BYTES, 8):

@@ -15,6 +15,7 @@ from tillroll.llm.mixing import plan_mix
 from tillroll.llm.quality import judge_quality
 from tillroll.llm.simhash import near_duplicate_groups
 from tillroll.llm.substrings import remove_repeated_passages
+from tillroll.llm.toxicity import toxicity, train_toxicity
 from tillroll.scratch import materialize, scratch_folder
 from tillroll.session import size_shuffles
 from tillroll.sources.filesystem import Folder
@@ -49,6 +50,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels of the four fifths that are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    machine = train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scores = docs.select(
+        "doc_id", held_out.alias("held_out"), toxicity("text", machine).alias("score")
+    )
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words every document loses to earlier passages, and a digest of those it keeps."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
