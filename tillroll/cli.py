@@ -22,7 +22,7 @@ from tillroll.sources.decoding import encode_orders
 from tillroll.sources.files import FileSource, FileTarget, read_lines
 from tillroll.sources.filesystem import Folder
 from tillroll.sources.topics import FolderTopic, open_topic
-from tillroll.streaming import activity, alerts, feeds, sales
+from tillroll.streaming import activity, alerts, enrichment, feeds, sales
 
 # The broker and topics of a development setup.
 ORDERS_TOPIC = "kafka://localhost:29092/orders"
@@ -45,6 +45,8 @@ STREAM_JOBS = {
     "seller-sessions": sales.seller_sessions,
     "price-changes": alerts.price_changes,
     "quick-cancellations": alerts.quick_cancellations,
+    "location-alerts": alerts.location_alerts,
+    "enriched-orders": enrichment.enriched_orders,
 }
 
 _DEFAULT_SOURCES = {"product-catalog": PRODUCTS_TOPIC}
@@ -126,6 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--output", help="a folder; for location-activity a topic")
     option("--checkpoint", metavar="FOLDER", help="where the job keeps its progress and state")
     option("--export", metavar="FOLDER", help="don't run; write the result so far as plain Parquet")
+    option("--products", type=open_topic, metavar="TOPIC", help="second topic of enriched-orders")
     option("--catalog", metavar="PATH", help="Parquet table of products, for category-sales")
     option(
         "--windows",
@@ -203,6 +206,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {"output": args.output or _DEFAULT_OUTPUTS.get(args.job)}
     if args.catalog:
         options["catalog"] = partial(FileSource([args.catalog], PRODUCT, "parquet").read, spark)
+    if args.products:
+        options["products"] = args.products.stream(spark)
     if args.windows:
         options["windows"] = Windows(*args.windows)
     if args.skip_unreadable:

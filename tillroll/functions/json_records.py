@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType,
 
 _FAULTY = "_faulty_record"
 _PLAIN_DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)\z"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 PARSER_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -28,6 +29,26 @@ def parser_schema(schema: StructType) -> StructType:
     return StructType([*fields, StructField(_FAULTY, StringType())])
 
 
+def with_text_quoted(text: Column, schema: StructType) -> Column:
+    """A record with quotes around the numbers in its text fields.
+
+    Spark's file reader keeps such a number as it is written, but ``from_json`` would turn 1.50
+    into 1.5 and 1e3 into 1000.0.
+    """
+    names = [field.name for field in schema if field.dataType == StringType()]
+    if not names:
+        return text
+    spellings = ("".join(rf"(?:\Q{c}\E|\\u(?i:{ord(c):04x}))" for c in name) for name in names)
+    numbered = rf'("(?:{"|".join(spellings)})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
+    return F.regexp_replace(text, numbered, '$1"$2"')
+
+
+def is_record(schema: StructType) -> Column:
+    """Over the file reader's output: whether the line held more than white space."""
+    # Spark refuses to read the faulty text alone, so this also names a field, null in such lines.
+    return ~is_blank(F.col(_FAULTY)).eqNullSafe(True) | F.col(f"`{schema.names[0]}`").isNotNull()
+
+
 def is_object() -> Column:
     """Over the parser's output: whether the record was one JSON object.
 

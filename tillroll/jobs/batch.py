@@ -10,12 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.events import clean_events, flaw, order_totals
 from tillroll.operators.price_log import price_log
-from tillroll.operators.quality import judge_lines
-from tillroll.operators.selection import without_repeats
+from tillroll.operators.quality import judge_lines, location_spellings
+from tillroll.operators.selection import known, without_repeats
 from tillroll.operators.summary import sales_summary
 from tillroll.schemas import ORDER
-from tillroll.scratch import cached
+from tillroll.scratch import cached, materialize
 from tillroll.settings import Settings
 from tillroll.sources.decoding import decode_lines
 from tillroll.sources.files import FileSource, FileTarget
@@ -84,6 +85,22 @@ def run_validation_job(lines: DataFrame, accepted: FileTarget, quarantine: FileT
         )
 
 
+def run_cleaning_job(orders: DataFrame, clean: FileTarget, quarantine: FileTarget) -> DataFrame:
+    """Write the order history as clean events, and its unusable rows, with a reason, to a quarantine.
+
+    Returns the events.
+    """
+    # Written first, the spellings have a measured size, and if they are few no order is shuffled.
+    spellings = materialize(location_spellings(without_repeats(orders)), "spellings")
+    quarantine.replace(known(orders.withColumn("reason", flaw()), "reason"))
+    return clean.replace(clean_events(orders, spellings))
+
+
+def run_order_totals_job(orders: DataFrame, target: FileTarget) -> DataFrame:
+    """Write the table of whole orders, from the distinct rows of the history, and return it."""
+    return target.replace(order_totals(without_repeats(orders)))
+
+
 def configured_source(settings: Settings, dataset: str, files: Sequence[str]) -> FileSource:
     """A dataset's files, with the schema and format that the settings declare."""
     return FileSource(files, settings.schema(dataset), settings.text("source-file-format"))

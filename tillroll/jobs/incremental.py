@@ -60,40 +60,27 @@ class OrderHistory:
 
 
 class StoredSummary:
-    """The sales summary, with the mergeable totals that let it absorb new orders."""
+    """The sales summary, stored as totals that those of new orders can be merged into.
+
+    Absorbing orders upserts the totals of their products, and reads nothing that is stored.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        no_orders = no_rows(spark, ORDER)
-        by_location = summary.location_totals(no_orders)
-        by_date = summary.latest_date_totals(no_orders)
-        finished = summary.summarize(by_location, by_date)
-        self._by_location = UpsertTable(
-            spark, f"{path}/by_location", by_location.schema, summary.merge_location_totals
-        )
-        self._by_date = UpsertTable(
-            spark, f"{path}/by_date", by_date.schema, summary.merge_latest_date_totals
-        )
-        self._summary = UpsertTable(
-            spark, f"{path}/summary", finished.schema, newest_per_key("product_id")
-        )
+        schema = summary.running_summary(no_rows(spark, ORDER)).schema
+        self._totals = UpsertTable(spark, path, schema, summary.merge_running_summaries)
 
     def follow(self, history: OrderHistory) -> None:
         """Absorb the loads of ``history`` that the summary has not seen yet."""
-        for load in history.table.batches(after=self._summary.last_batch()):
+        for load in history.table.batches(after=self._totals.last_batch()):
             self.absorb(history.table.read_batches([load]), load)
 
     def absorb(self, new_orders: DataFrame, batch: int) -> None:
         """Update or insert the products of records that no earlier batch held."""
-        new_orders = known(new_orders, "product_id")
-        self._by_location.upsert(summary.location_totals(new_orders), batch)
-        self._by_date.upsert(summary.latest_date_totals(new_orders), batch)
-        affected = new_orders.select("product_id") if batch > 0 else None
-        updated = summary.summarize(self._by_location.read(affected), self._by_date.read(affected))
-        self._summary.upsert(updated, batch)
+        self._totals.upsert(summary.running_summary(known(new_orders, "product_id")), batch)
 
     def read(self) -> DataFrame:
         """The current summary, equal to ``sales_summary`` of all absorbed orders."""
-        return self._summary.read()
+        return summary.finish_summary(self._totals.read())
 
 
 class StoredPriceLog:

@@ -21,7 +21,6 @@ from tillroll.llm.arrays import AS_WRITTEN, Words, among, begins_run, distinct,
 from tillroll.llm.documents import KEY, keyed, one_row_per_key, word_count
 from tillroll.operators.joins import lookup
 from tillroll.scratch import Workspace, materialize
-from tillroll.session import SHUFFLE_PARTITIONS
 
 # Shorter windows repeat by chance so often that looking at them would rule out little.
 _SHORTEST_WINDOW = 4
@@ -125,7 +124,8 @@ def _findings(
         size = candidates.agg(F.sum(F.octet_length("words"))).first()[0]
         if not size:
             break
-        level = _Level(length, following, _width(candidates, size, block_bytes))
+        # Blocks are as large as they may be: halving them would make four times the parcels.
+        level = _Level(length, following, width=1 + size // block_bytes)
         if length == window:
             later = space.materialize(level.later_passages(candidates), "later-passages")
             found = found.unionByName(later, allowMissingColumns=True)
@@ -143,12 +143,6 @@ def _findings(
     )
 
 
-def _width(passages: DataFrame, size: int, block_bytes: int) -> int:
-    """The number of blocks and buckets: enough to bound each, and to spread small inputs too."""
-    partitions = int(passages.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    return 1 + max(size // block_bytes, min(size // 2**16, partitions))
-
-
 def _joined_up(spans: Column) -> Column:
     """Merge the spans that overlap or touch. They are sorted, and none lies within another."""
     opening = F.filter(spans, lambda s, i: (i == 0) | (F.get(spans, i - 1).stop < s.start))

@@ -29,10 +29,14 @@ def recommend(orders: DataFrame, products: DataFrame, as_of: date, n: int = 10)
     sales = dated_sales(orders, "customer_id", "product_id").where(F.col("order_day") < as_of)
     owned = sales.select("customer_id", "product_id").distinct()
     owned = materialize(with_traits(owned, products, "categoryname"), "owned")
-    shelves = materialize(_shelves(owned), "shelves")
-
     tastes = _on_both_shelves(owned).groupBy("customer_id", "shelf").count()
-    searches = _with_floor(tastes.withColumn("depth", F.col("count") + n), shelves)
+    tastes = materialize(tastes.withColumn("depth", F.col("count") + n), "tastes")
+    # Few ranks are ever searched. Written on their own, they are broadcast by their measured size.
+    deepest = tastes.groupBy("shelf").agg(F.max("depth").alias("deepest"))
+    searched = lookup(_shelves(owned), deepest, "shelf").where("rank <= deepest").drop("deepest")
+    shelves = materialize(searched, "shelves")
+
+    searches = _with_floor(tastes, shelves)
     candidates = (
         lookup(_with_ranks(searches), shelves, "shelf", "rank", how="inner")
         .where(_score() >= F.col("floor"))

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import order_time, shifted
+from tillroll.functions.times import order_time, shifted, timing
 from tillroll.operators.activity import Windows
 from tillroll.operators.selection import known, non_empty
 from tillroll.schemas import ORDER
@@ -21,19 +21,22 @@ def missed_by_wait(
     """For each wait: the messages and windows that a stream by order time would get wrong.
 
     A message is late if it ``arrived_at`` a time more than the wait past the end of its tumbling
-    window. A location's window is incomplete if any of its messages is late.
+    window. A location's window is incomplete if any of its messages is late. ``set_aside_count``
+    is what the job ``order_time_activity`` sets aside as late with that wait: it measures from the
+    order's own time, and so is stricter.
     """
     arrived, end = F.col("arrived_at"), F.col("window.end")
     late_counts = (
         F.struct(
             F.lit(wait).alias("wait_seconds"),
             F.count_if(arrived > shifted(end, timedelta(seconds=wait))).alias("late"),
+            F.count_if(timing(f"{wait} seconds") == "late").alias("set_aside"),
         )
         for wait in waits
     )
     return (
         orders.withColumn("order_time", order_time())
-        .select("location", "arrived_at", windows.tumbling("order_time"))
+        .select("location", "arrived_at", "order_time", windows.tumbling("order_time"))
         .groupBy("location", "window")
         .agg(F.count("*").alias("messages"), F.array(*late_counts).alias("by_wait"))
         .select("messages", F.inline("by_wait"))
@@ -43,6 +46,7 @@ def missed_by_wait(
             F.sum("late").alias("late_count"),
             F.count("*").alias("window_count"),
             F.count_if(F.col("late") > 0).alias("incomplete_windows"),
+            F.sum("set_aside").alias("set_aside_count"),
         )
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
+from tillroll.scratch import materialize
 
 ROWS_PER_SLICE = "spark.tillroll.rowsPerSlice"
 _DEFAULT_ROWS_PER_SLICE = 10_000
@@ -91,9 +92,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
         rows.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("n"))
     )
     half = F.col("total_n") / 2
-    # With the count in the order, cuts are picked from the counts and not by a second scan.
     return (
-        with_running_totals(counts, keys, [column, "n"], ["n"])
+        with_running_totals(materialize(counts, "value-counts"), keys, [column], ["n"])
         .where((F.col("running_n") - F.col("n") <= half) & (F.col("running_n") >= half))
         .groupBy(*keys)
         .agg(F.avg(column).alias("median"), F.max("total_n").alias("value_count"))

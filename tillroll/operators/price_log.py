@@ -50,11 +50,12 @@ def log_corrections(neighbours: DataFrame, added: DataFrame) -> DataFrame:
 
     ``neighbours`` may be any of the rows logged so far, provided that those just before and just
     after each added row are among them. The gaps between them cause the same false entries with
-    and without the added rows, and these cancel out.
+    and without the added rows, and these cancel out. One sort makes both logs.
     """
-    before = price_log(neighbours).withColumn("delta", F.lit(-1))
-    after = price_log(neighbours.unionByName(added)).withColumn("delta", F.lit(1))
-    return net_corrections(before.unionByName(after))
+    in_both_logs = neighbours.withColumn("delta", F.explode(F.array(F.lit(-1), F.lit(1))))
+    rows = in_both_logs.unionByName(added.withColumn("delta", F.lit(1)))
+    steps = with_previous(rows, ["product_id", "delta"], SEQUENCE, "price", OPENING_PRICE)
+    return net_corrections(label_changes(steps))
 
 
 def net_corrections(corrections: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tillroll.functions.orders import (
     is_sale,
     total_price,
 )
-from tillroll.functions.times import by_day, in_month_before, order_month
+from tillroll.functions.times import by_day, in_month_before, order_month, order_time
 from tillroll.operators.catalog import with_traits
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import top_n, with_running_totals
@@ -61,26 +61,33 @@ def settled_sales(orders: DataFrame) -> DataFrame:
     """Per product, the units and revenue that stayed sold after cancellations and returns.
 
     The summary's net figures count every sale, also those undone later. Here each cancellation or
-    return takes back one unit of the same order and product, at the mean revenue of these units.
-    Those that find no unit left to take back are counted as ``unmatched_reversals``.
+    return takes back one unit of the same order, product and price that was sold by then. Those
+    that find none, also for want of an order id, undo nothing and are ``unmatched_reversals``. A
+    sale without a readable time comes before all others, and such a reversal after them.
     """
-    sold, undone = F.col("sold"), F.col("undone")
-    kept = F.greatest(sold - undone, F.lit(0))
+    unit = ["product_id", "order_id", "price"]
+    reverses = has_status(CANCELLED) | has_status(RETURNED)
+    untimed = F.when(is_sale(), -(2**62)).otherwise(2**62)
+    instants = (
+        known(orders, "product_id")
+        .groupBy(*unit, F.coalesce(F.unix_micros(order_time()), untimed).alias("instant"))
+        .agg(F.count_if(is_sale()).alias("sold"), F.count_if(reverses).alias("undone"))
+    )
+    # The reversals that find nothing to take back are the most they were ever ahead of the sales.
+    ahead = F.greatest(F.max(F.col("running_undone") - F.col("running_sold")), F.lit(0))
+    unmatched = F.when(F.col("order_id").isNull(), F.sum("undone")).otherwise(ahead)
+    kept = F.col("sold") - F.col("undone") + F.col("unmatched")
     return (
-        known(orders, "order_id", "product_id")
-        .groupBy("product_id", "order_id")
-        .agg(
-            F.count_if(is_sale()).alias("sold"),
-            F.count_if(has_status(CANCELLED) | has_status(RETURNED)).alias("undone"),
-            total_price(is_sale()).alias("revenue"),
-        )
+        with_running_totals(materialize(instants, "sales"), unit, ["instant"], ["sold", "undone"])
+        .groupBy(unit)
+        .agg(*(F.sum(name).alias(name) for name in ("sold", "undone")), unmatched.alias("unmatched"))
         .groupBy("product_id")
         .agg(
-            F.sum(sold).alias("sold_units"),
+            F.sum("sold").alias("sold_units"),
             F.sum(kept).alias("kept_units"),
-            F.sum("revenue").alias("sold_revenue"),
-            F.sum(F.col("revenue") * kept / F.greatest(sold, F.lit(1))).alias("kept_revenue"),
-            F.sum(undone - (sold - kept)).alias("unmatched_reversals"),
+            F.sum(F.col("sold") * F.zeroifnull("price")).alias("sold_revenue"),
+            F.sum(kept * F.zeroifnull("price")).alias("kept_revenue"),
+            F.sum("unmatched").alias("unmatched_reversals"),
         )
     )
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.orders import commonest, is_sale
-from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import top_n
 
 LATEST_ORDERS = 5
@@ -22,7 +21,7 @@ _DATE_FIGURES = ("row_count", "price_count", "price_sum")
 
 def sales_summary(orders: DataFrame) -> DataFrame:
     """``sales_aggregate`` with each product's ``top_selling_location``, for known products."""
-    return summarize(location_totals(orders), latest_date_totals(orders))
+    return _summarize(_location_totals(orders), _latest_date_totals(orders))
 
 
 def sales_aggregate(orders: DataFrame) -> DataFrame:
@@ -32,8 +31,11 @@ def sales_aggregate(orders: DataFrame) -> DataFrame:
     with the greatest ``order_date`` text and of any tied with the fifth. For mean units per
     selling day, see ``sales.last_selling_days``.
     """
-    totals = _unit_figures(orders).groupBy("product_id").agg(*_sums(_FIGURES))
-    return _with_latest_mean(lookup(totals, _latest_mean(latest_date_totals(orders)), "product_id"))
+    rows = _unit_figures(orders).select("product_id", *_FIGURES)
+    rows = rows.unionByName(_latest_mean(_latest_date_totals(orders)), allowMissingColumns=True)
+    return _with_latest_mean(
+        rows.groupBy("product_id").agg(*_sums(_FIGURES), F.max("latest_mean").alias("latest_mean"))
+    )
 
 
 def top_location(orders: DataFrame) -> DataFrame:
@@ -44,19 +46,45 @@ def top_location(orders: DataFrame) -> DataFrame:
     )
 
 
-def location_totals(orders: DataFrame) -> DataFrame:
+def running_summary(orders: DataFrame) -> DataFrame:
+    """Both kinds of totals in one table, from which ``finish_summary`` makes the summary."""
+    return _stacked(_location_totals(orders), _latest_date_totals(orders))
+
+
+def merge_running_summaries(totals: DataFrame) -> DataFrame:
+    """Combine the ``running_summary`` rows of disjoint sets of orders."""
+    by_location, by_date = _unstacked(totals)
+    return _stacked(_merge_location_totals(by_location), _merge_latest_date_totals(by_date))
+
+
+def finish_summary(totals: DataFrame) -> DataFrame:
+    """The ``sales_summary`` of the orders behind a merged ``running_summary``."""
+    return _summarize(*_unstacked(totals))
+
+
+def _stacked(by_location: DataFrame, by_date: DataFrame) -> DataFrame:
+    by_location = by_location.withColumn("kind", F.lit("location"))
+    by_date = by_date.withColumn("kind", F.lit("date"))
+    return by_location.unionByName(by_date, allowMissingColumns=True)
+
+
+def _unstacked(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return totals.where("kind = 'location'"), totals.where("kind = 'date'")
+
+
+def _location_totals(orders: DataFrame) -> DataFrame:
     """Net and gross figures per product and location."""
-    return merge_location_totals(_unit_figures(orders))
+    return _merge_location_totals(_unit_figures(orders))
 
 
-def merge_location_totals(totals: DataFrame) -> DataFrame:
-    """Combine the ``location_totals`` of disjoint sets of orders."""
+def _merge_location_totals(totals: DataFrame) -> DataFrame:
+    """Combine the ``_location_totals`` of disjoint sets of orders."""
     return totals.groupBy("product_id", "location").agg(*_sums(_FIGURES))
 
 
-def latest_date_totals(orders: DataFrame) -> DataFrame:
+def _latest_date_totals(orders: DataFrame) -> DataFrame:
     """Row and price totals of each product's five greatest ``order_date`` values."""
-    return merge_latest_date_totals(
+    return _merge_latest_date_totals(
         orders.select(
             "product_id",
             "order_date",
@@ -67,13 +95,13 @@ def latest_date_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest_date_totals(totals: DataFrame) -> DataFrame:
-    """Combine the ``latest_date_totals`` of disjoint sets of orders."""
+def _merge_latest_date_totals(totals: DataFrame) -> DataFrame:
+    """Combine the ``_latest_date_totals`` of disjoint sets of orders."""
     by_date = totals.groupBy("product_id", "order_date").agg(*_sums(_DATE_FIGURES))
     return top_n(by_date, ["product_id"], [F.desc("order_date")], LATEST_ORDERS, "age").drop("age")
 
 
-def summarize(by_location: DataFrame, by_latest_date: DataFrame) -> DataFrame:
+def _summarize(by_location: DataFrame, by_latest_date: DataFrame) -> DataFrame:
     """Finish the summary from merged location and latest-date totals."""
     totals = by_location.groupBy("product_id").agg(
         *_sums(_FIGURES),

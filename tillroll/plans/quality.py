@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs.batch import run_validation_job
+from tillroll.jobs.batch import run_cleaning_job, run_validation_job
 from tillroll.operators import delivery, quality
 from tillroll.operators.selection import without_repeats
 from tillroll.plans import sql
@@ -106,6 +106,35 @@ LOCATION_SPELLINGS_SQL = sql.statement("""
 """)
 
 
+def clean_order_history_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The history with one clean row per event, written beside a quarantine of unusable rows."""
+    folder = output or scratch_folder(spark, "clean-history")
+    return run_cleaning_job(
+        read_table(spark, data_dir, "order_records"),
+        clean=FileTarget(f"{folder}/events"),
+        quarantine=FileTarget(f"{folder}/quarantine"),
+    )
+
+
+def _tidy(text: str, name: str | None = None) -> str:
+    return f"nullif(trim({text}, ' '), '') AS {name or text}"
+
+
+CLEAN_ORDER_HISTORY_JOB_SQL = f"""
+    SELECT order_id, product_id, seller_id, status, order_time, {sql.commonest("customer_id")},
+        {sql.commonest("location")}, {sql.commonest("price")}, count(*) AS source_rows
+    FROM (
+        SELECT {_tidy("order_id")}, {_tidy("product_id")}, {_tidy("seller_id")},
+            {_tidy("customer_id")}, {_tidy("lower(status)", "status")},
+            {_tidy("usual_location", "location")}, price, {sql.ORDER_TIME} AS order_time
+        FROM order_records LEFT JOIN ({LOCATION_SPELLINGS_SQL}) USING (location))
+    WHERE order_time IS NOT NULL AND (order_id || product_id || status) IS NOT NULL
+    GROUP BY 1, 2, 3, 4, 5
+"""
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that are ordered but unlisted, listed but never ordered, or listed in conflict."""
     listings = without_repeats(catalog(spark, data_dir))
@@ -178,7 +207,9 @@ def late_messages_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_MESSAGES_BY_WAIT_SQL = sql.statement(f"""
     SELECT wait_seconds, count(*) AS message_count, count(*) FILTER (late) AS late_count,
         count(DISTINCT (location, start)) AS window_count,
-        count(DISTINCT (location, start)) FILTER (late) AS incomplete_windows
+        count(DISTINCT (location, start)) FILTER (late) AS incomplete_windows,
+        count(*) FILTER (arrived_at > {sql.ORDER_TIME} + to_seconds(wait_seconds))
+            AS set_aside_count
     FROM (
         SELECT *, {sql.tumbling_start(sql.ORDER_TIME)} AS start,
             arrived_at > start + to_seconds(300 + wait_seconds) AS late

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.jobs.batch import run_order_totals_job
 from tillroll.operators import customers, sales
 from tillroll.plans import sql
 from tillroll.plans.inputs import catalog, distinct_orders
@@ -49,17 +50,41 @@ def settled_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SETTLED_PRODUCT_SALES_SQL = sql.statement(f"""
-    SELECT product_id, sum(sold)::BIGINT AS sold_units, sum(sold - taken)::BIGINT AS kept_units,
-        sum(revenue) AS sold_revenue,
-        sum(if(sold = 0, 0, revenue - taken * revenue / sold)) AS kept_revenue,
-        sum(undone - taken)::BIGINT AS unmatched_reversals
-    FROM (
-        SELECT product_id, count(*) FILTER ({sql.IS_SALE}) AS sold,
-            count(*) FILTER (lower(status) IN ('cancelled', 'returned')) AS undone,
-            least(sold, undone) AS taken, coalesce(sum(price) FILTER ({sql.IS_SALE}), 0) AS revenue
-        FROM history WHERE order_id IS NOT NULL AND product_id IS NOT NULL
-        GROUP BY product_id, order_id)
-    GROUP BY product_id
+    WITH events AS (
+        SELECT *, CASE WHEN {sql.IS_SALE} THEN 1
+            WHEN lower(status) IN ('cancelled', 'returned') THEN -1 ELSE 0 END AS step
+        FROM history WHERE product_id IS NOT NULL),
+    units AS (
+        SELECT product_id, coalesce(price, 0) AS unit_price,
+            count(*) FILTER (step = 1) AS sold, count(*) FILTER (step = -1) AS undone,
+            if(order_id IS NULL, sold, list_reduce(
+                list_prepend(0, list(step ORDER BY (order_time IS NULL)::INTEGER * -step,
+                    order_time, step DESC)),
+                lambda held, change: greatest(held + change, 0))) AS kept
+        FROM events GROUP BY product_id, order_id, price)
+    SELECT product_id, sum(sold)::BIGINT AS sold_units, sum(kept)::BIGINT AS kept_units,
+        sum(sold * unit_price) AS sold_revenue, sum(kept * unit_price) AS kept_revenue,
+        sum(undone - sold + kept)::BIGINT AS unmatched_reversals
+    FROM units GROUP BY product_id
+""")
+
+
+def order_totals_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The written table of whole orders: buyer, place, time, size, value and reversals."""
+    target = FileTarget(output or f"{scratch_folder(spark, 'order-totals')}/orders")
+    return run_order_totals_job(read_table(spark, data_dir, "order_records"), target)
+
+
+ORDER_TOTALS_JOB_SQL = sql.statement(f"""
+    SELECT order_id, {sql.commonest("customer_id")}, {sql.commonest("location")},
+        min(order_time) FILTER ({sql.IS_SALE}) AS placed_at, max(order_time) AS last_event_at,
+        count(*) FILTER ({sql.IS_SALE}) AS units,
+        count(DISTINCT product_id) FILTER ({sql.IS_SALE}) AS product_count,
+        count(DISTINCT seller_id) FILTER ({sql.IS_SALE}) AS seller_count,
+        coalesce(sum(price) FILTER ({sql.IS_SALE}), 0) AS order_value,
+        count(*) FILTER (lower(status) = 'cancelled') AS cancelled_units,
+        count(*) FILTER (lower(status) = 'returned') AS returned_units
+    FROM history WHERE order_id IS NOT NULL GROUP BY order_id
 """)
 
 

@@ -109,6 +109,12 @@ def price_log_of(rows: str, first_by: str = "order_date") -> str:
         WHERE price <> previous"""
 
 
+def commonest(column: str) -> str:
+    """Aggregate: the non-null value with most rows, ties to the smallest, under the column's name."""
+    return f"""list_min([{{'rank': -entry.value::BIGINT, 'value': entry.key}}
+        FOR entry IN map_entries(histogram({column}))]).value AS {column}"""
+
+
 def tumbling_start(instant: str) -> str:
     """The start of the five-minute window that holds an instant."""
     return f"time_bucket(INTERVAL 5 MINUTE, {instant})"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.plans import sql
 from tillroll.plans.inputs import catalog
 from tillroll.sources.warehouse import read_table
-from tillroll.streaming import activity, alerts, feeds, sales
+from tillroll.streaming import activity, alerts, enrichment, feeds, sales
 from tillroll.streaming.job import StreamJob
 from tillroll.streaming.replay import replay
 
@@ -22,25 +22,19 @@ _IS_COMPLETE = """price IS NOT NULL
 
 def stream_location_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published seller and product counts per location and sliding window, decoded."""
-    value = F.col("msg_value").cast("string")
-    counts = F.from_json(value, "location string, seller_count bigint, product_count bigint")
-    return (
-        _replay_orders(spark, data_dir, activity.location_activity)
-        .select(F.col("msg_key").cast("string"), value, counts.alias("counts"))
-        .select("msg_key", "msg_value", "counts.*")
-    )
+    return _with_decoded_counts(_replay_orders(spark, data_dir, activity.location_activity))
 
 
 def stream_wall_clock_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same counts by the clock time of processing, including the windows still open.
+    """The same job by the clock time of processing, with the messages of the windows still open.
 
-    A replay ends long before a five-minute window of the clock does, so this uses the live table.
+    A short replay ends before any five-minute window of the clock is ``published``.
     """
 
     def job(messages: DataFrame, output: str) -> StreamJob:
-        return activity.live_location_activity(activity.by_wall_clock(messages), output)
+        return activity.location_activity_with_pending(activity.by_wall_clock(messages), output)
 
-    return _replay_orders(spark, data_dir, job)
+    return _with_decoded_counts(_replay_orders(spark, data_dir, job), "published")
 
 
 def stream_tumbling_sellers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,6 +220,56 @@ STREAM_FEED_HEALTH_SQL = sql.statement(f"""
 """)
 
 
+def stream_location_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's closed five-minute windows, judged against its hour before."""
+    return _replay_orders(spark, data_dir, alerts.location_alerts)
+
+
+STREAM_LOCATION_ALERTS_JOB_SQL = sql.statement(f"""
+    WITH judged AS (
+        FROM (
+            SELECT min(arrived_at) AS first_at, unnest(generate_series(
+                {sql.tumbling_start("first_at")}, max(arrived_at), INTERVAL 5 MINUTE)) AS window_start
+            FROM topic_orders)
+        WHERE window_start > first_at + INTERVAL 55 MINUTE AND window_start <= {_LAST_CLOSED})
+    SELECT location, window_start, count(*) FILTER (arrived_at >= window_start) AS product_count,
+        count(*) FILTER (arrived_at < window_start) AS prior_count,
+        CASE WHEN prior_count < 120 THEN NULL WHEN 4 * product_count > prior_count THEN 'surge'
+            WHEN 36 * product_count < prior_count THEN 'slump' END AS alert
+    FROM judged JOIN topic_orders ON arrived_at >= window_start - INTERVAL 1 HOUR
+        AND arrived_at < window_start + INTERVAL 5 MINUTE
+    WHERE product_id IS NOT NULL GROUP BY 1, 2
+""")
+
+
+def stream_order_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order message with the catalog record that was in force when it arrived."""
+    return replay(
+        read_table(spark, data_dir, "order_messages"),
+        enrichment.enriched_orders,
+        products=read_table(spark, data_dir, "product_messages"),
+    )
+
+
+STREAM_ORDER_ENRICHMENT_JOB_SQL = sql.statement(f"""
+    WITH records AS (
+        SELECT productid, brandname, categoryname, productname, arrived_at AS catalog_at
+        FROM topic_products QUALIFY 1 = row_number() OVER (
+            PARTITION BY productid, arrived_at ORDER BY partition_id DESC, msg_offset DESC))
+    SELECT partition_id, msg_offset, arrived_at, {sql.ORDER_FIELDS},
+        brandname, categoryname, productname, catalog_at
+    FROM topic_orders ASOF LEFT JOIN records ON product_id = productid AND arrived_at >= catalog_at
+""")
+
+
+def _with_decoded_counts(messages: DataFrame, *further_columns: str) -> DataFrame:
+    value = F.col("msg_value").cast("string")
+    counts = F.from_json(value, "location string, seller_count bigint, product_count bigint")
+    return messages.select(
+        F.col("msg_key").cast("string"), value, counts.alias("counts"), *further_columns
+    ).select("msg_key", "msg_value", "counts.*", *further_columns)
+
+
 def _replay_orders(
     spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame, str], StreamJob]
 ) -> DataFrame:

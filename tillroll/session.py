@@ -1,7 +1,7 @@
 """Spark sessions for the command line, and settings that hold for one block of code."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,14 +38,23 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     spark.conf.set(SHUFFLE_PARTITIONS, max(usual, needed, spark.sparkContext.defaultParallelism))
 
 
-@contextmanager
-def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
     """Within the block, apply those of ``defaults`` that the session has not set itself."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    return session_options(spark, {name: defaults[name] for name in unset})
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply ``options`` whatever the session has set."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions import json_records
+from tillroll.functions.times import order_time
 from tillroll.schemas import ORDER
 
 
@@ -23,14 +24,19 @@ def decode_messages(messages: DataFrame, schema: StructType = ORDER) -> DataFram
 
 
 def encode_orders(orders: DataFrame) -> DataFrame:
-    """One JSON message per row, keyed by order so that an order's events stay in sequence."""
-    return orders.select(
+    """One JSON message per row, keyed by order, in the order of their times.
+
+    Rows without a readable time come first, and rows of the same instant keep their sequence.
+    """
+    placed = orders.withColumns({"_time": order_time(), "_row": F.monotonically_increasing_id()})
+    return placed.orderBy("_time", "_row").select(
         F.col("order_id").alias("msg_key"),
         F.to_json(F.struct(*ORDER.names), {"ignoreNullFields": "true"}).alias("msg_value"),
     )
 
 
 def _decode(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    text = json_records.with_text_quoted(text, schema)
     record = F.from_json(text, json_records.parser_schema(schema), json_records.PARSER_OPTIONS)
     # Behind a generator the text is parsed once; in a projection, once more for every filter.
     parsed = rows.select("*", F.explode(F.array(record)).alias("record")).select("*", "record.*")

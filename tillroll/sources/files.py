@@ -35,6 +35,7 @@ class FileSource:
             reader.schema(json_records.parser_schema(self.schema))
             .options(lineSep="\n", **json_records.PARSER_OPTIONS)
             .load(list(self.paths))
+            .where(json_records.is_record(self.schema))
             .withColumn("_readable", json_records.is_object())
             .select(json_records.typed_fields(self.schema, F.col("_readable")))
         )

@@ -29,8 +29,13 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a glob such as ``day=*/part-*``."""
         depth = pattern.count("/") + 1
-        found = (entry.getPath().toString().split("/") for entry in self._matches(pattern))
-        return sorted("/".join(names[-depth:]) for names in found)
+        if not (matches := self._matches(pattern)):
+            return []
+        # One string for all paths saves several calls into the JVM for each of them.
+        jvm = self._spark._jvm
+        paths = jvm.java.util.Arrays.asList(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches))
+        found = jvm.org.apache.hadoop.util.StringUtils.join("\0\0", paths).split("\0\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
     def holds_only(self, pattern: str) -> bool:
         """Whether all that is at this path, if anything, is a folder of entries matching a glob."""

@@ -6,7 +6,10 @@ and a change costs as much as the rows it brings, however large the table has gr
 """
 
 import logging
+import re
 from collections.abc import Callable, Sequence
+from functools import cache, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,9 @@ BATCH = "batch"
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Rows that compress very well would otherwise end up in one file, which one task has to read.
+_ROWS_PER_FILE = 500_000
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -49,6 +55,7 @@ class AppendTable:
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .option("maxRecordsPerFile", _ROWS_PER_FILE)
             .partitionBy(self._divided_by)
             .parquet(self._path_of(batch))
         )
@@ -80,9 +87,13 @@ class AppendTable:
         with session_defaults(self._spark, {_LISTING_TASKS: cores}):
             return reader.parquet(*map(self._path_of, batches)).select(schema.names)
 
-    def discard_own(self, before: int) -> None:
-        """Remove the batches below ``before`` that this object wrote; those of other runs stay."""
-        for batch in [batch for batch in self._written_here if batch < before]:
+    def size(self, batches: Sequence[int]) -> int:
+        """The bytes that some batches take."""
+        return sum(Folder(self._spark, self._path_of(batch)).size() for batch in batches)
+
+    def discard_own(self, batches: Sequence[int]) -> None:
+        """Remove those of the batches that this object wrote; those of other runs stay."""
+        for batch in self._written_here.intersection(batches):
             Folder(self._spark, self._path_of(batch)).remove()
             self._written_here.remove(batch)
 
@@ -93,9 +104,10 @@ class AppendTable:
 class UpsertTable:
     """A table whose changes are appended, and merged when it is read.
 
-    ``merge`` reduces stored and newer rows to the current ones, and must give the same result
-    in one step as in several. Every ``compact_every`` batches the merged table is written out
-    as a snapshot, so a read never merges more batches than that.
+    ``merge`` reduces the rows of consecutive batches to the current ones, and must give the same
+    result in one step as in several. Every ``compact_every`` batches these are merged into a
+    *layer*, together with the layers before them that are not much larger. So a few small changes
+    never rewrite a large table, and the number of layers grows with the logarithm of its size.
     """
 
     def __init__(
@@ -107,21 +119,20 @@ class UpsertTable:
         compact_every: int = 16,
     ):
         self._changes = AppendTable(spark, f"{path}/changes", schema)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        self._layers = Folder(spark, f"{path}/layers")
+        self._layers_after = cache(lambda n: AppendTable(spark, f"{path}/layers/after={n}", schema))
         self._merge = merge
         self._compact_every = compact_every
+        self._superseded: list[_Part] = []
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Merge ``rows`` into the table as this batch, unless the batch is in it already."""
         if batch <= self.last_batch():
             return
         self._changes.append(rows, batch)
-        base = self._snapshots.last_batch()
-        if len(self._changes.batches(after=base)) >= self._compact_every:
-            self._snapshots.append(self.read(), batch)
-            # What the new snapshot was made from stays, for readers that are still at work.
-            self._snapshots.discard_own(before=base)
-            self._changes.discard_own(before=base + 1)
+        parts = self._parts()
+        if len(parts[0].batches) >= self._compact_every:
+            self._compact(parts, batch)
 
     def last_batch(self) -> int:
         """The number of the latest merged batch, -1 for a new table."""
@@ -133,14 +144,45 @@ class UpsertTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``keys``, only those that match one, and only those are merged."""
-        base = self._snapshots.batches()[-1:]
-        changes = self._changes.read_batches(self._changes.batches(*base))
-        rows = self._snapshots.read_batches(base).unionByName(changes)
+        return self._merged(self._parts(), keys)
+
+    def _parts(self) -> list["_Part"]:
+        """What holds the current rows, newest first: the recent changes, and then the layers."""
+        bounds = (re.findall(r"-?\d+", m) for m in self._layers.find(f"after=*/{BATCH}=*/_SUCCESS"))
+        begins_after = {int(last): int(after) for after, last in bounds}
+        after = max(begins_after, default=-1)
+        parts = [_Part(self._changes, self._changes.batches(after), after)]
+        while (last := after) in begins_after:
+            after = begins_after[last]
+            parts.append(_Part(self._layers_after(after), [last], after))
+        return parts
+
+    def _compact(self, parts: list["_Part"], batch: int) -> None:
+        sizes = [part.table.size(part.batches) for part in parts]
+        count = 1
+        while count < len(parts) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        self._layers_after(parts[count - 1].after).append(self._merged(parts[:count]), batch)
+        # What the new layer was made from stays until next time, for readers still at work.
+        for part in self._superseded:
+            part.table.discard_own(part.batches)
+        self._superseded = parts[:count]
+
+    def _merged(self, parts: list["_Part"], keys: DataFrame | None = None) -> DataFrame:
+        rows = reduce(DataFrame.union, (part.table.read_batches(part.batches) for part in parts))
         if keys is not None:
             rows = having_keys(rows, keys)
         return self._merge(rows).select(self._changes.schema.names)
 
 
+class _Part(NamedTuple):
+    """Stored batches that hold what was upserted ``after`` a batch, up to the last of them."""
+
+    table: AppendTable
+    batches: list[int]
+    after: int
+
+
 def newest_per_key(*key: str) -> Merge:
     """The merge in which a key's row from the latest batch replaces all earlier ones."""
 

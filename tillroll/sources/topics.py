@@ -4,15 +4,21 @@ Both kinds are read as rows of ``schemas.MESSAGE`` and are published to from row
 ``msg_key`` and a ``msg_value``.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.schemas import MESSAGE
+from tillroll.sources.filesystem import Folder
+
+_DELIVERY = "published-"
+
+# Spark's increasing row ids leave each task room for this many rows.
+_ROWS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
@@ -39,14 +45,10 @@ class KafkaTopic:
         """The topic as a stream, from its earliest message."""
         return from_kafka(spark.readStream.format("kafka").options(**self.reader_options()).load())
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append a batch of messages, each at least once."""
+    def publish(self, messages: DataFrame, delivery: int | None = None) -> None:
+        """Append a batch of messages, each at least once, even if the ``delivery`` is a retry."""
         to_kafka(messages).write.format("kafka").options(**self.writer_options()).save()
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of messages, each at least once."""
-        return to_kafka(messages).writeStream.format("kafka").options(**self.writer_options())
-
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
@@ -55,8 +57,8 @@ class KafkaTopic:
 class FolderTopic:
     """A folder of Parquet message files that stands in for a topic.
 
-    Messages captured from a broker keep their partition and offset. Those published here are
-    stamped with their arrival time only.
+    Messages captured from a broker keep their partition and offset. Those published here get
+    their task's number as partition and rising offsets, so they arrive in the order of their rows.
     """
 
     path: str
@@ -69,13 +71,19 @@ class FolderTopic:
         """The topic as a stream, from its oldest file."""
         return spark.readStream.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append a batch of messages."""
-        _stamped(messages).write.mode("append").parquet(self.path)
+    def publish(self, messages: DataFrame, delivery: int | None = None) -> None:
+        """Append a batch of messages, all at once, unless this ``delivery`` has been made.
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of messages, each exactly once."""
-        return _stamped(messages).writeStream.format("parquet").option("path", self.path)
+        Deliveries have rising numbers, by default the next one, and come from one writer at a time.
+        """
+        topic = Folder(messages.sparkSession, self.path)
+        if delivery is None:
+            made = (int(name.removeprefix(_DELIVERY)) for name in topic.find(f"{_DELIVERY}*"))
+            delivery = max(made, default=-1) + 1
+        if not topic.find(f"{_DELIVERY}{delivery}"):
+            hidden = topic.child(f"_{uuid.uuid4().hex}")
+            _stamped(messages, delivery).write.parquet(hidden.path)
+            hidden.move_to(topic.child(f"{_DELIVERY}{delivery}"))
 
 
 Topic = KafkaTopic | FolderTopic
@@ -108,8 +116,11 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
-def _stamped(messages: DataFrame) -> DataFrame:
+def _stamped(messages: DataFrame, delivery: int) -> DataFrame:
+    row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
     return messages.select(
+        F.spark_partition_id().cast("bigint").alias("partition_id"),
+        (delivery * _ROWS_PER_TASK + row_in_task).alias("msg_offset"),
         F.current_timestamp().alias("arrived_at"),
         F.col("msg_key").cast("binary"),
         F.col("msg_value").cast("binary"),

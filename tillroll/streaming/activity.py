@@ -1,5 +1,7 @@
 """Stream jobs that count sellers and products per location in time windows."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +15,12 @@ from tillroll.operators.activity import (
 )
 from tillroll.schemas import ORDER, order_fields
 from tillroll.sources.decoding import decode_messages
-from tillroll.sources.topics import open_topic
+from tillroll.sources.topics import FolderTopic, open_topic
 from tillroll.streaming.job import (
     StreamJob,
     append_to_files,
     arriving_orders,
-    single_query,
+    for_each_batch,
     upsert_to_table,
 )
 
@@ -35,7 +37,8 @@ def location_activity(
     """
     topic = open_topic(output)
     results = activity_messages(_sliding_activity(messages, windows, skip_unreadable))
-    return single_query(results, topic.writer(results), lambda: topic.read(messages.sparkSession))
+    folder = output if isinstance(topic, FolderTopic) else None
+    return for_each_batch(results, folder, topic.publish, lambda: topic.read(messages.sparkSession))
 
 
 def live_location_activity(
@@ -52,6 +55,25 @@ def live_location_activity(
     return upsert_to_table(counts, output, key=["location", "window_start"])
 
 
+def location_activity_with_pending(
+    messages: DataFrame, output: str, windows: Windows = Windows()
+) -> StreamJob:
+    """``location_activity`` into ``output/topic``, whose result also shows what is yet to come.
+
+    The result has the message of every window, and whether it is ``published`` or still open.
+    """
+    publishing = location_activity(messages, f"{output}/topic", windows)
+    counts = _sliding_activity(messages, windows, skip_unreadable=False)
+    live = upsert_to_table(counts, f"{output}/windows", key=["location", "window"])
+
+    def result() -> DataFrame:
+        sent = publishing.result().selectExpr("string(msg_key)", "string(msg_value)")
+        pending = activity_messages(live.result()).join(sent, "msg_key", "left_anti")
+        return sent.withColumn("published", F.lit(True)).union(pending.select("*", F.lit(False)))
+
+    return replace(publishing.with_side_output("windows", live), result=result)
+
+
 def by_wall_clock(messages: DataFrame) -> DataFrame:
     """Let messages arrive when they are processed instead of when the broker took them."""
     return messages.withColumn("arrived_at", F.current_timestamp())

@@ -1,9 +1,8 @@
-"""Stream jobs that relate a message to earlier ones: price changes and quick cancellations.
+"""Stream jobs that relate messages to earlier ones: price changes, cancellations, odd volumes.
 
-Spark's per-key state would hand all of a hot key's messages to one task, and a stream-to-stream
-join would pair them all. These jobs keep their memory in a table beside their output instead and
-use batch operators that split hot keys. The output of a micro-batch is stored before its memory,
-so a batch that is retried either finds its output complete or its memory unchanged.
+Handling messages in per-key state would hand all of a hot key's to one task, and a stream-to-stream
+join would pair them all. These jobs remember only a summary of the past instead, and compare each
+micro-batch with it by batch operators that split hot keys.
 """
 
 from datetime import timedelta
@@ -12,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.orders import CANCELLED, has_status, is_sale
+from tillroll.functions.times import duration, shifted
+from tillroll.operators.activity import Windows
 from tillroll.operators.joins import having_keys, lookup
 from tillroll.operators.ordering import with_previous
 from tillroll.operators.price_log import ENTRY, OPENING_PRICE, label_changes
@@ -19,7 +20,8 @@ from tillroll.operators.selection import known
 from tillroll.schemas import order_fields
 from tillroll.sources.decoding import decode_messages
 from tillroll.sources.tables import AppendTable, Merge, UpsertTable, no_rows
-from tillroll.streaming.job import ARRIVAL, StreamJob, for_each_batch
+from tillroll.streaming.job import ARRIVAL, StreamJob, append_per_batch, for_each_batch
+from tillroll.streaming.state import with_last_earlier
 
 _ITEM = ("order_id", "product_id")
 
@@ -28,9 +30,7 @@ def price_changes(messages: DataFrame, output: str) -> StreamJob:
     """Announce each message whose price differs from that of its product's message before."""
     orders = decode_messages(messages, order_fields("product_id", "order_date", "price"))
     prices = known(orders, "product_id").select("product_id", *ARRIVAL, "order_date", "price")
-    return _remembering(
-        prices, output, announce=_new_price_changes, remember=_last_prices, key="product_id"
-    )
+    return append_per_batch(with_last_earlier(prices, "product_id"), _new_price_changes, output)
 
 
 def quick_cancellations(
@@ -58,19 +58,84 @@ def quick_cancellations(
     )
 
 
-def _remembering(
-    events: DataFrame, output: str, announce: Merge, remember: Merge, key: str | None = None
+def location_alerts(
+    messages: DataFrame,
+    output: str,
+    windows: Windows = Windows(),
+    prior_windows: int = 12,
+    factor: int = 3,
+    min_prior_count: int = 120,
 ) -> StreamJob:
+    """Judge each location's tumbling windows, once they close, against its ``prior_windows``.
+
+    Messages that name a product count. A window is a ``surge`` above ``factor`` times the mean of
+    those before, and a ``slump``, silence included, below that mean over ``factor``. With less
+    than ``min_prior_count`` to go by there is no alert. Judging begins when the stream has reached
+    into all the prior windows.
+    """
+    names_product = F.col("product_id").isNotNull()
+    counts = decode_messages(messages, order_fields("location", "product_id")).select(
+        F.when(names_product, F.col("location")).alias("location"),
+        windows.tumbling("arrived_at")["start"].alias("counted_in"),
+        names_product.cast("long").alias("products"),
+        F.col("arrived_at").alias("first_at"),
+        F.col("arrived_at").alias("last_at"),
+    )
+    length = duration(windows.length)
+    open_for = length + duration(windows.wait)
+
+    def still_relevant(rows: DataFrame) -> DataFrame:
+        first, last = rows.agg(F.min("first_at")).scalar(), rows.agg(F.max("last_at")).scalar()
+        needed_until = shifted(F.col("counted_in"), prior_windows * length + open_for)
+        # The earliest row stays for good, to tell how long the stream has run.
+        return _window_counts(rows.where((needed_until > last) | (F.col("first_at") == first)))
+
+    def newly_closed(rows: DataFrame) -> DataFrame:
+        clock = rows.agg(
+            F.struct(
+                F.min("first_at").alias("first"),
+                F.max(F.when(~F.col("is_new"), F.col("last_at"))).alias("before"),
+                F.max("last_at").alias("now"),
+            )
+        ).scalar()
+        start, count, prior = F.col("window_start"), F.col("product_count"), F.col("prior_count")
+        closes = shifted(start, open_for)
+        was_closed = (closes <= F.col("clock.before")).eqNullSafe(True)
+        starts = (shifted(F.col("counted_in"), n * length) for n in range(prior_windows + 1))
+        alert = (
+            F.when(prior < min_prior_count, None)
+            .when(prior_windows * count > factor * prior, "surge")
+            .when(prior_windows * count * factor < prior, "slump")
+        )
+        return (
+            _window_counts(rows.where(F.col("products") > 0))
+            .select("*", clock.alias("clock"))
+            .withColumn("window_start", F.explode(F.array(*starts)))
+            .where(start > shifted(F.col("clock.first"), (prior_windows - 1) * length))
+            .where((closes <= F.col("clock.now")) & ~was_closed)
+            .groupBy("location", "window_start")
+            .agg(
+                F.expr("sum(if(counted_in = window_start, products, 0))").alias("product_count"),
+                F.expr("sum(if(counted_in < window_start, products, 0))").alias("prior_count"),
+            )
+            .withColumn("alert", alert)
+        )
+
+    return _remembering(counts, output, announce=newly_closed, remember=still_relevant)
+
+
+def _remembering(events: DataFrame, output: str, announce: Merge, remember: Merge) -> StreamJob:
     """A job that appends ``announce`` of the remembered and the new events, told by ``is_new``.
 
-    ``remember`` reduces events to those that later ones can depend on. If it treats each ``key``
-    on its own, only the keys of the new events are recalled.
+    ``remember`` reduces events to the recent ones that later ones can depend on. They are kept in
+    a table beside the output. The output of a micro-batch is stored before its memory, so a batch
+    that is retried either finds its output complete or its memory unchanged.
     """
     spark = events.sparkSession
     memory = UpsertTable(spark, f"{output}/memory", events.schema, remember)
 
     def announced(new: DataFrame) -> DataFrame:
-        earlier = memory.read(new.select(key) if key else None).withColumn("is_new", F.lit(False))
+        earlier = memory.read().withColumn("is_new", F.lit(False))
         return announce(earlier.unionByName(new.withColumn("is_new", F.lit(True))))
 
     schema = announced(no_rows(spark, events.schema)).schema
@@ -80,12 +145,15 @@ def _remembering(
         alerts.append(announced(new), batch)
         memory.upsert(remember(new), batch)
 
-    return for_each_batch(events, process, alerts.read)
+    return for_each_batch(events, output, process, alerts.read)
 
 
-def _last_prices(prices: DataFrame) -> DataFrame:
-    last = F.max(F.struct(*ARRIVAL, "order_date", "price"))
-    return prices.groupBy("product_id").agg(last.alias("last")).select("product_id", "last.*")
+def _window_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("location", "counted_in").agg(
+        F.sum("products").alias("products"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
 
 
 def _new_price_changes(prices: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Stream jobs that land, clean and watch the topics."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,17 +10,16 @@ from tillroll.functions.times import order_time, timing, utc_day
 from tillroll.operators.activity import Windows
 from tillroll.operators.catalog import TRAITS
 from tillroll.operators.selection import known, non_empty
-from tillroll.schemas import ORDER, PRODUCT
+from tillroll.schemas import ORDER, PRODUCT, order_fields
 from tillroll.sources.decoding import decode_messages
 from tillroll.sources.tables import AppendTable, no_rows
 from tillroll.streaming.job import (
     ARRIVAL,
     StreamJob,
     append_to_files,
-    arriving_orders,
     for_each_batch,
+    merge_into_table,
     single_query,
-    upsert_to_table,
 )
 
 CONSOLE = "console"
@@ -39,7 +40,7 @@ def parsed_orders(messages: DataFrame, output: str) -> StreamJob:
         return append_to_files(orders, output)
     printer = orders.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
     nothing_stored = no_rows(messages.sparkSession, orders.schema)
-    return single_query(orders, printer, lambda: nothing_stored)
+    return single_query(orders, None, printer, lambda: nothing_stored)
 
 
 def orders_archive(messages: DataFrame, output: str) -> StreamJob:
@@ -59,14 +60,16 @@ def orders_archive(messages: DataFrame, output: str) -> StreamJob:
 def dedup_orders(messages: DataFrame, output: str) -> StreamJob:
     """Append each order record when it is first seen, however much later its copies arrive."""
     table = AppendTable(messages.sparkSession, output, ORDER)
-    return for_each_batch(first_sightings(messages), table.append, table.read, "update")
+    return for_each_batch(first_sightings(messages), output, table.append, table.read, "update")
 
 
 def first_sightings(messages: DataFrame) -> DataFrame:
     """For update mode: each distinct non-empty record, in the micro-batch that first holds it.
 
     ``dropDuplicates`` would send all copies of a record to one task. An aggregate combines them
-    before the shuffle, and a record is new if its first and last micro-batch are the same.
+    before the shuffle, and a record is new if its first and last micro-batch are the same. These
+    are told apart by the time they began, which Spark records with them and repeats on a retry.
+    Only a clock set back to the very millisecond of an earlier batch could let a copy through.
     """
     # State keys are compared as bytes; adding 0 turns a negative zero into the zero it equals.
     records = non_empty(decode_messages(messages), *ORDER.names).withColumns(
@@ -82,44 +85,38 @@ def first_sightings(messages: DataFrame) -> DataFrame:
 
 def product_catalog(messages: DataFrame, output: str) -> StreamJob:
     """Keep a catalog table with the latest record of each product on the products topic."""
-    latest = (
-        known(decode_messages(messages, PRODUCT), "productid")
-        .groupBy("productid")
-        .agg(F.max(F.struct(*ARRIVAL, *TRAITS)).alias("last"), F.count("*").alias("message_count"))
-        .select(
-            "productid",
-            *(f"last.{trait}" for trait in TRAITS),
-            F.col("last.arrived_at").alias("updated_at"),
-            "message_count",
-        )
+    records = known(decode_messages(messages, PRODUCT), "productid").select(
+        "productid", F.struct(*ARRIVAL, *TRAITS).alias("last"), F.lit(1).alias("message_count")
     )
-    return upsert_to_table(latest, output, key=["productid"])
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("productid").agg(
+            F.max("last").alias("last"), F.sum("message_count").alias("message_count")
+        )
+
+    job = merge_into_table(records, output, latest)
+    listing = [*(f"last.{trait}" for trait in TRAITS), F.col("last.arrived_at").alias("updated_at")]
+    return replace(job, result=lambda: job.result().select("productid", *listing, "message_count"))
 
-def feed_health(
-    messages: DataFrame, output: str, wait: str = Windows.wait, max_lag: str = "1 day"
-) -> StreamJob:
+
+def feed_health(messages: DataFrame, output: str, wait: str = Windows.wait) -> StreamJob:
     """Keep a table of volume, unreadable messages and wrong clocks per partition and minute.
 
-    A minute stays open to corrections for ``max_lag``, since a lagging partition is just what
-    this job is meant to show.
+    A minute never closes, since a lagging partition is just what this job is meant to show.
     """
-    orders = arriving_orders(messages, ["order_date"], max_lag)
+    orders = decode_messages(messages, order_fields("order_date"))
     fault = F.when(F.col("readable"), timing(wait)).otherwise("unreadable")
-    figures = (
-        orders.withColumn("order_time", order_time())
-        .withColumn("fault", fault)
-        .groupBy("partition_id", F.window("arrived_at", "1 minute"))
-        .agg(
-            F.count("*").alias("message_count"),
-            F.coalesce(F.sum(F.length("msg_value")), F.lit(0)).alias("value_bytes"),
-            F.max("msg_offset").alias("last_offset"),
-            *(
-                F.count_if(F.col("fault") == name).alias(f"{name}_count")
-                for name in ("unreadable", "undated", "late", "early")
-            ),
-        )
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "minute_start")
+    figures = orders.withColumn("order_time", order_time()).select(
+        "partition_id",
+        F.window("arrived_at", "1 minute")["start"].alias("minute_start"),
+        F.lit(1).alias("message_count"),
+        F.zeroifnull(F.length("msg_value")).alias("value_bytes"),
+        F.col("msg_offset").alias("last_offset"),
+        *(
+            (fault == name).cast("int").alias(f"{name}_count")
+            for name in ("unreadable", "undated", "late", "early")
+        ),
     )
-    return upsert_to_table(figures, output, key=["partition_id", "minute_start"])
+    key, values = figures.columns[:2], figures.columns[2:]
+    totals = [(F.max if name == "last_offset" else F.sum)(name).alias(name) for name in values]
+    return merge_into_table(figures, output, lambda rows: rows.groupBy(key).agg(*totals))

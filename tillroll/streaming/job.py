@@ -1,7 +1,8 @@
 """What all stream jobs share: how they are started, and how they write their results."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.schemas import order_fields
 from tillroll.scratch import cached
-from tillroll.session import session_defaults
+from tillroll.session import session_defaults, session_options
 from tillroll.sources.decoding import decode_messages
-from tillroll.sources.tables import AppendTable, UpsertTable, newest_per_key, no_rows
+from tillroll.sources.filesystem import Folder
+from tillroll.sources.tables import AppendTable, Merge, UpsertTable, newest_per_key, no_rows
 
 # Applied to a job's queries unless the session has its own values. State lives on disk and is
 # saved as a log of changes; a busy seller's messages become sessions before they are shuffled.
@@ -26,17 +28,25 @@ STREAM_DEFAULTS = {
 # The order in which messages arrive.
 ARRIVAL = ("arrived_at", "partition_id", "msg_offset")
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+# An empty folder whose name begins so ties a checkpoint to its output. Readers skip it.
+_PAIRING = "_checkpoint-"
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """Streaming queries that are ready to start, and a way to read what they have written.
 
-    A job that is started again with the same checkpoint folder resumes where it stopped.
+    A job that is started again with the same checkpoint folder resumes where it stopped. With
+    another one its batch numbers would start anew and pass for retries, so an ``output`` folder
+    accepts only the checkpoint that it was first written with.
     """
 
     spark: SparkSession
     writers: Mapping[str, DataStreamWriter]
     result: Callable[[], DataFrame]
+    output: str | None = None
 
     def run(self, checkpoint: str, every: str = "0 seconds") -> None:
         """Process messages as they arrive, until the job is stopped or one of its queries fails."""
@@ -48,9 +58,11 @@ class StreamJob:
 
     def with_side_output(self, name: str, side: "StreamJob") -> "StreamJob":
         """This job, running a second one alongside."""
-        return StreamJob(self.spark, {**self.writers, name: side.writers["main"]}, self.result)
+        return replace(self, writers={**self.writers, name: side.writers["main"]})
 
     def _run(self, checkpoint: str, **trigger: str | bool) -> None:
+        if self.output:
+            _pair(Folder(self.spark, f"{checkpoint}/main"), Folder(self.spark, self.output))
         queries = []
         try:
             with session_defaults(self.spark, STREAM_DEFAULTS):
@@ -66,10 +78,10 @@ class StreamJob:
 
 
 def single_query(
-    rows: DataFrame, writer: DataStreamWriter, result: Callable[[], DataFrame]
+    rows: DataFrame, output: str | None, writer: DataStreamWriter, result: Callable[[], DataFrame]
 ) -> StreamJob:
-    """A job that consists of one writer of ``rows``."""
-    return StreamJob(rows.sparkSession, {"main": writer}, result)
+    """A job that consists of one writer of ``rows``, to the folder ``output`` or elsewhere."""
+    return StreamJob(rows.sparkSession, {"main": writer}, result, output)
 
 
 def append_to_files(rows: DataFrame, path: str, divided_by: Sequence[str] = ()) -> StreamJob:
@@ -79,11 +91,12 @@ def append_to_files(rows: DataFrame, path: str, divided_by: Sequence[str] = ())
     def result() -> DataFrame:
         return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
-    return single_query(rows, writer, result)
+    return single_query(rows, path, writer, result)
 
 
 def for_each_batch(
     rows: DataFrame,
+    output: str | None,
     process: Callable[[DataFrame, int], None],
     result: Callable[[], DataFrame],
     output_mode: str = "append",
@@ -92,32 +105,46 @@ def for_each_batch(
 
     After a stop the last batch may come again with the same number.
     """
+    # Spark turns adaptive execution off for a stream's state, but ``process`` runs plain batches.
+    as_in_batches = {_ADAPTIVE: rows.sparkSession.conf.get(_ADAPTIVE)}
 
     def handle(batch: DataFrame, number: int) -> None:
         # Counting reads the batch to its end, exactly once, which is what saves the state.
         with cached(batch):
             if batch.count():
-                process(batch, number)
+                with session_options(batch.sparkSession, as_in_batches):
+                    process(batch, number)
 
-    return single_query(rows, rows.writeStream.outputMode(output_mode).foreachBatch(handle), result)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return single_query(rows, output, writer, result)
 
 
-def finish_closed_windows(
-    windows: DataFrame, finish: Callable[[DataFrame], DataFrame], path: str
+def append_per_batch(
+    rows: DataFrame, finish: Callable[[DataFrame], DataFrame], path: str
 ) -> StreamJob:
-    """A job that applies a batch step to windows as they close, and appends its result once.
+    """A job that applies a batch step to each micro-batch, and appends its result once.
 
     All rows of a window close in the same micro-batch, so ``finish`` may rank or regroup them.
     """
-    spark = windows.sparkSession
-    table = AppendTable(spark, path, finish(no_rows(spark, windows.schema)).schema)
-    return for_each_batch(windows, lambda rows, n: table.append(finish(rows), n), table.read)
+    spark = rows.sparkSession
+    table = AppendTable(spark, path, finish(no_rows(spark, rows.schema)).schema)
+    return for_each_batch(rows, path, lambda new, n: table.append(finish(new), n), table.read)
 
 
 def upsert_to_table(totals: DataFrame, path: str, key: Sequence[str]) -> StreamJob:
     """A job that keeps a stored table equal to a streaming aggregate, by its changed rows."""
     table = UpsertTable(totals.sparkSession, path, totals.schema, newest_per_key(*key))
-    return for_each_batch(totals, table.upsert, table.read, "update")
+    return for_each_batch(totals, path, table.upsert, table.read, "update")
+
+
+def merge_into_table(rows: DataFrame, path: str, merge: Merge) -> StreamJob:
+    """A job that keeps a stored table equal to ``merge`` of all rows so far.
+
+    Each micro-batch is merged on its own and added. There is no state, and no row is ever too late.
+    """
+    spark = rows.sparkSession
+    table = UpsertTable(spark, path, merge(no_rows(spark, rows.schema)).schema, merge)
+    return for_each_batch(rows, path, lambda new, n: table.upsert(merge(new), n), table.read)
 
 
 def arriving_orders(
@@ -130,3 +157,11 @@ def arriving_orders(
     """
     orders = decode_messages(messages, order_fields(*fields)).withWatermark("arrived_at", wait)
     return orders if keep is None else orders.where(F.when(keep, F.col("arrived_at")).isNotNull())
+
+
+def _pair(checkpoint: Folder, output: Folder) -> None:
+    [mark] = checkpoint.find(f"{_PAIRING}*") or [f"{_PAIRING}{uuid.uuid4().hex}"]
+    if output.find(f"{_PAIRING}*") not in ([], [mark]):
+        raise FileExistsError(f"'{output.path}' was written with another checkpoint")
+    checkpoint.child(mark).create()
+    output.child(mark).create()

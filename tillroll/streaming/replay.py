@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,33 +18,40 @@ _MESSAGES_PER_TASK = 1_000_000
 
 def replay(
     messages: DataFrame,
-    make_job: Callable[[DataFrame, str], StreamJob],
+    make_job: Callable[..., StreamJob],
     min_deliveries: int = 2,
     messages_per_delivery: int = 200_000_000,
+    **other_topics: DataFrame,
 ) -> DataFrame:
     """Feed all ``messages`` to a job in arrival order and return its result.
 
-    ``make_job`` is given the message stream and an output folder. The messages are delivered in
-    consecutive spans of arrival time, which keeps the job's open windows few however long the
-    capture is. For each delivery the job resumes from its checkpoint.
+    ``make_job`` is given the message stream, an output folder and, by name, the streams of any
+    ``other_topics``. The messages are delivered in consecutive spans of arrival time, which keeps
+    the job's open windows few however long the capture is. For each delivery the job resumes from
+    its checkpoint.
     """
     spark = messages.sparkSession
     root = Folder(spark, scratch_folder(spark, "replay"))
-    pending, topic = root.child("pending"), root.child("topic")
+    pending, topics = root.child("pending"), root.child("topics")
+    captures = {"messages": messages, **other_topics}
 
     arrival = F.unix_millis("arrived_at")
-    count, first, last = messages.agg(F.count("*"), F.min(arrival), F.max(arrival) + 1).first()
+    arrivals = reduce(DataFrame.union, (rows.select("arrived_at") for rows in captures.values()))
+    count, first, last = arrivals.agg(F.count("*"), F.min(arrival), F.max(arrival) + 1).first()
     deliveries = max(min_deliveries, math.ceil(count / messages_per_delivery))
-    delivery = F.width_bucket(arrival, F.lit(first), F.lit(last), deliveries)
-    messages.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(pending.path)
-
-    topic.create()
-    job = make_job(FolderTopic(topic.path).stream(spark), root.child("output").path)
+    delivery = F.width_bucket(arrival, F.lit(first), F.lit(last), deliveries).alias("delivery")
+    streams = {}
+    for name, rows in captures.items():
+        rows.select("*", delivery).write.partitionBy("delivery").parquet(pending.child(name).path)
+        topics.child(name).create()
+        streams[name] = FolderTopic(topics.child(name).path).stream(spark)
+
+    job = make_job(streams.pop("messages"), root.child("output").path, **streams)
     # Spark cannot resize the state as it runs, but here the size of the input is known.
     width = max(spark.sparkContext.defaultParallelism, count // deliveries // _MESSAGES_PER_TASK)
     with session_defaults(spark, {SHUFFLE_PARTITIONS: str(width)}):
         for number in range(1, deliveries + 1):
-            for name in pending.find(f"delivery={number}"):
-                pending.child(name).move_to(topic.child(name))
+            for name in pending.find(f"*/delivery={number}"):
+                pending.child(name).move_to(topics.child(name))
             job.catch_up(root.child("checkpoint").path)
     return job.result()

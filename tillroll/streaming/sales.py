@@ -13,9 +13,9 @@ from tillroll.operators.ordering import top_n
 from tillroll.streaming.feeds import first_sightings
 from tillroll.streaming.job import (
     StreamJob,
+    append_per_batch,
     append_to_files,
     arriving_orders,
-    finish_closed_windows,
     for_each_batch,
 )
 
@@ -23,7 +23,7 @@ from tillroll.streaming.job import (
 def sales_summary(messages: DataFrame, output: str) -> StreamJob:
     """Keep the per-product sales summary equal to the batch job's over all messages so far."""
     stored = StoredSummary(messages.sparkSession, output)
-    return for_each_batch(first_sightings(messages), stored.absorb, stored.read, "update")
+    return for_each_batch(first_sightings(messages), output, stored.absorb, stored.read, "update")
 
 
 def category_sales(
@@ -53,7 +53,7 @@ def category_sales(
             .agg(*(F.sum(name).alias(name) for name in figures))
         )
 
-    return finish_closed_windows(per_product, per_category, output)
+    return append_per_batch(per_product, per_category, output)
 
 
 def top_products(
@@ -72,7 +72,7 @@ def top_products(
         best = top_n(closed, ["window_start"], [F.desc("units"), "product_id"], n, "sales_rank")
         return best.select("window_start", "sales_rank", "product_id", "units")
 
-    return finish_closed_windows(units, ranking, output)
+    return append_per_batch(units, ranking, output)
 
 
 def seller_sessions(
