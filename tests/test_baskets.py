@@ -74,3 +74,21 @@ def test_families_follow_long_chains_and_ignore_weak_links(spark):
     families = product_families(as_orders(spark, list(itertools.pairwise(chain)) * 2 + weak))
     in_chain = [(name, "c00", 30, 1 if name in ("c00", "c29") else 2) for name in chain]
     assert_same_rows(families, [*in_chain, ("popular", "popular", 1, 0), ("rare", "rare", 1, 0)])
+
+
+def test_products_too_rare_to_count_make_no_pairs_in_overlapping_large_baskets(spark):
+    staples = [f"staple{n}" for n in range(10)]
+    baskets = [[*staples, *(f"g{200 * n + step}" for step in range(400))] for n in range(20)]
+    shared = shared_baskets(basket_items(as_orders(spark, baskets)), min_baskets=3)
+    assert shared.count() == len(baskets) * len(sets_in([staples], 2))
+
+
+def test_a_share_of_baskets_rules_out_unequal_partners_and_loses_no_strong_pair(spark):
+    rng, goods = random.Random(5), [f"g{n}" for n in range(70)]
+    baskets = [["bread", *rng.sample(goods, 40)] for _ in range(12)] + [["bread"]] * 30
+    shared = shared_baskets(basket_items(as_orders(spark, baskets)), min_baskets=2, min_percent=70)
+    found, singles = Counter(row[1:] for row in rows_of(shared)), sets_in(baskets, 1)
+    pairs = sets_in(baskets, 2)
+    strong = [ids for ids, n in pairs.items() if 10 * n >= 7 * max(singles[p,] for p in ids)]
+    assert strong and all(found[ids] == pairs[ids] for ids in strong)
+    assert not any("bread" in ids for ids in found)

@@ -5,6 +5,7 @@ count, yet a large basket is never expanded into all its pairs. Two products tha
 baskets share one that is not among the ``t - 1`` largest of either. So each product sets its
 ``t - 1`` largest baskets aside, pairs are proposed by the rest, and the baskets set aside are
 only searched for proposed pairs (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006).
+Products in fewer than ``t`` baskets are left out before anything is paired.
 """
 
 from functools import reduce
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.orders import is_sale
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup
-from tillroll.operators.ordering import top_n
+from tillroll.operators.ordering import with_running_totals
 from tillroll.operators.selection import known
 from tillroll.scratch import materialize
 
@@ -25,6 +26,9 @@ SMALL_BASKET = 32
 _ITEM = ("order_id", "product_id")
 _PAIR = ("product_a", "product_b")
 
+# A product, the number of its baskets, and how many of those a partner needs to share.
+_PRODUCT = ("product_id", "baskets", "needed")
+
 
 def bought_together(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs that share at least ``min_baskets`` baskets, and their lift over chance."""
@@ -44,7 +48,7 @@ def product_families(orders: DataFrame, min_baskets: int = 2, min_percent: int =
     one's baskets.
     """
     items = basket_items(orders)
-    pairs = _count_pairs(shared_baskets(items, min_baskets), min_baskets)
+    pairs = _count_pairs(shared_baskets(items, min_baskets, min_percent), min_baskets)
     strong = F.col("pair_baskets") * 100 >= F.greatest("baskets_a", "baskets_b") * min_percent
     links = _with_basket_counts(pairs, items).where(strong).select(*_PAIR).toDF("a", "b")
     links = materialize(links, "links")
@@ -70,14 +74,15 @@ def frequent_sets(orders: DataFrame, min_baskets: int = 5, max_size: int = 5) ->
     """The sets of three to ``max_size`` products that at least ``min_baskets`` baskets contain.
 
     Sets grow one product at a time. Within a basket, only two frequent sets that differ in their
-    last product are combined, so the work follows the frequent sets and not the basket's size.
+    last product are combined, and only if those two products are a frequent pair. So the work
+    follows the frequent sets and not the basket's size.
     """
-    found = materialize(shared_baskets(basket_items(orders), min_baskets), "pairs")
-    pairs = materialize(_count_pairs(found, min_baskets).select(*_PAIR), "frequent-pairs")
-    found = lookup(found, _anchored(pairs), *_PAIR, how="inner")
+    shared = shared_baskets(basket_items(orders), min_baskets)
+    pairs = materialize(_count_pairs(shared, min_baskets).select(*_PAIR), "frequent-pairs")
+    found = materialize(lookup(shared, _anchored(pairs), *_PAIR, how="inner").drop(*_PAIR), "sets-2")
     levels = []
     for size in range(3, max_size + 1):
-        found = materialize(_extended(found.select("order_id", "stem", "last")), f"sets-{size}")
+        found = materialize(_extended(found, pairs), f"sets-{size}")
         counts = found.groupBy("stem", "last").agg(F.count("*").alias("basket_count"))
         levels.append(counts.where(F.col("basket_count") >= min_baskets))
         found = lookup(found, levels[-1], "stem", "last", how="left_semi")
@@ -90,36 +95,38 @@ def frequent_sets(orders: DataFrame, min_baskets: int = 5, max_size: int = 5) ->
 
 
 def basket_items(orders: DataFrame) -> DataFrame:
-    """One row per basket and product, with the ``basket_size``, as a scratch table."""
+    """One row per basket and product, as a scratch table."""
     items = known(orders.where(is_sale()), *_ITEM).select(*_ITEM).distinct()
-    sizes = items.groupBy("order_id").agg(F.count("*").alias("basket_size"))
-    return materialize(lookup(items, sizes, "order_id"), "basket-items")
+    return materialize(items, "basket-items")
 
 
-def shared_baskets(items: DataFrame, min_baskets: int) -> DataFrame:
+def shared_baskets(items: DataFrame, min_baskets: int, min_percent: int = 0) -> DataFrame:
     """Rows of (``order_id``, ``product_a``, ``product_b``), the smaller product first.
 
-    A pair that shares at least ``min_baskets`` baskets has one row for each of them. Other pairs
-    may be missing.
+    A pair that shares at least ``min_baskets`` baskets, and ``min_percent`` of each one's baskets,
+    has one row for each of them. Other pairs may be missing.
     """
+    needed = F.greatest(F.lit(min_baskets), F.ceil(F.col("baskets") * min_percent / 100))
+    common = _basket_counts(items).withColumn("needed", needed).where("baskets >= needed")
+    items = materialize(_sized(lookup(items, common, "product_id", how="inner")), "common-items")
     is_small = F.col("basket_size") <= SMALL_BASKET
-    small = items.where(is_small & (F.col("basket_size") > 1))
+    in_small = _paired_in_arrays(items.where(is_small & (F.col("basket_size") > 1)))
     large = items.where(~is_small)
-    largest_first = [F.desc("basket_size"), "order_id"]
-    aside = top_n(large, ["product_id"], largest_first, min_baskets - 1, "place").select(*_ITEM)
-    rest = large.select(*_ITEM).join(aside, list(_ITEM), "left_anti")
-    rest_sizes = rest.groupBy("order_id").agg(F.count("*").alias("basket_size"))
-    proposed = _paired_in_tiles(small.unionByName(lookup(rest, rest_sizes, "order_id")))
-
+    if large.isEmpty():
+        return in_small
+
+    ranked = large.withColumns({"largest_first": -F.col("basket_size"), "one": F.lit(1)})
+    ranked = with_running_totals(ranked, ["product_id"], ["largest_first", "order_id"], ["one"])
+    is_aside = (F.col("running_one") < F.col("needed")).alias("is_aside")
+    large = materialize(ranked.select(*_ITEM, "baskets", "needed", is_aside), "large-baskets")
+    proposed = in_small.union(_paired_in_tiles(_sized(large.where("not is_aside"))))
     partners = (
         proposed.select(*_PAIR)
         .distinct()
         .select(F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias("product_id", "partner"))
     )
-    baskets_aside = aside.groupBy("product_id").agg(F.collect_list("order_id").alias("order_ids"))
     recovered = (
-        lookup(partners, baskets_aside, "product_id", how="inner")
-        .withColumn("order_id", F.explode("order_ids"))
+        partners.join(large.where("is_aside").select(*_ITEM), "product_id")
         .join(large.withColumnRenamed("product_id", "partner"), ["order_id", "partner"], "semi")
         .select(
             "order_id",
@@ -131,23 +138,39 @@ def shared_baskets(items: DataFrame, min_baskets: int) -> DataFrame:
     return proposed.unionByName(recovered)
 
 
+def _sized(items: DataFrame) -> DataFrame:
+    sizes = items.groupBy("order_id").agg(F.count("*").alias("basket_size"))
+    return lookup(items, sizes, "order_id")
+
+
+def _paired_in_arrays(items: DataFrame) -> DataFrame:
+    """Pair up the items of baskets that hold at most ``SMALL_BASKET``."""
+    later = F.slice("products", F.col("place") + 2, SMALL_BASKET)
+    return _promising(
+        items.groupBy("order_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*_PRODUCT))).alias("products"))
+        .select("*", F.posexplode("products").alias("place", "a"))
+        .withColumn("b", F.explode(later))
+    )
+
+
 def _paired_in_tiles(items: DataFrame) -> DataFrame:
     """Pair up items by basket, with about ``SMALL_BASKET`` of them on each side of a join key."""
     tiles = F.ceil(F.col("basket_size") / SMALL_BASKET)
-    own_tile = F.pmod(F.xxhash64("product_id"), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    product = F.col("product_id")
-    left = items.select(
-        "order_id", product.alias("product_a"), own_tile.alias("row"), every_tile.alias("column")
-    )
-    right = items.select(
-        "order_id", product.alias("product_b"), every_tile.alias("row"), own_tile.alias("column")
-    )
-    return (
-        left.join(right, ["order_id", "row", "column"])
-        .where(F.col("product_a") < F.col("product_b"))
-        .select("order_id", *_PAIR)
-    )
+    own = F.pmod(F.xxhash64("product_id"), tiles)
+    every = F.explode(F.sequence(F.lit(0), tiles - 1))
+    product = F.struct(*_PRODUCT)
+    left = items.select("order_id", product.alias("a"), own.alias("row"), every.alias("column"))
+    right = items.select("order_id", product.alias("b"), every.alias("row"), own.alias("column"))
+    pairs = left.join(right, ["order_id", "row", "column"])
+    return _promising(pairs.where(F.col("a.product_id") < F.col("b.product_id")))
+
+
+def _promising(pairs: DataFrame) -> DataFrame:
+    """The pairs whose rarer product is in as many baskets as the two need to share."""
+    enough = F.least("a.baskets", "b.baskets") >= F.greatest("a.needed", "b.needed")
+    named = pairs.where(enough).select("order_id", "a.product_id", "b.product_id")
+    return named.toDF("order_id", *_PAIR)
 
 
 def _count_pairs(shared: DataFrame, min_baskets: int) -> DataFrame:
@@ -155,8 +178,12 @@ def _count_pairs(shared: DataFrame, min_baskets: int) -> DataFrame:
     return counts.where(F.col("pair_baskets") >= min_baskets)
 
 
+def _basket_counts(items: DataFrame) -> DataFrame:
+    return items.groupBy("product_id").agg(F.count("*").alias("baskets"))
+
+
 def _with_basket_counts(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    return _for_both(pairs, items.groupBy("product_id").agg(F.count("*").alias("baskets")))
+    return _for_both(pairs, _basket_counts(items))
 
 
 def _for_both(pairs: DataFrame, figures: DataFrame) -> DataFrame:
@@ -188,13 +215,11 @@ def _anchored(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _extended(sets: DataFrame) -> DataFrame:
-    return (
-        sets.join(sets.withColumnRenamed("last", "added"), ["order_id", "stem"])
-        .where(F.col("last") < F.col("added"))
-        .select(
-            "order_id",
-            F.array_append("stem", F.col("last")).alias("stem"),
-            F.col("added").alias("last"),
-        )
+def _extended(sets: DataFrame, frequent_pairs: DataFrame) -> DataFrame:
+    left, right = (sets.select("order_id", "stem", F.col("last").alias(name)) for name in _PAIR)
+    siblings = left.join(right, ["order_id", "stem"]).where("product_a < product_b")
+    return lookup(siblings, frequent_pairs, *_PAIR, how="left_semi").select(
+        "order_id",
+        F.array_append("stem", F.col("product_a")).alias("stem"),
+        F.col("product_b").alias("last"),
     )
