@@ -153,7 +153,7 @@ def measures(docs: DataFrame) -> DataFrame:
     """
 
     def matches(pattern: str) -> Column:
-        return F.regexp_count("text", F.lit(pattern))
+        return F.regexp_count("outline", F.lit(pattern))
 
     sentence_end = r"""[.!?…。！？]["'”’»)]*+"""
     counts = {
@@ -161,7 +161,7 @@ def measures(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": matches(r"[#*$%&|<>]"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_in_repeated_phrases(F.col("words")),
+        "n_repeat_words": _words_in_repeated(F.col("phrases")),
         "n_lines": F.size("lines"),
         "n_closed_lines": matches(rf"{sentence_end}[^\S\n]*+(?![^\n])"),
         "n_sentences": matches(rf"{sentence_end}(?!\S)"),
@@ -170,31 +170,54 @@ def measures(docs: DataFrame) -> DataFrame:
         "n_capitals": matches(r"\p{Lu}"),
     }
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    # No pattern tells a run of lower-case words from one letter, so they search a far shorter text.
+    outline = F.regexp_replace("text", r"\p{Ll}[\p{Ll} ]*\p{Ll}", "a")
     return (
         keyed(docs)
         .fillna({"text": ""})
-        .withColumns({"words": words("text"), "lines": lines})
+        .withColumns({"words": words("text"), "lines": lines, "outline": outline})
+        .withColumn("tags", _phrase_tags(F.col("words")))
+        .withColumn("phrases", _suspect_phrases(F.col("words"), F.col("tags")))
         .select(*KEY, *(count.cast("long").alias(name) for name, count in counts.items()))
     )
 
 
-def _words_in_repeated_phrases(words: Column) -> Column:
-    """Sort a text's phrases, so that equal ones are neighbours, and count the words they cover."""
-    count = F.size(words) - 2
-    shifted = [F.slice(words, 1 + shift, count).alias(name) for shift, name in enumerate("abc")]
-    phrases = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("at")))
+def _phrase(words: Column, at: Column) -> list[Column]:
+    """The three words from a position on. Those beyond the end are null, and so equal nothing."""
+    return [F.get(words, at), F.get(words, at + 1), F.get(words, at + 2)]
 
-    def covered(phrases: Column) -> Column:
-        def equals(phrase: Column, index: Column) -> Column:
-            other = F.get(phrases, index)
-            return (phrase.c == other.c) & (phrase.b == other.b) & (phrase.a == other.a)
 
-        repeated = F.filter(phrases, lambda p, i: equals(p, i - 1) | equals(p, i + 1))
-        places = F.flatten(F.transform(repeated, lambda p: F.array(p.at, p.at + 1, p.at + 2)))
-        return F.size(F.array_distinct(places))
+def _phrase_tags(words: Column) -> Column:
+    """Each phrase as one long, its hash above its position, sorted. Longs sort faster than words."""
+    tags = F.transform(words, lambda _, at: F.shiftleft(F.xxhash64(*_phrase(words, at)), 32) + at)
+    return F.sort_array(tags)
 
-    # As the argument of a lambda the sorted array is computed once, not for each of its elements.
-    return F.when(count > 1, F.transform(F.array(phrases), covered)[0]).otherwise(0)
+
+def _suspect_phrases(words: Column, tags: Column) -> Column:
+    """The phrases that share their hash with another, spelled out and sorted by their words."""
+
+    def same_hash(tag: Column, index: Column) -> Column:
+        return F.shiftright(tag.bitwiseXOR(F.get(tags, index)), 32) == 0
+
+    def spelled_out(tag: Column) -> Column:
+        at = tag.bitwiseAND(2**32 - 1).cast("int")
+        named = (word.alias(name) for word, name in zip(_phrase(words, at), "abc"))
+        return F.struct(*named, at.alias("at"))
+
+    suspects = F.filter(tags, lambda tag, i: same_hash(tag, i - 1) | same_hash(tag, i + 1))
+    return F.sort_array(F.transform(suspects, spelled_out))
+
+
+def _words_in_repeated(phrases: Column) -> Column:
+    """The number of words covered by those sorted phrases that equal a neighbour word for word."""
+
+    def equals(phrase: Column, index: Column) -> Column:
+        other = F.get(phrases, index)
+        return (phrase.c == other.c) & (phrase.b == other.b) & (phrase.a == other.a)
+
+    repeated = F.filter(phrases, lambda p, i: equals(p, i - 1) | equals(p, i + 1))
+    places = F.flatten(F.transform(repeated, lambda p: F.array(p.at, p.at + 1, p.at + 2)))
+    return F.size(F.array_distinct(places))
 
 
 def _accuracy(documents: Mapping[tuple[int, ...], float], rule: int, label: int) -> float:
