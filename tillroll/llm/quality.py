@@ -101,7 +101,8 @@ def judge_quality(
 ) -> DataFrame:
     """Per input row: its key, its ``measures``, the rules' ``votes`` and the verdict.
 
-    - ``p_good``: the posterior probability of good quality, by a model fitted on all rows.
+    - ``p_good``: the posterior probability of good quality, by a model fitted on all rows that it
+      has to decide. With those that fail anyway it would learn that poor means short.
     - ``base_failed``: under 50 words, or over half of them in repeated three-word phrases.
     - ``kept``: not ``base_failed``, and ``p_good`` is at least ``min_probability``.
 
@@ -114,9 +115,10 @@ def judge_quality(
     ballots = materialize(measures(docs), "quality-measures").withColumn(
         "votes", F.array(*(rule.vote() for rule in rules))
     )
-    tally = {tuple(votes): count for votes, count in ballots.groupBy("votes").count().collect()}
-    p_good = fit_label_model(tally, len(rules)).posterior_of(F.col("votes"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (2 * F.col("n_repeat_words") > F.col("n_words"))
+    counted = ballots.where(~base_failed).groupBy("votes").count().collect()
+    tally = {tuple(votes): count for votes, count in counted}
+    p_good = fit_label_model(tally, len(rules)).posterior_of(F.col("votes"))
     kept = ~base_failed & (p_good >= min_probability)
     return ballots.withColumns({"p_good": p_good, "base_failed": base_failed, "kept": kept})
 
