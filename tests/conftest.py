@@ -39,6 +39,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The marketplace's tables at a scale that has all kinds of dirt and enough to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

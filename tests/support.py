@@ -100,6 +100,18 @@ def stop_before_write(monkeypatch, number: int) -> None:
     monkeypatch.setattr(AppendTable, "append", interrupted)
 
 
+def stop_after_write(monkeypatch, number: int) -> None:
+    """Let the so-manieth write from now on complete, and stop the job before it can note that."""
+    append, writes = AppendTable.append, itertools.count(1)
+
+    def interrupted(table: AppendTable, rows: DataFrame, batch: int) -> None:
+        append(table, rows, batch)
+        if next(writes) == number:
+            raise InterruptedError("stopped midway")
+
+    monkeypatch.setattr(AppendTable, "append", interrupted)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A result's rows, with instants as naive UTC times."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]

@@ -17,8 +17,8 @@ from tests.support import (
 from tillroll.functions.times import duration, order_day, order_time
 from tillroll.plans.orders import publish_order_messages
 from tillroll.schemas import ORDER
-from tillroll.sources.decoding import decode_messages
-from tillroll.sources.files import FileSource
+from tillroll.sources.decoding import decode_lines, decode_messages
+from tillroll.sources.files import FileSource, read_lines
 from tillroll.sources.warehouse import read_table
 
 # A text, and the location and price that it holds.
@@ -51,6 +51,25 @@ def test_messages(spark):
     ]
 
 
+def test_files_lines_and_messages_keep_the_text_of_a_number(spark, tmp_path):
+    numbers = ["1.50", "1e3", "12345678.5"]
+    texts = [f'{{"product_id": {number}, "price": 1.50}}' for number in numbers]
+    path = write_json_lines(tmp_path / "orders.json", texts)
+    messages = spark.createDataFrame(as_messages((0, text.encode()) for text in texts))
+    for orders in (
+        FileSource([path], ORDER).read(spark),
+        decode_lines(read_lines(spark, [path])),
+        decode_messages(messages),
+    ):
+        assert_same_rows(orders.select("product_id", "price"), [(text, 1.5) for text in numbers])
+
+
+def test_files_and_lines_agree_on_lines_of_white_space(spark, tmp_path):
+    path = write_json_lines(tmp_path / "orders.json", [order(), "", " \t", "\f", "\v "])
+    from_lines = decode_lines(read_lines(spark, [path])).select(ORDER.names)
+    assert_same_rows(from_lines, FileSource([path], ORDER).read(spark))
+
+
 def test_decimals_come_from_numbers_and_plain_decimal_text(spark, tmp_path):
     prices = {1.005: "1.01", "-1.005": "-1.01", "12,50": None, "1e1": None, 100: None, True: None}
     path = write_json_lines(tmp_path / "prices.json", [{"price": price} for price in prices])

@@ -42,10 +42,16 @@ def test_the_trailing_week_counts_calendar_days(spark):
     assert rows_of(daily.orderBy("order_day").select("net_units_7d")) == [(1,), (2,), (2,), (1,)]
 
 
-def test_a_reversal_takes_back_one_unit_of_its_own_order(spark):
+def test_a_reversal_takes_back_one_unit_of_its_own_order_and_price(spark):
     rows = [order(), order(price=20.0), order(status="Returned")]
     rows += [order(order_id="never placed", status="Cancelled")]
-    assert rows_of(sales.settled_sales(orders_frame(spark, rows))) == [("p1", 2, 1, 30.0, 15.0, 1)]
+    assert rows_of(sales.settled_sales(orders_frame(spark, rows))) == [("p1", 2, 1, 30.0, 20.0, 1)]
+
+
+def test_a_reversal_undoes_neither_a_later_sale_nor_one_without_an_order(spark):
+    rows = [after(0, status="Returned"), after(1)]
+    rows += [after(0, order_id=None), after(1, order_id=None, status="Returned")]
+    assert rows_of(sales.settled_sales(orders_frame(spark, rows))) == [("p1", 2, 2, 20.0, 20.0, 2)]
 
 
 def test_a_product_that_starts_exactly_on_a_threshold_is_in_the_lower_class(spark):
@@ -127,7 +133,7 @@ def test_a_seller_counts_once_in_every_window_that_holds_them(spark):
 def test_a_longer_wait_misses_fewer_messages(spark):
     orders = arrived(spark, (300, after(0)), (310, after(0)), (311, after(0)), (311, after(300)))
     missed = delivery.missed_by_wait(orders, waits=[0, 10, 11])
-    assert_same_rows(missed, [(0, 4, 2, 2, 1), (10, 4, 1, 2, 1), (11, 4, 0, 2, 0)])
+    assert_same_rows(missed, [(0, 4, 2, 2, 1, 4), (10, 4, 1, 2, 1, 4), (11, 4, 0, 2, 0, 3)])
 
 
 def test_a_record_needs_the_wait_that_reaches_its_last_copy(spark):

@@ -65,7 +65,7 @@ def test_a_small_division_is_one_file_however_many_tasks_hold_its_rows(spark, tm
     assert len(list(tmp_path.rglob("part-*"))) == 2
 
 
-def test_snapshots_keep_the_rows_and_a_run_clears_only_its_own_batches(spark, tmp_path):
+def test_layers_keep_the_rows_and_a_run_clears_only_its_own_batches(spark, tmp_path):
     def versions(batch: int):
         return spark.range(batch, batch + 2, 1, 1).withColumn("version", F.lit(batch))
 
@@ -79,7 +79,18 @@ def test_snapshots_keep_the_rows_and_a_run_clears_only_its_own_batches(spark, tm
     assert_same_rows(new_run().read(), [*((n, n) for n in range(6)), (6, 5)])
     assert_same_rows(table.read(keys=spark.range(3, 4)), [(3, 3)])
     assert names_in(tmp_path / "changes") == ["batch=0", "batch=4", "batch=5"]
-    assert names_in(tmp_path / "snapshots") == ["batch=3", "batch=5"]
+    assert names_in(tmp_path / "layers/after=-1") == ["batch=3", "batch=5"]
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    def versions(count: int, batch: int):
+        return spark.range(0, count, 1, 1).withColumn("version", F.lit(batch))
+
+    table = UpsertTable(spark, str(tmp_path), versions(1, 0).schema, newest_per_key("id"), 2)
+    for batch, count in enumerate([50_000, 1, 1, 1, 1, 1]):
+        table.upsert(versions(count, batch), batch)
+    assert names_in(tmp_path / "layers/after=-1") == ["batch=1"]
+    assert_same_rows(table.read().groupBy("version").count(), [(0, 49_999), (5, 1)])
 
 
 def test_topic_addresses():

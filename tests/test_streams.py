@@ -3,6 +3,7 @@
 The unreadable messages are made up for the tests.
 """
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -17,15 +18,19 @@ from tests.support import (
     at,
     on_day,
     order,
+    orders_frame,
     products_frame,
     rows_of,
+    stop_after_write,
     stop_before_write,
     written_at,
 )
 from tillroll.operators.activity import Windows
+from tillroll.operators.delivery import missed_by_wait
+from tillroll.sources.decoding import decode_messages, encode_orders
 from tillroll.sources.files import FileTarget
 from tillroll.sources.topics import FolderTopic
-from tillroll.streaming import activity, alerts, feeds, sales
+from tillroll.streaming import activity, alerts, enrichment, feeds, sales
 
 JUNK = b"<html>"
 
@@ -105,9 +110,18 @@ def test_untimely_messages_are_set_aside_and_close_no_window(spark, tmp_path, de
 
 
 def test_complete_orders_can_be_printed(spark, tmp_path, topic):
-    pq.write_table(as_messages([(0, order())]), f"{topic.path}/0.parquet")
+    arrivals = [(0, order()), (0, order(order_id="unpriced", price=None))]
+    pq.write_table(as_messages(arrivals), f"{topic.path}/0.parquet")
     job = feeds.parsed_orders(topic.stream(spark), feeds.CONSOLE)
-    job.catch_up(str(tmp_path / "checkpoint"))
+    jvm = spark._jvm
+    console = getattr(getattr(jvm.scala, "Console$"), "MODULE$")
+    usual, printed = console.out(), jvm.java.io.ByteArrayOutputStream()
+    console.setOutDirect(jvm.java.io.PrintStream(printed))
+    try:
+        job.catch_up(str(tmp_path / "checkpoint"))
+    finally:
+        console.setOutDirect(usual)
+    assert "|Harbour " in printed.toString() and "unpriced" not in printed.toString()
     assert job.result().count() == 0 and (tmp_path / "checkpoint/main/commits/0").exists()
 
 
@@ -126,19 +140,19 @@ def test_a_retry_is_recognised_however_late_it_comes(deliver):
     assert_same_rows(records.select("price"), [(0.0,), (10.0,)])
 
 
-@pytest.mark.parametrize("write", [1, 2, 3])
-def test_the_summary_counts_nothing_twice_after_a_stop_within_a_batch(deliver, monkeypatch, write):
+@pytest.mark.parametrize("stop", [stop_before_write, stop_after_write])
+def test_the_summary_counts_nothing_twice_after_a_stop_within_a_batch(deliver, monkeypatch, stop):
     deliver(sales.sales_summary, (0, on_day(1, price=4.0)))
-    stop_before_write(monkeypatch, write)
+    stop(monkeypatch, 1)
     with pytest.raises(StreamingQueryException, match="stopped midway"):
         deliver(sales.sales_summary, (1, on_day(1, price=4.0)), (2, on_day(2, price=6.0)))
     assert rows_of(deliver(sales.sales_summary)) == [("p1", 2, 10.0, 2, 10.0, 5.0, "Harbour")]
 
 
-@pytest.mark.parametrize("write", [1, 2])
-def test_no_price_change_is_repeated_after_a_stop_within_a_batch(deliver, monkeypatch, write):
+@pytest.mark.parametrize("stop", [stop_before_write, stop_after_write])
+def test_no_price_change_is_repeated_after_a_stop_within_a_batch(deliver, monkeypatch, stop):
     job = alerts.price_changes
-    stop_before_write(monkeypatch, write)
+    stop(monkeypatch, 1)
     with pytest.raises(StreamingQueryException, match="stopped midway"):
         deliver(job, (0, order(price=4.0)), (1, order(price=6.0)))
     changes = deliver(job, (2, order(price=6.0)), (3, order(price=5.0)))
@@ -194,3 +208,59 @@ def test_a_job_runs_until_it_is_stopped(spark, tmp_path, topic):
         finally:
             query.stop()
         running.result(timeout=60)
+
+
+def test_a_partition_three_days_behind_is_counted_in_full(deliver):
+    today = 3 * 86400
+    deliver(feeds.feed_health, (0, JUNK), (today, JUNK))
+    figures = deliver(feeds.feed_health, (1, JUNK), (2, None))
+    counted = figures.select("minute_start", "message_count", "last_offset")
+    assert_same_rows(counted, [(at(0), 3, 3), (at(today), 1, 1)])
+
+
+def test_an_output_refuses_another_checkpoint(spark, tmp_path, topic, deliver):
+    deliver(feeds.dedup_orders, (0, order()))
+    job = feeds.dedup_orders(topic.stream(spark), str(tmp_path / "output"))
+    with pytest.raises(FileExistsError, match="another checkpoint"):
+        job.catch_up(str(tmp_path / "fresh-checkpoint"))
+
+
+def test_by_the_wall_clock_each_product_counts_in_five_windows(deliver):
+    def job(messages, output):
+        return activity.location_activity_with_pending(activity.by_wall_clock(messages), output)
+
+    windows = deliver(job, (0, order()), (9000, order()), (0, order(product_id=None))).collect()
+    assert len({row.msg_key for row in windows}) == 5
+    assert [json.loads(row.msg_value)["product_count"] for row in windows] == [2] * 5
+
+
+@pytest.mark.parametrize(("wait", "late"), [(20, 3), (60, 1)])
+def test_the_lateness_report_foretells_what_is_set_aside(spark, tmp_path, topic, deliver, wait, late):
+    arrivals = [(delay, order(order_date=written_at(0))) for delay in (20, 21, 60, 61)]
+    deliver(activity.order_time_activity, *arrivals, windows=Windows(wait=f"{wait} seconds"))
+    aside = spark.read.parquet(str(tmp_path / "output/set_aside")).where("timing = 'late'")
+    report = missed_by_wait(decode_messages(topic.read(spark)), [wait]).first()
+    assert report.set_aside_count == aside.count() == late
+
+
+def test_orders_get_the_record_in_force_whichever_topic_is_read_ahead(spark, tmp_path, deliver):
+    products = FolderTopic(str(tmp_path / "products"))
+    (tmp_path / "products").mkdir()
+
+    def brands_after(records: dict, *orders_at: int):
+        listings = [(when, {"productid": "p1", "brandname": name}) for when, name in records.items()]
+        pq.write_table(as_messages(listings, min(records)), f"{products.path}/{min(records)}.parquet")
+        arrivals = [(when, order()) for when in orders_at]
+        orders = deliver(enrichment.enriched_orders, *arrivals, products=products.stream(spark))
+        return [row.brandname for row in orders.orderBy("arrived_at").collect()]
+
+    assert brands_after({10: "old", 40: "new"}, 5, 30) == [None, "old"]
+    assert brands_after({20: "between"}, 10, 50) == [None, "old", "between", "new"]
+
+
+def test_published_history_reaches_a_stream_in_time_order(spark, topic, deliver):
+    history = [on_day(3, price=2.0), on_day(1, price=9.0), on_day(2, price=5.0)]
+    topic.publish(encode_orders(orders_frame(spark, history)))
+    changes = deliver(alerts.price_changes).orderBy("msg_offset").collect()
+    assert [(row.change, row.price) for row in changes] == [("rice", 9), ("fall", 5), ("fall", 2)]
+    assert len({row.msg_offset for row in changes} - {None}) == 3
