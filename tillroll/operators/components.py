@@ -6,6 +6,9 @@ passes whatever its diameter (Bögeholz, Brand and Todor, "In-database connected
 analysis", ICDE 2020).
 """
 
+from collections.abc import Hashable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +16,21 @@ from tillroll.operators.joins import lookup
 from tillroll.scratch import Workspace, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the edges (``a``, ``b``) with one node of its ``component``."""
+def connected_components(edges: DataFrame, edges_per_task: int = 200_000) -> DataFrame:
+    """Label each ``node`` of the edges (``a``, ``b``) with one node of its ``component``.
+
+    The last passes would spend a dozen stages each on a handful of rows. So once the graph has
+    shrunk to ``edges_per_task`` edges, one task finishes it, which changes no component.
+    """
     with Workspace() as space:
         edges = space.materialize(edges.select("a", "b"), "edges")
         passes = []
-        while not passes or not edges.isEmpty():
+        while edges.count() > edges_per_task:
             merges = space.materialize(_merges(edges, seed=len(passes)), "merges")
             edges = space.replace(edges, _contracted(edges, merges), "edges")
             passes.append(merges)
         # Later passes are smaller, so following the merges backwards joins the least data.
-        labels = passes.pop().select("node", "component")
+        labels = _remaining_components(edges)
         for merges in reversed(passes):
             labels = lookup(merges, labels.toDF("component", "final"), "component").select(
                 "node", F.coalesce("final", "component").alias("component")
@@ -53,3 +60,22 @@ def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
+
+
+def _remaining_components(edges: DataFrame) -> DataFrame:
+    def union_find(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parents = {}
+
+        def root(node: Hashable) -> Hashable:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parent
+            return node
+
+        for chunk in chunks:
+            for a, b in zip(chunk["a"], chunk["b"]):
+                smaller, larger = sorted([root(a), root(b)])
+                parents[larger] = smaller
+        if nodes := list(parents):
+            yield pd.DataFrame({"node": nodes, "component": [root(node) for node in nodes]})
+
+    return edges.coalesce(1).mapInPandas(union_find, edges.toDF("node", "component").schema)
