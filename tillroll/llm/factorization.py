@@ -35,8 +35,11 @@ class TermSets(NamedTuple):
         positions = np.full(max(self.terms.max(initial=0), vocabulary.max(initial=0)) + 1, -1, "i4")
         positions[vocabulary] = np.arange(len(vocabulary))
         terms = positions[self.terms]
-        known = terms >= 0
-        return TermSets(terms[known], np.bincount(self.rows()[known], minlength=len(self.sizes)))
+        return TermSets(terms, self.sizes).keeping(terms >= 0)
+
+    def keeping(self, kept: np.ndarray) -> "TermSets":
+        """The sets with only those of ``terms`` for which ``kept`` is true."""
+        return TermSets(self.terms[kept], np.bincount(self.rows()[kept], minlength=len(self.sizes)))
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,9 @@ class Training:
     with the label beyond chance get parameters: at most ``max_terms`` that do so alone, by
     ``min_term_score`` standard deviations, and those that do so in a pair. A penalty is the cost
     of a parameter of size one, in units of one example's loss.
+
+    Telling terms come in company, and a few of them would explain the whole sample. So each step
+    hides a share ``dropout`` of every set's terms, and each term learns to speak without the others.
     """
 
     n_factors: int = 8
@@ -54,6 +60,7 @@ class Training:
     min_term_score: float = 3.3
     weight_penalty: float = 0.2
     factor_penalty: float = 0.8
+    dropout: float = 0.4
     steps: int = 300
     learning_rate: float = 0.3
     seed: int = 0
@@ -97,19 +104,20 @@ def fit(sets: TermSets, labels: np.ndarray, training: Training = Training()) ->
     )
     known = sets.within(vocabulary)
 
-    def per_term(values: np.ndarray) -> np.ndarray:
-        return np.bincount(known.terms, np.repeat(values, known.sizes), len(vocabulary))
+    def per_term(shown: TermSets, values: np.ndarray) -> np.ndarray:
+        return np.bincount(shown.terms, np.repeat(values, shown.sizes), len(vocabulary))
 
     bias, weights, *factors = map(_Adam, (machine.bias, machine.weights, *machine.factors))
     for step in range(training.steps):
         rate = training.learning_rate * (1 - step / training.steps)
-        probabilities, sums = machine.forward(known)
+        shown = known.keeping(rng.random(len(known.terms), np.float32) >= training.dropout)
+        probabilities, sums = machine.forward(shown)
         errors = probabilities - labels
-        term_errors = per_term(errors)
+        term_errors = per_term(shown, errors)
         bias.step(errors.sum(), rate, penalty=0)
         weights.step(term_errors, rate, training.weight_penalty)
         for factor, values, total in zip(factors, machine.factors, sums):
-            gradient = per_term(errors * total) - term_errors * values
+            gradient = per_term(shown, errors * total) - term_errors * values
             # A step in a factor moves the weights of all pairs with that term, so it is shorter.
             factor.step(gradient, rate / 4, training.factor_penalty)
     return machine

@@ -18,7 +18,8 @@ from tillroll.scratch import materialize
 # Terms are hashed into this many cells, so no vocabulary of the corpus is ever built.
 N_TERMS = 2**22
 
-_STEM_BYTES = 5
+# Stems let the inflections of a word, seen or not, share what was learnt about it.
+_STEM_BYTES = range(4, 8)
 
 
 def train_toxicity(
@@ -77,10 +78,12 @@ def hashed_terms(text: Column | str) -> Column:
 def _term_sets(texts: list[bytes]) -> TermSets:
     words = Words(texts, FOLDED)
     rows = np.repeat(np.arange(len(texts)), words.counts)
-    # A stem lets the inflections of a word, seen or not, share what was learnt about it.
-    inflected = words.ends - words.starts > _STEM_BYTES
-    stems = scramble(words.hashes(first_bytes=_STEM_BYTES)[inflected])
-    cells = (np.concatenate([words.hashes(), stems]) % np.uint64(N_TERMS)).astype(np.int64)
-    pairs = distinct(np.concatenate([rows, rows[inflected]]) * N_TERMS + cells)
+    owners, hashes = [rows], [words.hashes()]
+    for size in _STEM_BYTES:
+        inflected = words.ends - words.starts > size
+        owners.append(rows[inflected])
+        hashes.append(scramble(words.hashes(first_bytes=size)[inflected]))
+    cells = (np.concatenate(hashes) % np.uint64(N_TERMS)).astype(np.int64)
+    pairs = distinct(np.concatenate(owners) * N_TERMS + cells)
     sizes = np.bincount(pairs // N_TERMS, minlength=len(texts))
     return TermSets((pairs % N_TERMS).astype(np.int32), sizes)
