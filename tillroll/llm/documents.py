@@ -4,8 +4,10 @@ A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Ids may be nu
 findings name a document by ``KEY``: its id together with a hash of its text.
 """
 
+import hashlib
 import string
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,23 @@ def word_count(text: Column | str) -> Column:
     return F.size(words(text)).cast("long")
 
 
+def word_digest(text: Column | str) -> Column:
+    """``n_words``, and the ``sha256`` in hexadecimal of the ``words`` joined by single spaces.
+
+    Splitting bytes in a Python worker costs a fraction of matching every word with a pattern.
+    """
+
+    def digest(text: pa.Scalar) -> tuple[int, str]:
+        found = (text.as_py() or b"").split()
+        return len(found), hashlib.sha256(b" ".join(found)).hexdigest()
+
+    def digests(texts: pa.Array) -> pa.Array:
+        fields = pa.struct({"n_words": pa.int64(), "sha256": pa.string()})
+        return pa.array(map(digest, texts.cast(pa.large_binary())), fields)
+
+    return F.arrow_udf(digests, "struct<n_words: long, sha256: string>")(text)
+
+
 def ascii_lower(text: Column | str) -> Column:
     """The text with A-Z, and no other letters, in lower case."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import warc
 from tillroll.llm.chat import rotate_perspectives
 from tillroll.llm.decontamination import find_contamination
-from tillroll.llm.documents import words
+from tillroll.llm.documents import word_digest
 from tillroll.llm.mixing import plan_mix
 from tillroll.llm.quality import judge_quality
 from tillroll.llm.simhash import near_duplicate_groups
@@ -64,11 +64,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words every document loses to earlier passages, and a digest of those it keeps."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
-    return cleaned.withColumn("kept", words("text")).select(
+    return cleaned.withColumn("kept", word_digest("text")).select(
         "document.doc_id",
-        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        (F.col("kept.n_words") + F.col("n_removed")).alias("n_words"),
         "n_removed",
-        F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
+        F.col("kept.sha256").alias("kept_sha256"),
         "longest_repeat",
     )
 
