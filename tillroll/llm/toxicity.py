@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import FOLDED, Words, distinct, scramble, text_chunks
+from tillroll.llm.arrays import FOLDED, Words, begins_run, distinct, scramble, text_chunks
 from tillroll.llm.documents import KEY, keyed, only
 from tillroll.llm.factorization import FactorizationMachine, TermSets, Training, fit
 from tillroll.operators.joins import lookup
@@ -66,7 +66,7 @@ def toxicity(text: Column | str, machine: FactorizationMachine) -> Column:
 
 
 def hashed_terms(text: Column | str) -> Column:
-    """The distinct cells of a text's words, with A-Z in lower case, and of their stems."""
+    """The distinct cells of a text's words, with A-Z in lower case, their stems and its themes."""
 
     def terms(texts: pa.Array) -> pa.Array:
         cells, sizes = map(np.concatenate, zip(*map(_term_sets, text_chunks(texts))))
@@ -77,13 +77,17 @@ def hashed_terms(text: Column | str) -> Column:
 
 def _term_sets(texts: list[bytes]) -> TermSets:
     words = Words(texts, FOLDED)
-    rows = np.repeat(np.arange(len(texts)), words.counts)
-    owners, hashes = [rows], [words.hashes()]
+    rows, whole = np.repeat(np.arange(len(texts)), words.counts), words.hashes()
+    forms = np.unique(whole ^ scramble(rows.astype(np.uint64)), return_index=True)[1]
+    owners, hashes = [rows[forms]], [whole[forms]]
     for size in _STEM_BYTES:
-        inflected = words.ends - words.starts > size
+        inflected = forms[words.ends[forms] - words.starts[forms] > size]
         owners.append(rows[inflected])
         hashes.append(scramble(words.hashes(first_bytes=size)[inflected]))
     cells = (np.concatenate(hashes) % np.uint64(N_TERMS)).astype(np.int64)
-    pairs = distinct(np.concatenate(owners) * N_TERMS + cells)
+    pairs = np.sort(np.concatenate(owners) * N_TERMS + cells)
+    # One word may share a stem by accident. A stem of several is a theme, with a cell of its own.
+    themes = pairs[~begins_run(pairs)] ^ (N_TERMS // 2)
+    pairs = distinct(np.concatenate([pairs, themes]))
     sizes = np.bincount(pairs // N_TERMS, minlength=len(texts))
     return TermSets((pairs % N_TERMS).astype(np.int32), sizes)
