@@ -1,5 +1,6 @@
 """Keyed state for jobs that need each key's latest earlier row, and nothing else of the past."""
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,13 +13,17 @@ from tillroll.operators.selection import known
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _DIGITS = 16
 
+# Spark spends milliseconds on each group that it hands to Python, so keys share their state by
+# hash. A group holds any number of keys. Checkpoints depend on this number.
+_STATE_GROUPS = 8192
+
 
 def with_last_earlier(events: DataFrame, key: str, remember: Column | bool = True) -> DataFrame:
     """Each micro-batch, marked ``is_new``, and per key in it the last row of all batches before.
 
     Last is by arrival time, partition and offset, among the rows to ``remember``. ``key`` is a
-    text, and null recalls nothing. Only the state of the batch's own keys is touched. Rows are
-    reduced to one per key before the shuffle, so those of a hot key never meet in one task.
+    text, and null recalls nothing. Only the state groups of the batch's own keys are touched. Rows
+    are reduced to one per key before the shuffle, so those of a hot key never meet in one task.
     """
     arrival = [F.unix_micros("arrived_at"), "partition_id", "msg_offset"]
     # A row as one text that sorts by arrival, so that the state is a plain maximum.
@@ -32,21 +37,31 @@ def with_last_earlier(events: DataFrame, key: str, remember: Column | bool = Tru
         return (chunk.sort_values("entry").drop_duplicates("key", keep="last") for chunk in chunks)
 
     def swap(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        [earlier] = state.getOption or [""]
-        if (last := max(chunk["entry"].max() for chunk in chunks)) > earlier:
-            state.update((last,))
-        if earlier:
-            yield pd.DataFrame({"entry": [earlier]})
+        [stored] = state.getOption or ["{}"]
+        latest, earlier = json.loads(stored), {}
+        for chunk in chunks:
+            for name, new in zip(chunk["key"], chunk["entry"]):
+                last = latest.get(name, "")
+                earlier.setdefault(name, last)
+                if new > last:
+                    latest[name] = new
+        if (updated := json.dumps(latest)) != stored:
+            state.update((updated,))
+        # A worker holds on to every state until it has a full batch of rows to send with them. A
+        # row for each key, blank if nothing is recalled, makes that a fixed number of keys.
+        yield pd.DataFrame({"entry": [earlier.get(name, "") for name in latest | earlier]})
 
     row = F.substr("entry", F.lit(len(arrival) * _DIGITS + 1))
     recalled = (
         known(events, key)
         .select(F.col(key).alias("key"), entry.alias("entry"))
         .mapInPandas(last_of_each, "key string, entry string")
-        .groupBy("key")
+        .withColumn("state_group", F.pmod(F.xxhash64("key"), F.lit(_STATE_GROUPS)))
+        .groupBy("state_group")
         .applyInPandasWithState(
             swap, "entry string", "entry string", "append", GroupStateTimeout.NoTimeout
         )
+        .where(F.col("entry") != "")
         .select(F.inline(F.array(F.from_json(row, events.schema, _EXACT_TIMES))))
     )
     return events.withColumn("is_new", F.lit(True)).union(recalled.select("*", F.lit(False)))
