@@ -27,6 +27,7 @@ from tests.support import (
 )
 from tillroll.operators.activity import Windows
 from tillroll.operators.delivery import missed_by_wait
+from tillroll.scratch import Workspace
 from tillroll.sources.decoding import decode_messages, encode_orders
 from tillroll.sources.files import FileTarget
 from tillroll.sources.topics import FolderTopic
@@ -258,6 +259,25 @@ def test_orders_get_the_record_in_force_whichever_topic_is_read_ahead(spark, tmp
     assert brands_after({20: "between"}, 10, 50) == [None, "old", "between", "new"]
 
 
+def test_a_hot_products_orders_are_staged_once_to_find_their_records(
+    spark, tmp_path, deliver, small_slices, monkeypatch
+):
+    staged, materialize = [], Workspace.materialize
+    monkeypatch.setattr(
+        Workspace, "materialize", lambda *given: staged.append(given) or materialize(*given)
+    )
+    products = FolderTopic(str(tmp_path / "products"))
+    (tmp_path / "products").mkdir()
+    brands = [(10, "z"), (10, "b"), (40, None), (45, "a")]
+    listings = [(when, {"productid": "p1", "brandname": name}) for when, name in brands]
+    pq.write_table(as_messages(listings), f"{products.path}/0.parquet")
+    arrivals = [(when, order()) for when in range(80)]
+    orders = deliver(enrichment.enriched_orders, *arrivals, products=products.stream(spark))
+    found = [row.brandname for row in orders.orderBy("arrived_at").collect()]
+    assert found == [None] * 10 + ["b"] * 30 + [None] * 5 + ["a"] * 35
+    assert len(staged) == 1
+
+
 def test_published_history_reaches_a_stream_in_time_order(spark, topic, deliver):
     history = [on_day(3, price=2.0), on_day(1, price=9.0), on_day(2, price=5.0)]
     topic.publish(encode_orders(orders_frame(spark, history)))

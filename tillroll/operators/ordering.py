@@ -82,6 +82,33 @@ def with_running_totals(
     return placed.withColumns(figures).select(*rows.columns, *figures)
 
 
+def with_running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
+) -> DataFrame:
+    """Add ``max_<column>``, the greatest non-null value of the group so far, this row included.
+
+    Rows that tie in ``order`` must have equal values. A slice is led by an extra row that holds
+    the greatest value of the slices before it, so ``rows`` are shuffled only once.
+    """
+    sliced = _sliced(rows, keys, order)
+    slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    leading = (
+        sliced.where(F.col("_cuts").isNotNull())
+        .groupBy(*keys, "_slice")
+        .agg(F.max(column).alias(column))
+        .withColumns({column: F.max(column).over(slices), "_given": F.lit(False)})
+    )
+    own_slice = Window.partitionBy(*keys, "_slice").orderBy("_given", *order)
+    so_far = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        sliced.select(*rows.columns, "_slice", F.lit(True).alias("_given"))
+        .unionByName(leading, allowMissingColumns=True)
+        .withColumn(f"max_{column}", F.max(column).over(so_far))
+        .where("_given")
+        .drop("_slice", "_given")
+    )
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per group: the ``median`` of the non-null values and their number, ``value_count``.
 

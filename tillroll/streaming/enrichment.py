@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.catalog import TRAITS
 from tillroll.operators.joins import having_keys, lookup
-from tillroll.operators.ordering import with_running_totals
+from tillroll.operators.ordering import with_running_max
 from tillroll.operators.selection import known
 from tillroll.schemas import ORDER, PRODUCT
 from tillroll.scratch import Workspace
@@ -72,15 +72,14 @@ def _reaching(stored: DataFrame, instant: str, new: DataFrame) -> DataFrame:
 
 def _as_of_arrival(space: Workspace, events: DataFrame) -> DataFrame:
     """The orders among ``events``, each with the last record of its product that is not later."""
-    events = space.materialize(events, "events").withColumns(
-        {"is_order": F.col("details").isNotNull(), "edition": F.col("details").isNull().cast("int")}
-    )
+    is_order = F.col("details").isNotNull()
+    # A stored order brings the record it had so far, which is no candidate for other orders.
+    events = events.withColumns({"is_order": is_order, "record": F.when(~is_order, F.col("record"))})
+    events = space.materialize(events, "events")
     sequence = ["arrived_at", "is_order", "partition_id", "msg_offset"]
-    numbered = with_running_totals(events, ["product_id"], sequence, ["edition"])
-    numbered = space.materialize(numbered, "editions")
-    records = numbered.where("not is_order").select("product_id", "running_edition", "record")
-    orders = numbered.where("is_order").drop("record")
-    return lookup(orders, records, "product_id", "running_edition")
+    # A record begins with its arrival, so the greatest so far is the one in force.
+    orders = with_running_max(events, ["product_id"], sequence, "record").where("is_order")
+    return orders.withColumn("record", F.col("max_record"))
 
 
 def _replaced(records: DataFrame) -> DataFrame:
@@ -91,4 +90,5 @@ def _replaced(records: DataFrame) -> DataFrame:
 
 
 def _with_newest_record(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("product_id", *ARRIVAL, "details").agg(F.max("record").alias("record"))
+    # This aggregate sorts, which is fastest if its first key seldom ties.
+    return orders.groupBy(*ARRIVAL, "product_id", "details").agg(F.max("record").alias("record"))
