@@ -1,9 +1,12 @@
 """From raw order rows to clean events, and from events to whole orders.
 
-Both count a group's rows once by each column that needs a vote or a distinct count, in one pass,
-so that no order is ever gathered in one task.
+Where a vote or a distinct count is needed, a group's rows are counted once by each such column, in
+one pass, so that no order is ever gathered in one task.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from tillroll.functions.orders import (
 from tillroll.functions.times import order_time
 from tillroll.operators.joins import lookup
 from tillroll.operators.selection import known
+from tillroll.scratch import materialize
 
 _EVENT = ("order_id", "product_id", "seller_id", "status", "order_time")
 _VOTED = ("customer_id", "location", "price")
@@ -35,7 +39,7 @@ def clean_events(orders: DataFrame, spellings: DataFrame) -> DataFrame:
 
     Locations become their ``usual_location`` in ``spellings``, texts lose their padding, and status
     is in lower case. Where an event was sent in several versions, the commonest value of each
-    column wins, ties to the smallest.
+    column wins, ties to the smallest. Votes are counted only for the events where they can matter.
     """
     usual = spellings.select("location", "usual_location")
     tidied = lookup(orders.where(flaw().isNull()), usual, "location").select(
@@ -43,13 +47,14 @@ def clean_events(orders: DataFrame, spellings: DataFrame) -> DataFrame:
         F.lower(_tidy("status")).alias("status"),
         order_time().alias("order_time"),
         _tidy("usual_location").alias("location"),
-        "price",
-    )
-    votes = tidied.groupingSets([[*_EVENT, name] for name in _VOTED], *_EVENT, *_VOTED).count()
-    return votes.groupBy(*_EVENT).agg(
-        *(commonest(name, "count").alias(name) for name in _VOTED),
-        F.expr(f"sum(count) div {len(_VOTED)}").alias("source_rows"),
+        # Adding 0 turns a negative zero into the zero that it equals.
+        (F.col("price") + 0).alias("price"),
     )
+    events = materialize(_by_smallest(tidied), "events")
+    # Once written the disputed events have a measured size, and if they are few no row is shuffled.
+    disputed = materialize(events.where("disputed").select(*_EVENT), "disputed-events")
+    voted = _by_vote(lookup(tidied, disputed, *_EVENT, how="left_semi"))
+    return events.where("not disputed").drop("disputed").unionByName(voted)
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
@@ -92,5 +97,27 @@ def order_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def _by_smallest(rows: DataFrame) -> DataFrame:
+    """Each event with its smallest values, and whether it is ``disputed``: a vote might differ.
+
+    The smallest value wins any vote among equal values, and any vote between just two.
+    """
+    open_votes = ((F.count(name) > 2) & (F.min(name) != F.max(name)) for name in _VOTED)
+    return rows.groupBy(*_EVENT).agg(
+        *(F.min(name).alias(name) for name in _VOTED),
+        F.count("*").alias("source_rows"),
+        reduce(or_, open_votes).alias("disputed"),
+    )
+
+
+def _by_vote(rows: DataFrame) -> DataFrame:
+    """Each event with its commonest values. This shuffles every row once per voted column."""
+    votes = rows.groupingSets([[*_EVENT, name] for name in _VOTED], *_EVENT, *_VOTED).count()
+    return votes.groupBy(*_EVENT).agg(
+        *(commonest(name, "count").alias(name) for name in _VOTED),
+        F.expr(f"sum(count) div {len(_VOTED)}").alias("source_rows"),
+    )
+
+
 def _tidy(name: str) -> Column:
     return F.nullif(F.trim(name), F.lit(""))
