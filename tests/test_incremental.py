@@ -84,6 +84,25 @@ def test_a_repair_does_not_read_the_months_that_it_has_no_rows_for(spark, tmp_pa
     )
 
 
+def test_the_first_repair_does_not_read_the_first_load_again(spark, tmp_path, small_slices):
+    history = OrderHistory(spark, str(tmp_path / "history"))
+    log = StoredPriceLog(spark, str(tmp_path / "log"))
+
+    def orders_in(*months: int):
+        days = [(month, day) for month in months for day in range(1, 6)]
+        rows = [order(order_date=f"2024-0{m}-0{d}", price=float((m + d) // 2 % 3)) for m, d in days]
+        return orders_frame(spark, rows)
+
+    history.load(orders_in(1, 2, 4, 5, 7, 8))
+    log.follow(history)
+    for path in tmp_path.glob("history/batch=0/*/part-*"):
+        # Deliberately corrupted for the test, so that reading it would fail.
+        path.write_bytes(b"not a table")
+    history.load(orders_in(3, 6))
+    log.follow(history)
+    assert_same_rows(log.read(), price_log(orders_in(*range(1, 9))))
+
+
 def test_an_export_updates_and_inserts_listings_and_deletes_none(spark, tmp_path):
     def listings(**brands):
         rows = [{"productid": name, "brandname": brand} for name, brand in brands.items()]

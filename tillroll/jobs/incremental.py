@@ -12,7 +12,7 @@ from tillroll.operators import catalog, price_log, status, summary
 from tillroll.operators.joins import having_keys, lookup
 from tillroll.operators.selection import known, without_repeats
 from tillroll.schemas import ORDER, PRODUCT
-from tillroll.scratch import cached, materialize
+from tillroll.scratch import Workspace, cached, materialize
 from tillroll.sources.tables import AppendTable, UpsertTable, newest_per_key, no_rows
 
 
@@ -106,9 +106,9 @@ class StoredPriceLog:
         added = history.table.read_batches(unseen).select(ORDER.names)
         if seen:
             corrections = price_log.log_corrections(self._neighbours(history, seen, added), added)
+            self._entries.upsert(corrections, unseen[-1])
         else:
-            corrections = price_log.price_log(added).withColumn("delta", F.lit(1))
-        self._entries.upsert(corrections, unseen[-1])
+            self._begin(added, unseen[-1])
 
     def last_corrections(self) -> DataFrame:
         """The net number of entries that the latest change added or, if negative, withdrew."""
@@ -119,6 +119,13 @@ class StoredPriceLog:
         copies = F.explode(F.sequence(F.lit(1), "delta"))
         return self._entries.read().withColumn("copy", copies).select(*price_log.ENTRY)
 
+    def _begin(self, orders: DataFrame, load: int) -> None:
+        """Store the first log and its month ends, sorting the whole history only once."""
+        with Workspace() as space:
+            steps = space.materialize(price_log.changes_and_month_ends(orders), "price-steps")
+            self._month_ends.upsert(steps.where("at_end"), load)
+            self._entries.upsert(price_log.label_changes(steps).withColumn("delta", F.lit(1)), load)
+
     def _neighbours(self, history: OrderHistory, seen: list[int], added: DataFrame) -> DataFrame:
         """The rows of the ``seen`` loads that an ``added`` row can come to stand next to."""
         noted = self._month_ends.last_batch()
@@ -128,7 +135,7 @@ class StoredPriceLog:
         touched = added.select("product_id", price_log.log_month())
         stored = history.table.read_batches(seen).where(_in_months_of(touched))
         same_month = having_keys(stored.select(*ORDER.names, price_log.log_month()), touched)
-        other_months = self._month_ends.read(added.select("product_id"))
+        other_months = price_log.bordering_ends(self._month_ends.read_unmerged(), added)
         return materialize(same_month.drop("log_month").unionByName(other_months), "neighbours")
 
 

@@ -38,22 +38,34 @@ def top_n(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, default: object = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    column: str,
+    default: object = None,
+    ends_of: Column | None = None,
 ) -> DataFrame:
     """Add ``previous_<column>``, the value in the group's row just before, else ``default``.
 
     Rows are sorted by ``order`` and then by ``column``, ascending with nulls first. Every slice
     ends with its cut, so the row before a slice is known without looking at another task's rows.
+
+    With ``ends_of``, the same sort adds ``at_end``. It is true for the first and last row of every
+    run of equal values of that expression, and also for its nulls and at both ends of a slice.
     """
     order = list(dict.fromkeys([*order, column]))
     cut_before = F.get("_cuts", F.col("_slice") - 1)
     carried = F.when(F.col("_slice") > 0, cut_before[column]).otherwise(F.lit(default))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     previous = F.when(F.lag(F.lit(True)).over(in_slice), F.lag(column).over(in_slice))
+    added = [previous.otherwise(F.col("_carried")).alias(f"previous_{column}")]
+    if ends_of is not None:
+        before, after = (step(ends_of).over(in_slice) == ends_of for step in (F.lag, F.lead))
+        added.append((~(before & after).eqNullSafe(True)).alias("at_end"))
     return (
         _sliced(rows, keys, order)
         .select(*rows.columns, "_slice", carried.alias("_carried"))
-        .select(*rows.columns, previous.otherwise(F.col("_carried")).alias(f"previous_{column}"))
+        .select(*rows.columns, *added)
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import order_time
+from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import with_previous
 from tillroll.operators.selection import known
 
@@ -71,9 +72,44 @@ def log_month() -> Column:
 
 def month_ends(orders: DataFrame) -> DataFrame:
     """Each product's first and last row of a ``log_month``: all that other months can border on."""
+    return _ends(orders, log_month())
+
+
+def changes_and_month_ends(orders: DataFrame) -> DataFrame:
+    """From one sort, the rows that ``label_changes`` makes the log of and those marked ``at_end``.
+
+    The marked rows include all ``month_ends``. The others lose the columns that only settle ties.
+    """
+    rows = orders.select("product_id", *SEQUENCE)
+    steps = with_previous(rows, ["product_id"], SEQUENCE, "price", OPENING_PRICE, log_month())
+    at_end = F.col("at_end")
+    needed = steps.where(at_end | (F.col("price") != F.col("previous_price")))
+    return needed.withColumns(
+        {name: F.when(at_end, F.col(name)) for name in SEQUENCE if name not in ENTRY}
+    )
+
+
+def bordering_ends(ends: DataFrame, added: DataFrame) -> DataFrame:
+    """The ``month_ends`` among ``ends``, less those too far away to border on an ``added`` row.
+
+    All months before a product's first added row count as one, and so do all after its last.
+    """
+    month = F.coalesce(log_month(), F.lit(""))
+    spans = (
+        added.select("product_id", month.alias("month"))
+        .distinct()
+        .groupBy("product_id")
+        .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"))
+    )
+    outside = F.when(month < F.col("first_month"), -1).when(month > F.col("last_month"), 1)
+    placed = lookup(ends, spans, "product_id", how="inner")
+    return _ends(placed, outside, F.when(outside.isNull(), log_month()))
+
+
+def _ends(orders: DataFrame, *stretch: Column) -> DataFrame:
     row = F.struct(*SEQUENCE)
     return (
-        orders.groupBy("product_id", log_month())
+        orders.groupBy("product_id", *stretch)
         .agg(F.array_distinct(F.array(F.min(row), F.max(row))).alias("ends"))
         .select("product_id", F.inline("ends"))
     )

@@ -146,6 +146,10 @@ class UpsertTable:
         """The current rows; with ``keys``, only those that match one, and only those are merged."""
         return self._merged(self._parts(), keys)
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows that ``read`` would merge, for a reader that reduces them further itself."""
+        return _rows_of(self._parts()).drop(BATCH)
+
     def _parts(self) -> list["_Part"]:
         """What holds the current rows, newest first: the recent changes, and then the layers."""
         bounds = (re.findall(r"-?\d+", m) for m in self._layers.find(f"after=*/{BATCH}=*/_SUCCESS"))
@@ -169,7 +173,7 @@ class UpsertTable:
         self._superseded = parts[:count]
 
     def _merged(self, parts: list["_Part"], keys: DataFrame | None = None) -> DataFrame:
-        rows = reduce(DataFrame.union, (part.table.read_batches(part.batches) for part in parts))
+        rows = _rows_of(parts)
         if keys is not None:
             rows = having_keys(rows, keys)
         return self._merge(rows).select(self._changes.schema.names)
@@ -183,6 +187,10 @@ class _Part(NamedTuple):
     after: int
 
 
+def _rows_of(parts: Sequence[_Part]) -> DataFrame:
+    return reduce(DataFrame.union, (part.table.read_batches(part.batches) for part in parts))
+
+
 def newest_per_key(*key: str) -> Merge:
     """The merge in which a key's row from the latest batch replaces all earlier ones."""
 
