@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import table
 from tests.support import assert_same_rows
@@ -52,6 +53,14 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(spark):
     assert Counter(mix.collect()) != Counter(mix_sources(docs, seed=1).collect())
 
 
+def test_the_longest_texts_of_a_source_do_not_meet_in_one_task(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = sourced(spark, [(n, "only", n) for n in range(1, 401)]).repartition(8)
+    mix = mix_sources(docs, total_share=1).select("doc_id", F.spark_partition_id()).collect()
+    longest = Counter(task for doc_id, task in mix if doc_id > 300)
+    assert longest.total() == 100 and max(longest.values()) < 75
+
+
 def test_named_weights_leave_other_sources_out(spark):
     docs = sourced(spark, [(1, "a", 10), (2, None, 10), (3, "c", 10)])
     mix = mix_sources(docs, weights={"a": 1, None: 2}, total_share=1)

@@ -54,20 +54,22 @@ def plan_mix(
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = materialize(_weighted(sources, weights), "sources")
     targets = sources.withColumn("target", _target(sources, total_share, max_epochs))
-    walked = _numbered(sized, ["source"], ["size", "lot", "row"])
+    # The walk would gather a source's longest texts in one task, so they join it only afterwards.
+    walked = _numbered(sized.drop("document"), ["source"], ["size", "lot", "row"])
     expected = F.zeroifnull(F.try_divide("target", "source_size")).cast(_FRACTION)
     offset = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(2**32)) / 2**32).cast(_FRACTION)
     reached = F.col("number").cast("decimal(15, 0)") * expected + offset
     copies = (F.floor(reached) - F.floor(reached - expected)).cast("int")
-    return lookup(walked, targets, "source").select(
-        "document", "source", "size", "source_size", "target", copies.alias("copies")
+    plan = lookup(walked, targets, "source").select(
+        "row", "source", "size", "source_size", "target", copies.alias("copies")
     )
+    return sized.select("row", "document").join(plan, "row", "left").drop("row")
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mix that ``plan_mix`` plans: each input row, in all its columns, once per copy."""
-    plan = plan_mix(docs, **options).where(F.col("copies") > 0)
-    return plan.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    each_copy = F.explode(F.array_repeat(F.lit(1), F.col("copies")))
+    return plan_mix(docs, **options).select("document", each_copy).select("document.*")
 
 
 def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
