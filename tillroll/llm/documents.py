@@ -11,12 +11,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.bitmaps import MAX_CELLS, bitmap, is_set
+from tillroll.operators.joins import lookup
 from tillroll.scratch import materialize
 
 KEY = ("doc_id", "text_key")
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A Bloom filter of this shape suspects about one in 200 of the documents that it does not hold.
+_KEYS_PER_CELL = 4
+_BITS_PER_KEY = 4
+
 
 def words(text: Column | str) -> Column:
     """The stretches between ASCII white space. Null has none."""
@@ -59,12 +65,26 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def only(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``findings`` name, with all their columns."""
-    return _matched(docs, findings, "left_semi")
+    keys = _keys(findings)
+    suspects, _ = _screened(docs, keys)
+    return _matched(suspects, keys, "left_semi")
 
 
 def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``findings`` do not name, with all their columns."""
-    return _matched(docs, findings, "left_anti")
+    keys = _keys(findings)
+    suspects, others = _screened(docs, keys)
+    return others.union(_matched(suspects, keys, "left_anti"))
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each row as the struct ``document``, with its ``KEY`` and its finding's columns or nulls.
+
+    ``findings`` has at most one row per key, and is read more than once.
+    """
+    columns = [F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_key")]
+    suspects, others = (part.select(*columns) for part in _screened(docs, findings))
+    return lookup(suspects, findings, *KEY).unionByName(others, allowMissingColumns=True)
 
 
 def one_row_per_key(docs: DataFrame) -> DataFrame:
@@ -83,8 +103,30 @@ def one_row_per_key(docs: DataFrame) -> DataFrame:
     return without(docs, repeated).union(firsts)
 
 
-def _matched(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+def _keys(findings: DataFrame) -> DataFrame:
     # Once the keys are written Spark knows their size, and shuffles no text if they are few.
-    keys = materialize(findings.select(*KEY).distinct(), "document-keys")
+    return materialize(findings.select(*KEY).distinct(), "document-keys")
+
+
+def _screened(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``keys`` may name and those that they surely do not, neither of them shuffled.
+
+    Only the former need the exact join, which shuffles its texts once the keys are too many to
+    broadcast. The Bloom filter is bounded in size: with more keys it suspects more rows instead.
+    """
+    n_cells = min(1 + keys.count() // _KEYS_PER_CELL, MAX_CELLS)
+
+    def address(doc_id: Column, text_key: Column) -> list[Column]:
+        lot = F.xxhash64(doc_id.cast("long"), text_key)
+        places = (F.shiftright(lot, 6 * bit) for bit in range(_BITS_PER_KEY))
+        return [F.shiftrightunsigned(lot, 6 * _BITS_PER_KEY) % n_cells, *places]
+
+    screen = bitmap(keys, *address(keys["doc_id"], keys["text_key"]))
+    cell, *places = address(docs["doc_id"], F.xxhash64(docs["text"]))
+    suspected = [cell == screen["cell"], *(is_set(screen["bits"], place) for place in places)]
+    return docs.join(screen, suspected, "left_semi"), docs.join(screen, suspected, "left_anti")
+
+
+def _matched(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     same_id = docs["doc_id"].eqNullSafe(keys["doc_id"])
     return docs.join(keys, same_id & (F.xxhash64(docs["text"]) == keys["text_key"]), how)

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.bitmaps import bitmap, is_set
 from tillroll.llm.documents import word_count
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import with_running_totals
@@ -21,6 +22,9 @@ Weights = Mapping[str | None, float] | Sequence[float]
 # Sums of these are exact, so no rounding can give a document a copy too many.
 _FRACTION = "decimal(19, 14)"
 
+# With more sources the texts are shuffled to their plan: by row, as a source may be very large.
+_MAX_BROADCAST_SOURCES = 100_000
+
 
 def plan_mix(
     docs: DataFrame,
@@ -54,7 +58,7 @@ def plan_mix(
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = materialize(_weighted(sources, weights), "sources")
     targets = sources.withColumn("target", _target(sources, total_share, max_epochs))
-    # The walk would gather a source's longest texts in one task, so they join it only afterwards.
+    # The walk would gather a source's longest texts in one task, so they take no part in it.
     walked = _numbered(sized.drop("document"), ["source"], ["size", "lot", "row"])
     expected = F.zeroifnull(F.try_divide("target", "source_size")).cast(_FRACTION)
     offset = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(2**32)) / 2**32).cast(_FRACTION)
@@ -63,7 +67,17 @@ def plan_mix(
     plan = lookup(walked, targets, "source").select(
         "row", "source", "size", "source_size", "target", copies.alias("copies")
     )
-    return sized.select("row", "document").join(plan, "row", "left").drop("row")
+    if sources.count() > _MAX_BROADCAST_SOURCES:
+        return sized.select("row", "document").join(plan, "row", "left").drop("row")
+    # The walk only rounds the expected copies up or down, so one bit per row is sent to the texts.
+    row, cell, fewest = F.col("row"), F.shiftright("row", 6), F.floor(expected).cast("int")
+    rounded_up = bitmap(plan.where(F.col("copies") > fewest), cell, row)
+    return (
+        lookup(sized, F.broadcast(targets), "source")
+        .join(rounded_up, cell == F.col("cell"), "left")
+        .withColumn("copies", fewest + is_set(F.col("bits"), row).cast("int"))
+        .select("document", "source", "size", "source_size", "target", "copies")
+    )
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:

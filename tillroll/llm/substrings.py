@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import AS_WRITTEN, Words, among, begins_run, distinct, window_hashes
-from tillroll.llm.documents import KEY, keyed, one_row_per_key, word_count
-from tillroll.operators.joins import lookup
+from tillroll.llm.documents import KEY, keyed, one_row_per_key, with_findings, word_count
 from tillroll.scratch import Workspace, materialize
 
 # Shorter windows repeat by chance so often that looking at them would rule out little.
@@ -66,14 +65,11 @@ def remove_repeated_passages(
     with Workspace() as space:
         findings = _findings(space, _whole_texts(docs), window, measure_longest, block_bytes)
         findings = materialize(findings, "repeats")
-    rows = docs.select(
-        F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_key")
-    )
     spans = F.coalesce("spans", F.array())
     text = F.col("document.text")
     cut = F.arrow_udf(_cut_texts, "binary")(F.when(F.size(spans) > 0, text).cast("binary"), spans)
     n_removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s.stop - s.start)
-    return lookup(rows, findings, *KEY).select(
+    return with_findings(docs, findings).select(
         "document",
         F.coalesce(cut.cast("string"), text).alias("text"),
         spans.alias("removed_spans"),
@@ -131,7 +127,11 @@ def _findings(
             found = found.unionByName(later, allowMissingColumns=True)
             if not measure_longest:
                 break
-        passages = space.replace(passages, level.repeated_passages(candidates), "passages")
+        repeated = level.repeated_passages(candidates)
+        if length < window:
+            # Runs too short for the next level are mostly chance, and grow faster than the corpus.
+            repeated = repeated.where(F.col("words").isNotNull())
+        passages = space.replace(passages, repeated, "passages")
         if length >= window:
             reached = passages.select(*KEY, F.lit(length).alias("length"))
             found = found.unionByName(space.materialize(reached, "level"), allowMissingColumns=True)
