@@ -39,6 +39,19 @@ def kept_words(rows: list[tuple], window: int) -> list[list[str]]:
     return kept
 
 
+def longest_repeats(rows: list[tuple], window: int) -> list[int]:
+    """Per row, the longest of ``window``, twice that and so on at which it has a repeated window."""
+    longest, length = dict.fromkeys(rows, 0), window
+    while True:
+        own = {row: windows(split(row[1]), length) for row in longest}
+        counts = Counter(sequence for sequences in own.values() for sequence in sequences)
+        repeating = [row for row in own if any(counts[sequence] > 1 for sequence in own[row])]
+        if not repeating:
+            return [longest[row] for row in rows]
+        longest.update(dict.fromkeys(repeating, length))
+        length *= 2
+
+
 def simhash(text: str | None) -> int:
     words = split(fold(text))
     shingles = windows(words, min(3, len(words))) if words else []

@@ -6,6 +6,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, prose, split, table
 from tests.support import assert_same_rows
 from tillroll.llm.substrings import cut_repeated_passages, remove_repeated_passages
+from tillroll.scratch import Workspace
 
 
 def patchwork(seed: int) -> list[tuple]:
@@ -56,6 +57,46 @@ def test_doubling_goes_on_until_nothing_repeats_and_layout_is_kept(spark):
     }
 
 
+def test_copies_are_not_carried_through_every_level(spark, monkeypatch):
+    carried, replace = [], Workspace.replace
+
+    def measured_replace(*arguments):
+        passages = replace(*arguments)
+        carried.extend(len(row.words or b"") for row in passages.collect())
+        return passages
+
+    monkeypatch.setattr(Workspace, "replace", measured_replace)
+    rows = [(doc_id, f"own{doc_id} {prose(doc_id % 2, 700)}") for doc_id in range(6)]
+    cleaned = remove_repeated_passages(documents(spark, rows), block_bytes=8000)
+    assert_same_rows(
+        cleaned.select("document.doc_id", "n_removed", "longest_repeat"),
+        [(doc_id, 0 if doc_id < 2 else 700, 640) for doc_id in range(6)],
+    )
+    assert 0 < sum(carried) < 3 * sum(len(text) for _, text in rows)
+
+
+@pytest.mark.parametrize("window", [3, 20])
+def test_copies_ties_and_similar_words_equal_brute_force(spark, window):
+    stock, tied = split(prose(7, 170)), prose(8, 45)
+    rows = [
+        *((doc_id, " ".join(stock)) for doc_id in (12, 10, 11, None)),
+        (5, " ".join(stock[60:105])),
+        (20, "  ".join(stock[:85])),
+        (21, " ".join([*stock[:79], "changed", *stock[80:]])),
+        *((doc_id, f"{tied} end{n}") for n, doc_id in enumerate([30, 30, 31])),
+        (40, f"{prose(9, 40)} between {prose(9, 40)}"),
+        *((50 + n, " ".join(f"same-head{n}-same-tail{at}" for at in range(50))) for n in range(2)),
+        *((60 + n, "too short") for n in range(2)),
+        *ODD_ROWS,
+    ]
+    cleaned = remove_repeated_passages(documents(spark, rows), window, block_bytes=1500)
+    kept, longest = brute_force.kept_words(rows, window), brute_force.longest_repeats(rows, window)
+    assert_same_rows(
+        [(row.document.doc_id, split(row.text), row.longest_repeat) for row in cleaned.collect()],
+        [(doc_id, *expected) for (doc_id, _), *expected in zip(rows, kept, longest)],
+    )
+
+
 def test_cutting_keeps_columns_and_reaches_the_end_of_a_very_long_text(spark):
     shared, long = prose(1, 60), prose(2, 150_000)
     rows = [(1, shared, None), (2, f"{long} {shared}", 0), (4, None, None), (5, "", 0)]

@@ -14,6 +14,7 @@ FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in ran
 _CHUNK_BYTES = 2**20
 _LONG_WORD_BYTES = 32
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class Words:
@@ -61,6 +62,18 @@ class Words:
             hashes[word] = xxhash.xxh64_intdigest(self.stretch(word, word + 1))
         return hashes
 
+    def rough_hashes(self) -> np.ndarray:
+        """A cheaper hash of each word, which sees only its size and eight bytes at either end."""
+        octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+        sizes = self.ends - self.starts
+        hashes = octets[self.starts]
+        hashes &= _LOW_BYTES.take(sizes, mode="clip")
+        long = np.flatnonzero(sizes > 8)
+        hashes[long] += scramble(octets[self.ends[long] - 8]) + sizes[long].astype(np.uint64)
+        hashes *= np.uint64(_MULTIPLIER)
+        hashes ^= hashes >> np.uint64(32)
+        return hashes
+
 
 def window_hashes(word_hashes: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     """A hash of the ``length`` words from each position on. Seeds give independent hashes."""
@@ -72,6 +85,16 @@ def window_hashes(word_hashes: np.ndarray, length: int, seed: int = 0) -> np.nda
     return scramble(hashes + np.uint64(seed))
 
 
+def rough_window_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
+    """Cheaper ``window_hashes``, for uses that bear chance matches. Their high bits are the best."""
+    hashes, covered = word_hashes, 1
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes = hashes[:-step] * np.uint64(pow(_MULTIPLIER, covered, 2**64)) + hashes[step:]
+        covered += step
+    return hashes
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one mixing of unsigned 64-bit values."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.arrays import AS_WRITTEN
 from tillroll.llm.bitmaps import MAX_CELLS, bitmap, is_set
 from tillroll.operators.joins import lookup
 from tillroll.scratch import materialize
@@ -37,12 +38,14 @@ def word_count(text: Column | str) -> Column:
 def word_digest(text: Column | str) -> Column:
     """``n_words``, and the ``sha256`` in hexadecimal of the ``words`` joined by single spaces.
 
-    Splitting bytes in a Python worker costs a fraction of matching every word with a pattern.
+    Squeezing spaces in a Python worker costs a fraction of matching every word with a pattern.
     """
 
     def digest(text: pa.Scalar) -> tuple[int, str]:
-        found = (text.as_py() or b"").split()
-        return len(found), hashlib.sha256(b" ".join(found)).hexdigest()
+        joined = (text.as_py() or b"").translate(AS_WRITTEN).strip()
+        while len(squeezed := joined.replace(b"  ", b" ")) < len(joined):
+            joined = squeezed
+        return joined.count(b" ") + bool(joined), hashlib.sha256(joined).hexdigest()
 
     def digests(texts: pa.Array) -> pa.Array:
         fields = pa.struct({"n_words": pa.int64(), "sha256": pa.string()})

@@ -2,7 +2,8 @@
 
 A window of words can only repeat if all shorter windows in it do. So the first level looks at
 every short window, keeps the passages made of repeated ones, and the next level looks for windows
-of twice the length in those passages alone, until none is left.
+of twice the length in those passages alone, until none is left. Of passages that are equal as a
+whole only the earliest goes through the costly levels: the results of its copies are known at once.
 
 A level is three Spark stages. Passages are dealt by hash into *blocks* of a few megabytes. Each
 block sends the hashes of its distinct windows, packed, to *buckets*; each bucket answers which of
@@ -10,34 +11,47 @@ them another block sent too; and each block cuts its passages by the answers. A
 a third of all documents is thus sent once per block, and its positions are never shuffled.
 """
 
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import AS_WRITTEN, Words, among, begins_run, distinct, window_hashes
+from tillroll.llm.arrays import (
+    AS_WRITTEN,
+    Words,
+    among,
+    begins_run,
+    distinct,
+    rough_window_hashes,
+    window_hashes,
+)
 from tillroll.llm.documents import KEY, keyed, one_row_per_key, with_findings, word_count
 from tillroll.scratch import Workspace, materialize
 
 # Shorter windows repeat by chance so often that looking at them would rule out little.
 _SHORTEST_WINDOW = 4
 
+# A row with ``words`` goes on to the next search. One with a ``length`` says that so many words of
+# its document repeat, and if it has a ``stop`` too, that the words from ``start`` to there are cut.
 _PASSAGES = pa.schema(
     {
         "doc_id": pa.int64(),
         "text_key": pa.int64(),
         "start": pa.int64(),
         "stop": pa.int64(),
+        "length": pa.int64(),
         "words": pa.binary(),
     }
 )
-_PASSAGES_DDL = "doc_id long, text_key long, start long, stop long, words binary"
+_PASSAGES_DDL = "doc_id long, text_key long, start long, stop long, length long, words binary"
 _PARCELS = pa.schema(
-    {"sender": pa.int64(), "bucket": pa.int64(), "hashes": pa.binary(), "places": pa.binary()}
+    {"sender": pa.int64(), "bucket": pa.int64(), "hashes": pa.binary(), "notes": pa.binary()}
 )
-_PARCELS_DDL = "sender long, bucket long, hashes binary, places binary"
+_PARCELS_DDL = "sender long, bucket long, hashes binary, notes binary"
 _PLACE = np.dtype([("doc_id", "<i8"), ("start", "<u4")])
 
 
@@ -110,32 +124,39 @@ def _lengths(window: int) -> Iterator[tuple[int, int]]:
         yield lengths.pop(0), lengths[0]
 
 
+def _searches(window: int, measure_longest: bool) -> Iterator[tuple[type["_Search"], int, int]]:
+    """The searches in their order, each with its level's window length and that of the next."""
+    for length, following in _lengths(window):
+        if length < window:
+            yield _ShortWindows, length, following
+        elif length == window:
+            yield _WholeCopies, length, following
+            yield _LaterWindows, length, following
+        elif measure_longest:
+            yield _LongWindows, length, following
+        else:
+            return
+
+
 def _findings(
     space: Workspace, passages: DataFrame, window: int, measure_longest: bool, block_bytes: int
 ) -> DataFrame:
     """Per document with a repeat: the ``spans`` to cut and the longest repeated ``length``."""
-    found = passages.sparkSession.createDataFrame([], f"{_PASSAGES_DDL}, length long").limit(0)
-    for length, following in _lengths(window):
-        candidates = passages.where(F.col("words").isNotNull()).drop("stop")
+    found = passages.sparkSession.createDataFrame([], _PASSAGES_DDL).drop("words").limit(0)
+    for kind, length, following in _searches(window, measure_longest):
+        candidates = passages.where(F.col("words").isNotNull()).drop("stop", "length")
         size = candidates.agg(F.sum(F.octet_length("words"))).first()[0]
         if not size:
             break
         # Blocks are as large as they may be: halving them would make four times the parcels.
-        level = _Level(length, following, width=1 + size // block_bytes)
-        if length == window:
-            later = space.materialize(level.later_passages(candidates), "later-passages")
-            found = found.unionByName(later, allowMissingColumns=True)
-            if not measure_longest:
-                break
-        repeated = level.repeated_passages(candidates)
-        if length < window:
-            # Runs too short for the next level are mostly chance, and grow faster than the corpus.
-            repeated = repeated.where(F.col("words").isNotNull())
-        passages = space.replace(passages, repeated, "passages")
+        results = kind(length, following, width=1 + size // block_bytes).run(candidates)
+        if kind is _LaterWindows and not measure_longest:
+            results = results.where(F.col("stop").isNotNull())
+        passages = space.replace(passages, results, "passages")
         if length >= window:
-            reached = passages.select(*KEY, F.lit(length).alias("length"))
-            found = found.unionByName(space.materialize(reached, "level"), allowMissingColumns=True)
-    span = F.when(F.col("start").isNotNull(), F.struct("start", "stop"))
+            reached = passages.where(F.col("length").isNotNull()).drop("words")
+            found = found.unionByName(space.materialize(reached, "level"))
+    span = F.when(F.col("stop").isNotNull(), F.struct("start", "stop"))
     return (
         found.groupBy(*KEY)
         .agg(F.sort_array(F.collect_list(span)).alias("spans"), F.max("length").alias("length"))
@@ -152,103 +173,197 @@ def _joined_up(spans: Column) -> Column:
     )
 
 
-class _Level:
-    """The search for windows of one ``length``, over ``width`` blocks and as many buckets."""
+class _Search(ABC):
+    """A search at the level of one ``length``, over ``width`` blocks and as many buckets."""
 
     def __init__(self, length: int, following: int, width: int):
         self.length, self.following, self.width = length, following, width
 
-    def repeated_passages(self, passages: DataFrame) -> DataFrame:
-        """The runs of repeated windows, with ``words`` if a window of the next level fits in."""
-        return self._exchange(passages, self._send_hashes, self._answer_shared, self._keep_shared)
-
-    def later_passages(self, passages: DataFrame) -> DataFrame:
-        """The runs of windows that also stand at an earlier place."""
-        return self._exchange(passages, self._send_firsts, self._answer_beaten, self._keep_later)
-
-    def _exchange(
-        self, passages: DataFrame, send: Callable, answer: Callable, conclude: Callable
-    ) -> DataFrame:
+    def run(self, passages: DataFrame) -> DataFrame:
+        """What this search finds in the passages, and those that it leaves to the next."""
         block = F.pmod(F.xxhash64(*KEY, "start"), F.lit(self.width))
         senders = passages.withColumn("block", block).groupBy("block")
-        parcels = senders.applyInArrow(lambda rows: send(rows), _PARCELS_DDL)
-        answers = parcels.groupBy("bucket").applyInArrow(lambda rows: answer(rows), _PARCELS_DDL)
+        parcels = senders.applyInArrow(lambda rows: self._send(rows), _PARCELS_DDL).groupBy("bucket")
+        answers = parcels.applyInArrow(lambda rows: self._answer(rows), _PARCELS_DDL)
         blocks = passages.withColumn("block", block).groupBy("block")
         return blocks.cogroup(answers.groupBy("sender")).applyInArrow(
-            lambda rows, answered: conclude(rows, answered), _PASSAGES_DDL
+            lambda rows, answered: self._conclude(rows, answered), _PASSAGES_DDL
         )
 
-    def _send_hashes(self, block: pa.Table) -> pa.Table:
-        names = distinct(self._short_names(block)[2])
-        buckets = (names >> np.uint64(32)).astype(np.int64)
-        return _packed(block["block"][0].as_py(), buckets, names.astype(np.uint32))
-
-    def _answer_shared(self, parcels: pa.Table) -> pa.Table:
-        senders, buckets, hashes, _ = _unpacked(parcels, np.uint32)
-        shared = _repeats(hashes)
-        return _packed(senders[shared], buckets[shared], hashes[shared])
-
-    def _keep_shared(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        words, starts, names = self._short_names(block)
-        _, buckets, hashes, _ = _unpacked(answers, np.uint32)
-        elsewhere = buckets.astype(np.uint64) << np.uint64(32) | hashes
-        repeated = _repeats(np.concatenate([names, elsewhere]))[: len(names)]
-        return self._runs(block, words, starts[repeated], with_words=True)
-
-    def _short_names(self, block: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
-        """Name each window by its bucket and 32 bits. A chance match only costs a later look."""
-        words = Words(block["words"].to_pylist(), AS_WRITTEN)
-        starts = words.window_starts(self.length)
-        hashes = window_hashes(words.hashes(), self.length)[starts]
-        return words, starts, hashes % np.uint64(self.width << 32)
-
-    def _send_firsts(self, block: pa.Table) -> pa.Table:
-        _, _, buckets, hashes, places = self._full_names(block)
-        earliest = np.flatnonzero(_is_earliest(hashes, places))
-        firsts = earliest[np.unique(hashes[earliest], return_index=True)[1]]
-        firsts = firsts[np.lexsort((firsts, buckets[firsts]))]
-        return _packed(block["block"][0].as_py(), buckets[firsts], hashes[firsts], places[firsts])
-
-    def _answer_beaten(self, parcels: pa.Table) -> pa.Table:
-        senders, buckets, hashes, places = _unpacked(parcels, np.uint64)
-        beaten = ~_is_earliest(hashes, places)
-        return _packed(senders[beaten], buckets[beaten], hashes[beaten])
-
-    def _keep_later(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        words, starts, _, hashes, places = self._full_names(block)
-        beaten = _unpacked(answers, np.uint64)[2]
-        later = ~_is_earliest(hashes, places) | among(hashes, beaten)
-        return self._runs(block, words, starts[later], with_words=False)
-
-    def _full_names(self, block: pa.Table) -> tuple:
-        """Name each window by its bucket and an independent 64-bit hash, and say where it is."""
+    @abstractmethod
+    def _send(self, block: pa.Table) -> pa.Table:
+        """A block's parcels, with each of its hashes once."""
+
+    @abstractmethod
+    def _answer(self, parcels: pa.Table) -> pa.Table:
+        """The entries of a bucket that another block sent too."""
+
+    @abstractmethod
+    def _conclude(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        """A block's results."""
+
+    def _short_names(self, word_hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Name each window by its bucket and, below that, 32 bits."""
+        hashes = rough_window_hashes(word_hashes, self.length)[starts]
+        return hashes // np.uint64(2**32 // self.width + 1)
+
+    def _buckets(self, word_hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return self._short_names(word_hashes, starts) >> np.uint64(32)
+
+    def _windows(self, block: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+        """The words with their hashes, and the start and a 64-bit hash of every window."""
         words = Words(block["words"].to_pylist(), AS_WRITTEN)
-        starts, word_hashes = words.window_starts(self.length), words.hashes()
-        buckets = window_hashes(word_hashes, self.length, seed=1)[starts] % np.uint64(self.width)
-        hashes = window_hashes(word_hashes, self.length, seed=2)[starts]
-        rows = words.text_of(starts)
-        places = np.empty(len(starts), _PLACE)
-        places["doc_id"] = block["doc_id"].fill_null(2**63 - 1).to_numpy()[rows]
-        places["start"] = starts - words.firsts[rows] + block["start"].to_numpy()[rows]
-        return words, starts, buckets.astype(np.int64), hashes, places
+        word_hashes, starts = words.hashes(), words.window_starts(self.length)
+        return words, word_hashes, starts, window_hashes(word_hashes, self.length, seed=2)[starts]
+
+    def _parcels(self, block: pa.Table, buckets: np.ndarray, *contents: np.ndarray) -> pa.Table:
+        order = np.argsort(buckets.astype(np.min_scalar_type(self.width)), kind="stable")
+        return _packed(block["block"][0].as_py(), *(part[order] for part in (buckets, *contents)))
 
-    def _runs(self, block: pa.Table, words: Words, starts: np.ndarray, with_words: bool) -> pa.Table:
-        """The passage that each run of consecutive window ``starts`` covers."""
+    def _runs(self, block: pa.Table, words: Words, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The row, start in the document, first word and size of each run of window ``starts``."""
         rows = words.text_of(starts)
         heads = np.flatnonzero(begins_run(starts - np.arange(len(starts)) + rows))
         sizes = np.diff(heads, append=len(starts)) + self.length - 1
         rows, starts = rows[heads], starts[heads]
-        in_document = starts - words.firsts[rows] + block["start"].to_numpy()[rows]
-        stretches = [
-            words.stretch(start, start + size) if with_words and size >= self.following else None
-            for start, size in zip(starts.tolist(), sizes.tolist())
-        ]
-        columns = [*block.select(KEY).take(rows).columns, in_document, in_document + sizes]
-        return pa.table([*columns, pa.array(stretches, pa.binary())], schema=_PASSAGES)
+        return rows, starts - words.firsts[rows] + block["start"].to_numpy()[rows], starts, sizes
+
+    def _passed_on(self, block: pa.Table, words: Words, starts: np.ndarray) -> pa.Table:
+        """The runs of these windows in which one of the next level fits."""
+        runs = self._runs(block, words, starts)
+        rows, in_document, firsts, sizes = (part[runs[-1] >= self.following] for part in runs)
+        stretches = list(map(words.stretch, firsts.tolist(), (firsts + sizes).tolist()))
+        return _results(block, rows, start=in_document, words=stretches)
+
+    def _reached(self, block: pa.Table, words: Words, starts: np.ndarray) -> pa.Table:
+        """Record that these windows repeat, and pass their runs on."""
+        rows = np.flatnonzero(np.diff(np.searchsorted(starts, words.firsts)))
+        lengths = _results(block, rows, length=np.full(len(rows), self.length))
+        return pa.concat_tables([lengths, self._passed_on(block, words, starts)])
+
+
+class _ShortWindows(_Search):
+    """Narrows the passages down. Short names will do, as a chance match only costs a later look."""
+
+    def _send(self, block: pa.Table) -> pa.Table:
+        names = distinct(self._names(block)[2])
+        return _packed(block["block"][0].as_py(), names >> np.uint64(32), names.astype(np.uint32))
+
+    def _answer(self, parcels: pa.Table) -> pa.Table:
+        return _shared(parcels, np.uint32)
+
+    def _conclude(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        words, starts, names = self._names(block)
+        return self._passed_on(block, words, starts[_stands_twice(names.astype(np.uint32), answers)])
+
+    def _names(self, block: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
+        words = Words(block["words"].to_pylist(), AS_WRITTEN)
+        starts = words.window_starts(self.length)
+        return words, starts, self._short_names(words.rough_hashes(), starts)
+
+
+class _PlacedSearch(_Search):
+    """Blocks note the earliest place of each hash, and buckets whether another one beats it."""
+
+    def _answer(self, parcels: pa.Table) -> pa.Table:
+        senders, buckets, hashes, places = _unpacked(parcels, np.uint64, _PLACE)
+        shared, beaten = _compared(hashes, places)
+        return _packed(senders[shared], buckets[shared], hashes[shared], beaten[shared])
+
+    def _judged(self, hashes: np.ndarray, places: np.ndarray, answers: pa.Table) -> tuple:
+        """Whether each entry stands in a second place, and whether in an earlier one."""
+        _, _, shared, beaten = _unpacked(answers, np.uint64)
+        repeated, later = _compared(hashes, places)
+        later |= among(hashes, shared[beaten])
+        return repeated | later | among(hashes, shared[~beaten]), later
+
+
+class _WholeCopies(_PlacedSearch):
+    """Settles equal passages: all of them repeat at full length, and the later ones are cut.
+
+    The earliest goes on for them all, as it holds each of their windows at an earlier place.
+    """
+
+    def _send(self, block: pa.Table) -> pa.Table:
+        buckets, hashes, places = self._names(block)
+        firsts = _firsts(hashes, places)
+        return self._parcels(block, buckets[firsts], hashes[firsts], places[firsts])
+
+    def _conclude(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        copied, later = self._judged(*self._names(block)[1:], answers)
+        starts, sizes = block["start"].to_numpy(), np.zeros(len(block), np.int64)
+        sizes[copied] = Words(block["words"].filter(copied).to_pylist(), AS_WRITTEN).counts
+        rows, left = np.flatnonzero(sizes >= self.length), np.flatnonzero(~later)
+        stops = pa.array((starts + sizes)[rows], mask=~later[rows])
+        lengths = self.length << np.log2(sizes[rows] // self.length).astype(np.int64)
+        settled = _results(block, rows, start=starts[rows], stop=stops, length=lengths)
+        going_on = _results(block, left, start=starts[left], words=block["words"].take(left))
+        return pa.concat_tables([settled, going_on])
+
+    def _names(self, block: pa.Table) -> tuple[np.ndarray, ...]:
+        """The bucket, an independent 64-bit hash and the place of each passage."""
+        digests = b"".join(map(xxhash.xxh3_128_digest, block["words"].to_pylist()))
+        lots, hashes = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+        return lots % np.uint64(self.width), hashes, _places(block, np.arange(len(block)), 0)
+
+
+class _LaterWindows(_PlacedSearch):
+    """Finds the windows that repeat and, in the same exchange, those that also stand earlier."""
+
+    def _send(self, block: pa.Table) -> pa.Table:
+        words, word_hashes, starts, hashes = self._windows(block)
+        places = self._window_places(block, words, starts)
+        firsts = _firsts(hashes, places)
+        buckets = self._buckets(word_hashes, starts[firsts])
+        return self._parcels(block, buckets, hashes[firsts], places[firsts])
+
+    def _conclude(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        words, _, starts, hashes = self._windows(block)
+        repeated, later = self._judged(hashes, self._window_places(block, words, starts), answers)
+        rows, in_document, _, sizes = self._runs(block, words, starts[later])
+        lengths = np.full(len(rows), self.length)
+        cuts = _results(block, rows, start=in_document, stop=in_document + sizes, length=lengths)
+        return pa.concat_tables([cuts, self._reached(block, words, starts[repeated])])
+
+    def _window_places(self, block: pa.Table, words: Words, starts: np.ndarray) -> np.ndarray:
+        rows = words.text_of(starts)
+        return _places(block, rows, starts - words.firsts[rows])
+
+
+class _LongWindows(_Search):
+    """Finds the windows that repeat. They cut no further word, so their places are not sent."""
+
+    def _send(self, block: pa.Table) -> pa.Table:
+        _, word_hashes, starts, hashes = self._windows(block)
+        order = np.argsort(hashes)
+        once = order[begins_run(hashes[order])]
+        return self._parcels(block, self._buckets(word_hashes, starts[once]), hashes[once])
+
+    def _answer(self, parcels: pa.Table) -> pa.Table:
+        return _shared(parcels, np.uint64)
+
+    def _conclude(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        words, _, starts, hashes = self._windows(block)
+        return self._reached(block, words, starts[_stands_twice(hashes, answers)])
+
+
+def _results(block: pa.Table, rows: np.ndarray, **columns) -> pa.Table:
+    """Passages with the keys of these ``rows``. The columns that are not given are null."""
+    nulls = {field.name: pa.nulls(len(rows), field.type) for field in _PASSAGES}
+    keys = {name: block[name].take(rows) for name in KEY}
+    return pa.table(nulls | keys | columns, schema=_PASSAGES)
+
+
+def _places(block: pa.Table, rows: np.ndarray, offsets: np.ndarray | int) -> np.ndarray:
+    """Where in the corpus the words stand that are ``offsets`` words into these ``rows``."""
+    places = np.empty(len(rows), _PLACE)
+    places["doc_id"] = block["doc_id"].fill_null(2**63 - 1).to_numpy()[rows]
+    places["start"] = block["start"].to_numpy()[rows] + offsets
+    return places
 
 
 def _packed(
-    senders: np.ndarray | int, buckets: np.ndarray, hashes: np.ndarray, places: np.ndarray = None
+    senders: np.ndarray | int, buckets: np.ndarray, hashes: np.ndarray, notes: np.ndarray = None
 ) -> pa.Table:
     """One parcel for each run of entries with the same sender and bucket."""
     senders = np.broadcast_to(senders, buckets.shape)
@@ -261,33 +376,56 @@ def _packed(
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
         return pa.Array.from_buffers(pa.binary(), len(heads), buffers)
 
-    columns = [senders[heads], buckets[heads], slices(hashes), slices(places)]
+    columns = [senders[heads], buckets[heads].astype(np.int64), slices(hashes), slices(notes)]
     return pa.table(columns, schema=_PARCELS)
 
 
-def _unpacked(parcels: pa.Table, hash_type: type) -> tuple[np.ndarray, ...]:
-    """The sender, bucket, hash and place of every entry in some parcels."""
-    hashes, places = parcels["hashes"].to_pylist(), parcels["places"].to_pylist()
+def _unpacked(
+    parcels: pa.Table, hash_type: type, note_type: np.dtype | type = bool
+) -> tuple[np.ndarray, ...]:
+    """The sender, bucket, hash and note of every entry in some parcels."""
+    hashes, notes = parcels["hashes"].to_pylist(), parcels["notes"].to_pylist()
     counts = np.fromiter(map(len, hashes), np.int64) // np.dtype(hash_type).itemsize
     return (
         np.repeat(parcels["sender"].to_numpy(), counts),
         np.repeat(parcels["bucket"].to_numpy(), counts),
         np.frombuffer(b"".join(hashes), hash_type),
-        np.frombuffer(b"".join(places), _PLACE),
+        np.frombuffer(b"".join(notes), note_type),
     )
 
 
+def _shared(parcels: pa.Table, hash_type: type) -> pa.Table:
+    """The parcels with only those hashes that are in more than one of them."""
+    senders, buckets, hashes, _ = _unpacked(parcels, hash_type)
+    shared = np.flatnonzero(_repeats(hashes))
+    return _packed(senders[shared], buckets[shared], hashes[shared])
+
+
+def _stands_twice(hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Whether each hash of a block occurs again, there or in another block."""
+    elsewhere = _unpacked(answers, hashes.dtype.type)[2]
+    return _repeats(np.concatenate([hashes, elsewhere]))[: len(hashes)]
+
+
 def _repeats(values: np.ndarray) -> np.ndarray:
     """Whether each value occurs more than once."""
-    order = np.argsort(values)
-    again = ~begins_run(values[order])
-    repeats = np.empty(len(values), bool)
-    repeats[order] = again | np.roll(again, -1)
+    if values.dtype == np.uint32:
+        # Sorting the values with their positions packed below them is far cheaper than ``argsort``.
+        pairs = np.empty((len(values), 2), "<u4")
+        order, ascending = pairs.T
+        order[:], ascending[:] = np.arange(len(values), dtype=np.uint32), values
+        pairs.ravel().view("<u8").sort()
+    else:
+        order = np.argsort(values)
+        ascending = values[order]
+    again = np.flatnonzero(~begins_run(ascending))
+    repeats = np.zeros(len(values), bool)
+    repeats[order[again]] = repeats[order[again - 1]] = True
     return repeats
 
 
-def _is_earliest(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether no entry with the same hash has an earlier place."""
+def _earliest(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries at the earliest place of their hash, by hash, and whether that hash repeats."""
     order = np.argsort(hashes)
     begins = begins_run(hashes[order])
     heads, groups = np.flatnonzero(begins), np.cumsum(begins) - 1
@@ -295,9 +433,21 @@ def _is_earliest(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
     for field in places.dtype.names:
         values = np.where(leads, places[field][order], np.iinfo(places.dtype[field]).max)
         leads &= values == np.minimum.reduceat(values, heads)[groups]
-    earliest = np.empty(len(hashes), bool)
-    earliest[order] = leads
-    return earliest
+    return order[leads], (np.diff(heads, append=len(hashes)) > 1)[groups[leads]]
+
+
+def _firsts(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """One entry for each hash, at its earliest place."""
+    earliest, _ = _earliest(hashes, places)
+    return earliest[begins_run(hashes[earliest])]
+
+
+def _compared(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether another entry has the same hash, and whether one of those has an earlier place."""
+    earliest, shared = _earliest(hashes, places)
+    repeated, later = np.ones((2, len(hashes)), bool)
+    repeated[earliest], later[earliest] = shared, False
+    return repeated, later
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
